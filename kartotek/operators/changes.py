@@ -155,34 +155,51 @@ def diff_directories(old: DataFrame, new: DataFrame, key: str = C.IDENTIFIER) ->
     return j.select(key, change.alias("change")).where(F.col("change").isNotNull())
 
 
-def late_events(events: DataFrame, allowance_days: int = 7) -> DataFrame:
-    """Events whose ``changed_at`` lies more than the allowance before the latest
-    ``changed_at`` among events published strictly earlier.
+def with_prior_max(events: DataFrame) -> DataFrame:
+    """Add ``_prior``: the largest ``changed_at`` among events published strictly earlier.
 
     The running maximum is computed without a global window: events are
     bucketed by publication day, each day's maximum is carried forward over
-    the (small) table of days, and only the within-day running maximum uses a
-    window, partitioned by day.
+    the small table of days (one row per day, so it is broadcast), and only
+    the within-day running maximum uses a window, partitioned by day.
     """
-    ev = events.select(
-        "change_id", "organisasjonsnummer", "change_type", "changed_at", "published_at",
-        F.to_date(F.col("published_at")).alias("_day"),
-    )
+    ev = events.withColumn("_day", F.date_from_unix_date(F.floor(F.unix_micros("published_at") / 86_400_000_000).cast("int")))
     daily = ev.groupBy("_day").agg(F.max("changed_at").alias("_day_max"))
-    # One row per publication day: the running maximum of all earlier days.
     carried = daily.select(
         "_day",
         F.max("_day_max").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
     within = Window.partitionBy("_day").orderBy(F.unix_micros("published_at")).rangeBetween(Window.unboundedPreceding, -1)
-    scored = ev.join(F.broadcast(carried), "_day").select(
-        "*", F.max("changed_at").over(within).alias("_earlier_today")
+    scored = ev.join(F.broadcast(carried), "_day").select("*", F.max("changed_at").over(within).alias("_today"))
+    return scored.withColumn("_prior", F.greatest("_before", "_today")).drop("_day", "_day_max", "_before", "_today")
+
+
+def is_late(prior: Column, allowance_days: int) -> Column:
+    """``changed_at`` lies more than the allowance before ``prior``."""
+    return F.coalesce(
+        F.unix_micros("changed_at") < F.unix_micros(prior) - allowance_days * 86_400_000_000, F.lit(False)
     )
-    prior = F.greatest(F.col("_before"), F.col("_earlier_today"))
-    delay = F.floor((F.unix_micros("published_at") - F.unix_micros("changed_at")) / 1_000_000).cast("bigint")
-    return scored.where(
-        prior.isNotNull() & (F.unix_micros("changed_at") < F.unix_micros(prior) - allowance_days * 86_400_000_000)
-    ).select(
-        "change_id", "organisasjonsnummer", "change_type", "changed_at", "published_at",
-        delay.alias("delay_seconds"),
+
+
+def delay_seconds() -> Column:
+    """Whole seconds from ``changed_at`` to ``published_at``, rounded down."""
+    return F.floor((F.unix_micros("published_at") - F.unix_micros("changed_at")) / 1_000_000).cast("bigint")
+
+
+LATE_COLUMNS = ("change_id", "organisasjonsnummer", "change_type", "changed_at", "published_at")
+ALLOWANCE_DAYS = 7
+
+
+def late_events(events: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
+    """Distinct events whose ``changed_at`` lies more than the allowance before the
+    latest ``changed_at`` among events published strictly earlier."""
+    scored = with_prior_max(events)
+    return scored.where(is_late(F.col("_prior"), allowance_days)).select(
+        *LATE_COLUMNS, delay_seconds().alias("delay_seconds")
     )
+
+
+def on_time_events(events: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
+    """The distinct events that are not late."""
+    scored = with_prior_max(events)
+    return scored.where(~is_late(F.col("_prior"), allowance_days)).drop("_prior")
