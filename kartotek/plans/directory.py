@@ -19,12 +19,14 @@ from kartotek.functions.text import ascii_lower
 from kartotek.operators import directory as D
 from kartotek.operators import participants as P
 from kartotek.operators import registry as R
+from kartotek.operators.matching import match_names
+from kartotek.operators.prediction import candidate_features, fit_and_predict
 from kartotek.operators.sorting import with_position
 from kartotek.plans.documents import PARSE_REGISTRY_DOCS_SQL
 from kartotek.plans.participants import DEDUP_PARTICIPANTS_SQL, SAMPLE_CANDIDATES_SQL
 from kartotek.plans.registry import CLEAN_REGISTRY_ADDRESSES_SQL, REGISTRY_ROWS_SQL
 from kartotek.sources import exports, snapshots
-from kartotek.sources.documents import parsed_records, reply_rejects
+from kartotek.sources.documents import parse_replies, parsed_records, reply_rejects
 from kartotek.sources.tables import participant_feed, registry_docs, registry_units
 
 PARTICIPANTS_SCHEMA = "identifier BIGINT, name STRING, EHF_CREDITNOTE_2_0 STRING, sanitized STRING"
@@ -371,3 +373,55 @@ def sample_yield_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(has, upper).alias("upper"),
     )
 
+
+
+def match_unregistered_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry organisations whose names resemble those of unregistered participants.
+
+    For every participant the registry does not know, up to three registry
+    organisations with a name-token Jaccard similarity of at least 0.5
+    (legal-form words left out),
+    ranked by similarity plus a bonus when the organisation's postal town
+    appears in the participant's name.
+    """
+    feed, registry = _inputs(spark, data_dir)
+    missing = R.lookup_misses(P.dedup_participants(feed), registry)
+    orgs = registry.select(
+        C.REGISTRY_KEY, "navn", F.col(C.BUSINESS_PREFIX + "poststed").alias("poststed")
+    )
+    legal_forms = registry.select(F.lower("organisasjonsform").alias("token")).distinct()
+    return match_names(missing.select(C.IDENTIFIER, C.NAME), orgs, stop_tokens=legal_forms)
+
+
+def predict_lookup_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's estimated probability of ending without a complete address.
+
+    Fitted on four fifths of the candidates (chosen by a hash of the key) and
+    held out on the rest; ``split`` tells which.  The label comes from the
+    full build: a candidate fails when it has no clean registry address.
+    """
+    feed, registry = _inputs(spark, data_dir)
+    plan = D.plan_directory(feed, registry)
+    labelled = plan.candidates.join(
+        plan.directory.select(C.IDENTIFIER, F.lit(0).alias("_ok")), C.IDENTIFIER, "left"
+    ).select(C.IDENTIFIER, C.NAME, F.when(F.col("_ok").isNull(), 1.0).otherwise(0.0).alias("label"))
+    valid = P.valid_feed_rows(feed)
+    latest = P.latest_participant_state(feed)
+    stats = valid.groupBy(C.IDENTIFIER).agg(
+        F.count(F.lit(1)).alias("feed_rows"),
+        F.count_distinct(F.struct(C.NAME, C.CREDITNOTE_FLAG)).alias("feed_versions"),
+    ).join(
+        latest.select(C.IDENTIFIER, F.col(C.INVOICE_FLAG).alias("invoice"), F.col(C.ORDER_FLAG).alias("order")),
+        C.IDENTIFIER,
+    )
+    docs = parse_replies(registry_docs(spark, data_dir))
+    outcomes = R.with_lookup_key(docs.withColumn(C.REGISTRY_KEY, F.col("requested"))).groupBy(
+        F.col("_key").alias(C.IDENTIFIER)
+    ).agg(
+        F.max(F.col("reason").isNull().cast("int")).alias("_found"),
+        F.max((F.col("status") == 404).cast("int")).alias("_404"),
+    ).select(
+        C.IDENTIFIER,
+        F.when(F.col("_found") == 1, "found").when(F.col("_404") == 1, "not_found").otherwise("failed").alias("doc_outcome"),
+    ).where(F.col(C.IDENTIFIER).isNotNull())
+    return fit_and_predict(candidate_features(labelled, stats, outcomes))

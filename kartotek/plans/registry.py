@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kartotek import config as C
 from kartotek.functions.postal import postal_code_class
 from kartotek.operators import registry as R
+from kartotek.operators.fuzzy import address_clusters
 from kartotek.sources.tables import registry_units
 
 WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
@@ -88,3 +89,15 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("organisations"), F.min(C.IDENTIFIER).alias("first_identifier"))
         .where(F.col("organisations") >= 2)
     )
+
+
+def fuzzy_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of registry addresses that denote the same place.
+
+    One row per clean registry address: its normalised street key and house
+    number, the cluster's smallest organisation number and the cluster size.
+    """
+    clean = clean_registry_addresses(spark, data_dir)
+    return address_clusters(clean).select(
+        C.IDENTIFIER, "adresse", "postnummer", "poststed", "street_key", "house_number", "cluster_id", "cluster_size"
+    )
