@@ -22,11 +22,11 @@ from kartotek.operators import registry as R
 from kartotek.operators.matching import match_names
 from kartotek.operators.prediction import candidate_features, fit_and_predict
 from kartotek.operators.sorting import with_position
-from kartotek.plans.documents import PARSE_REGISTRY_DOCS_SQL
+from kartotek.plans.documents import PARSE_REGISTRY_DOCS_SQL, store_parsed_replies
 from kartotek.plans.participants import DEDUP_PARTICIPANTS_SQL, SAMPLE_CANDIDATES_SQL
 from kartotek.plans.registry import CLEAN_REGISTRY_ADDRESSES_SQL, REGISTRY_ROWS_SQL
 from kartotek.sources import exports, snapshots
-from kartotek.sources.documents import parse_replies, parsed_records, reply_rejects
+from kartotek.sources.documents import parse_replies
 from kartotek.sources.tables import participant_feed, registry_docs, registry_units
 
 PARTICIPANTS_SCHEMA = "identifier BIGINT, name STRING, EHF_CREDITNOTE_2_0 STRING, sanitized STRING"
@@ -249,20 +249,20 @@ def build_directory_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A reply counts when it parses; its own organisation number is its key.
     Every counting reply of a candidate gives one row, so a key with two
-    good replies gives two rows.  The job stores the quarantined replies,
-    the candidates without a counting reply and the directory.
+    good replies gives two rows.  The job stores the parsed replies with the
+    quarantined ones beside them, the candidates without a counting reply
+    and the directory.
     """
     feed = participant_feed(spark, data_dir)
-    docs = registry_docs(spark, data_dir)
     out = snapshots.new_run_dir(spark, "build_directory_from_docs")
-    snapshots.write_snapshot(reply_rejects(docs), f"{out}/reply_rejects")
-    records = parsed_records(docs)
+    replies = store_parsed_replies(spark, registry_docs(spark, data_dir), f"{out}/replies")
+    records = replies.where(F.col("parsed")).select(C.REGISTRY_KEY, *C.ADDRESS_FIELDS)
     cands = P.candidates(P.dedup_participants(feed))
-    keyed = R.with_lookup_key(records.select(C.REGISTRY_KEY, *C.ADDRESS_FIELDS))
-    replies = keyed.join(cands.select(F.col(C.IDENTIFIER).alias("_key")), "_key", "left_semi")
-    addresses = R.clean_addresses(replies.drop("_key"))
-    snapshots.write_snapshot(cands.join(keyed.select(F.col("_key").alias(C.IDENTIFIER)), C.IDENTIFIER, "left_anti"),
-                             f"{out}/lookup_misses")
+    keyed = R.with_lookup_key(records)
+    addresses = R.clean_addresses(keyed.join(cands.select(F.col(C.IDENTIFIER).alias("_key")), "_key", "left_semi").drop("_key"))
+    snapshots.write_snapshot(
+        cands.join(keyed.select(F.col("_key").alias(C.IDENTIFIER)), C.IDENTIFIER, "left_anti"), f"{out}/lookup_misses"
+    )
     directory = cands.join(addresses, C.IDENTIFIER, "inner").select(*C.DIRECTORY_COLUMNS)
     path = snapshots.write_snapshot(directory, f"{out}/directory")
     return snapshots.read_snapshot(spark, path, DIRECTORY_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kartotek.sources import snapshots
-from kartotek.sources.documents import first_line, parse_replies, parsed_records, reply_rejects
+from kartotek.sources.documents import PARSED_FIELDS, first_line, parse_replies, reply_rejects
 from kartotek.sources.tables import registry_docs
 
 PARSED_SCHEMA = (
@@ -95,21 +95,37 @@ GROUP BY 1
 """
 
 
+REPLIES_SCHEMA = (
+    "doc_id BIGINT, requested STRING, fetched_at TIMESTAMP, status INT, reason STRING, "
+    "organisasjonsnummer STRING, navn STRING, adresse STRING, postnummer STRING, poststed STRING, "
+    "landkode STRING, land STRING, parsed BOOLEAN"
+)
+
+
+def store_parsed_replies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """Parse every reply once and store it, partitioned into records and quarantine.
+
+    ``parsed=true`` holds one typed record per well-formed reply;
+    ``parsed=false`` holds the refused replies with their reason.  Returns the
+    stored table.
+    """
+    classified = parse_replies(snapshots.spread(docs)).select(
+        "doc_id", "requested", "fetched_at", "status", "reason", *PARSED_FIELDS,
+        F.col("reason").isNull().alias("parsed"),
+    )
+    snapshots.write_snapshot(classified, path, partition_by=["parsed"])
+    return spark.read.schema(REPLIES_SCHEMA).option("basePath", path).parquet(path)
+
+
 def parse_registry_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed record per well-formed reply, stored with its quarantine.
 
-    The job writes the parsed records and the refused replies (with the
-    reason) to a new run folder and returns the stored records.
+    The job parses each reply once, stores records and refused replies (with
+    the reason) side by side and returns the stored records.
     """
-    docs = registry_docs(spark, data_dir)
     out = snapshots.new_run_dir(spark, "parse_registry_docs")
-    classified = parse_replies(docs)
-    snapshots.write_snapshot(
-        classified.where(F.col("reason").isNotNull()).select("doc_id", "requested", "status", "reason"),
-        f"{out}/reply_rejects",
-    )
-    path = snapshots.write_snapshot(parsed_records(docs), f"{out}/records")
-    return snapshots.read_snapshot(spark, path, PARSED_SCHEMA)
+    replies = store_parsed_replies(spark, registry_docs(spark, data_dir), f"{out}/replies")
+    return replies.where(F.col("parsed")).select("doc_id", "fetched_at", *PARSED_FIELDS)
 
 
 def registry_doc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

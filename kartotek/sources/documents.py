@@ -30,16 +30,18 @@ NO_REPLY, NOT_OK, NO_RECORD, SEVERAL_RECORDS, MALFORMED = (
 PARSED_FIELDS = (REGISTRY_KEY, "navn") + ADDRESS_FIELDS
 
 
-def _fields(line: Column) -> Column:
-    """Values of a well-formed line, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_VALUE), 1)
-    return F.transform(raw, lambda v: F.replace(v, F.lit('""'), F.lit('"')))
+def _raw_fields(line: Column) -> Column:
+    """Field texts of a well-formed line, still with doubled quotes."""
+    return F.regexp_extract_all(line, F.lit(FIELD_VALUE), 1)
 
 
 def body_lines(body: Column) -> Column:
     """The body split into lines after one final LF or CRLF is dropped."""
-    trimmed = F.regexp_replace(body, r"\r?\n\z", "")
-    return F.split(trimmed, r"\r?\n", -1)
+    return F.split(_drop_final_break(body), r"\r?\n", -1)
+
+
+def _drop_final_break(body: Column) -> Column:
+    return F.regexp_replace(body, r"\r?\n\z", "")
 
 
 def first_line(body: Column) -> Column:
@@ -47,18 +49,14 @@ def first_line(body: Column) -> Column:
     return F.regexp_replace(F.split(body, "\n", 2)[0], r"\r\z", "")
 
 
-def record_count(lines: Column) -> Column:
-    """Number of record lines, counting a line only where no quoted field is open.
+def record_count(body: Column) -> Column:
+    """Number of record lines: line breaks outside quoted fields, after the final one is dropped.
 
-    A line starts a new record when the lines before it hold an even number of
-    quote characters; otherwise it continues a field broken by a line break.
+    Quoted fields (which may hold line breaks) are removed first, so every
+    line break left separates two lines of the document.
     """
-    quotes = F.transform(lines, lambda l: F.length(l) - F.length(F.replace(l, F.lit('"'), F.lit(""))))
-    starts = F.filter(
-        F.sequence(F.lit(2), F.size(lines)),
-        lambda i: F.aggregate(F.slice(quotes, 1, i - 1), F.lit(0), lambda a, x: a + x) % 2 == 0,
-    )
-    return F.when(F.size(lines) < 2, F.lit(0)).otherwise(F.size(starts))
+    outside = F.regexp_replace(_drop_final_break(body), FIELD, "")
+    return F.length(outside) - F.length(F.replace(outside, F.lit("\n"), F.lit("")))
 
 
 def parse_replies(docs: DataFrame) -> DataFrame:
@@ -68,44 +66,36 @@ def parse_replies(docs: DataFrame) -> DataFrame:
     kept.  A reply parses when its status is 200 and its body, after dropping
     one final line break, is exactly a header line and one record line of
     quoted fields with as many fields as the header.  Empty values and columns
-    absent from the header are null.
+    absent from the header are null.  Header names are compared in their
+    quoted form: a wanted name holds no quote, so it equals a raw header field
+    exactly when it equals the unescaped one.
     """
-    lines = body_lines(F.coalesce(F.col("body"), F.lit("")))
-    with_lines = docs.withColumn("_lines", lines)
+    body = F.coalesce(F.col("body"), F.lit(""))
+    staged = docs.withColumn("_lines", body_lines(body)).withColumn("_n", record_count(body))
     header = F.col("_lines")[0]
     record = F.element_at(F.col("_lines"), 2)
-    well_formed = (
-        (F.size("_lines") == 2)
-        & header.rlike(LINE)
-        & record.rlike(LINE)
-    )
-    n_records = record_count(F.col("_lines"))
+    well_formed = (F.size("_lines") == 2) & header.rlike(LINE) & record.rlike(LINE)
+    staged = staged.withColumn(
+        "_header", F.when(well_formed, _raw_fields(header))
+    ).withColumn("_record", F.when(well_formed, _raw_fields(record)))
     reason = (
         F.when(F.col("status").isNull(), NO_REPLY)
         .when(F.col("status") != 200, NOT_OK)
-        .when(n_records == 0, NO_RECORD)
-        .when(n_records > 1, SEVERAL_RECORDS)
-        .when(~well_formed, MALFORMED)
-    )
-    staged = with_lines.withColumn("reason", reason).withColumn(
-        "_header", F.when(F.col("reason").isNull(), _fields(header))
-    ).withColumn(
-        "_record", F.when(F.col("reason").isNull(), _fields(record))
-    ).withColumn(
-        "reason",
-        F.when(F.col("reason").isNull() & (F.size("_header") != F.size("_record")), MALFORMED)
-        .otherwise(F.col("reason")),
+        .when(F.col("_n") == 0, NO_RECORD)
+        .when(F.col("_n") > 1, SEVERAL_RECORDS)
+        .when(F.col("_header").isNull() | (F.size("_header") != F.size("_record")), MALFORMED)
     )
+    staged = staged.withColumn("reason", reason)
 
     def field(header_name: str) -> Column:
         pos = F.array_position(F.col("_header"), header_name).cast("int")
-        value = F.get(F.col("_record"), pos - 1)
+        value = F.replace(F.get(F.col("_record"), pos - 1), F.lit('""'), F.lit('"'))
         return F.when(F.col("reason").isNull(), F.nullif(value, F.lit("")))
 
     out = staged.withColumn(REGISTRY_KEY, field(REGISTRY_KEY)).withColumn("navn", field("navn"))
     for f in ADDRESS_FIELDS:
         out = out.withColumn(f, field(DOC_BUSINESS_PREFIX + f))
-    return out.drop("_lines", "_header", "_record")
+    return out.drop("_lines", "_n", "_header", "_record")
 
 
 def parsed_records(docs: DataFrame) -> DataFrame:

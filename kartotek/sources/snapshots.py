@@ -66,3 +66,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iterative plan through the shared checkpoint folder."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work over every core when the scan gives too few tasks.
+
+    A small file with one row group is read by one task; at scale the scan
+    already yields many more partitions than cores and this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
