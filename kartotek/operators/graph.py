@@ -31,8 +31,9 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
 
     A node with no group (a null ``group``) is its own component.
     """
-    m = memberships.select(F.col(node).alias("v"), F.col(group).alias("g"))
-    links = m.where(F.col("g").isNotNull()).distinct()
+    # Materialise the memberships once; every round reads the links twice.
+    m = checkpointed(memberships.select(F.col(node).alias("v"), F.col(group).alias("g")).distinct())
+    links = m.where(F.col("g").isNotNull())
     nodes = m.select("v").distinct()
     labels = checkpointed(nodes.select("v", F.col("v").alias("label")))
     for _ in range(MAX_ROUNDS):

@@ -144,27 +144,45 @@ def _pattern_keys(c: str) -> Column:
     )
 
 
+def _pattern_exact(c: str) -> Column:
+    """True when the pattern's single index key decides the match by itself.
+
+    That holds for a pattern without wildcards (its whole value), for
+    ``%abc%`` whose literal is exactly one gram, and for patterns made of
+    wildcards only (a length condition).
+    """
+    p = F.col(f"s_{c}")
+    no_wild = ~p.contains("%") & ~p.contains("_")
+    one_gram = p.rlike(r"^%+[^%_]{1,3}%+\z")
+    only_wild = p.rlike(r"^[%_]+\z")
+    return p.isNotNull() & (no_wild | one_gram | only_wild)
+
+
 def _tagged(tag: str, c: str):
     """A one-argument lambda that prefixes a gram with its family and column."""
     return lambda g: F.concat(F.lit(f"{tag}:{c}:"), g.cast("string"))
 
 
 def _directory_keys(d: DataFrame, families: set[str]) -> Column:
-    """All index keys of one directory row, for the key families in use."""
-    parts = [
-        F.array(F.concat(F.lit("id:"), F.col(C.IDENTIFIER).cast("string"))),
-        F.array(F.concat(F.lit("pn:"), F.col("postnummer").cast("string"))),
-    ]
+    """All index keys of one directory row, for the ``family:column`` pairs in use."""
+    parts = []
+    if "id" in families:
+        parts.append(F.array(F.concat(F.lit("id:"), F.col(C.IDENTIFIER).cast("string"))))
+    if "pn" in families:
+        parts.append(F.array(F.concat(F.lit("pn:"), F.col("postnummer").cast("string"))))
     for c in C.PATTERN_CRITERIA:
         v = F.col(f"f_{c}")
-        parts.append(F.array(F.concat(F.lit(f"eq:{c}:"), v)))
+        if f"eq:{c}" in families:
+            parts.append(F.array(F.concat(F.lit(f"eq:{c}:"), v)))
         for tag, q in (("g3", 3), ("g2", 2), ("g1", 1)):
-            if tag in families:
+            if f"{tag}:{c}" in families:
                 parts.append(F.transform(_grams(v, q), _tagged(tag, c)))
-        if "ln" in families:
+        if f"ln:{c}" in families:
             parts.append(F.array(F.concat(F.lit(f"ln:{c}:"), F.length(v).cast("string"))))
-        if "lge" in families:
+        if f"lge:{c}" in families:
             parts.append(F.transform(F.sequence(F.lit(0), F.length(v)), _tagged("lge", c)))
+    if not parts:
+        return F.array().cast("array<string>")
     return F.filter(F.flatten(F.array(*[F.coalesce(p, F.array().cast("array<string>")) for p in parts])), lambda k: k.isNotNull())
 
 
@@ -181,28 +199,41 @@ def _verify(joined: DataFrame) -> Column:
 
 
 def search_hits(searches: DataFrame, directory: DataFrame) -> DataFrame:
-    """``(search, hits)`` for distinct normalised searches over ``directory``."""
+    """``(search, hits)`` for distinct normalised searches over ``directory``.
+
+    A search with one active criterion whose key decides the match by itself
+    (see :func:`_pattern_exact`) takes the key's frequency as its count; the
+    others verify every criterion on the rows under their rarest key.
+    """
     d = directory.select(
         C.IDENTIFIER, "postnummer", *[ascii_lower(c).alias(f"f_{c}") for c in C.PATTERN_CRITERIA]
     )
+    empty = F.array().cast("array<string>")
+    active = [F.col(f"s_{c}").isNotNull().cast("int") for c in ("pn", "id") + C.PATTERN_CRITERIA]
+    single = reduce(lambda a, b: a + b, active) == 1
+    exact = single & (
+        F.col("s_id").isNotNull() | F.col("s_pn").isNotNull()
+        | reduce(lambda a, b: a | b, [_pattern_exact(c) for c in C.PATTERN_CRITERIA])
+    )
     cand = searches.select(
         "search",
         F.flatten(
             F.array(
                 F.when(F.col("s_id").isNotNull(), F.array(F.concat(F.lit("id:"), F.col("s_id").cast("string"))))
-                .otherwise(F.array().cast("array<string>")),
+                .otherwise(empty),
                 F.when(F.col("s_pn").isNotNull(), F.array(F.concat(F.lit("pn:"), F.col("s_pn").cast("string"))))
-                .otherwise(F.array().cast("array<string>")),
+                .otherwise(empty),
                 *[_pattern_keys(c) for c in C.PATTERN_CRITERIA],
             )
         ).alias("keys"),
+        exact.alias("exact"),
     )
-    # Which key families occur decides which index keys the directory must emit.
-    # At most one row per family tag reaches the driver.
+    # Which key families occur, per column, decides which index keys the
+    # directory must emit; at most a few dozen tags reach the driver.
     families = {
         r["family"]
         for r in cand.select(F.explode("keys").alias("key"))
-        .select(F.substring_index("key", ":", 1).alias("family"))
+        .select(F.regexp_extract("key", r"^(id|pn|[a-z0-9]+:[a-z]+)", 1).alias("family"))
         .distinct()
         .collect()
     }
@@ -211,18 +242,20 @@ def search_hits(searches: DataFrame, directory: DataFrame) -> DataFrame:
     used = index.join(wanted, "key", "left_semi")
     freq = used.groupBy("key").agg(F.count(F.lit(1)).alias("freq"))
     ranked = (
-        cand.select("search", F.explode("keys").alias("key"))
+        cand.select("search", "exact", F.explode("keys").alias("key"))
         .join(freq, "key", "left")
-        .select("search", "key", F.coalesce("freq", F.lit(0)).alias("freq"))
+        .select("search", "exact", "key", F.coalesce("freq", F.lit(0)).alias("freq"))
     )
-    chosen = ranked.groupBy("search").agg(F.min_by("key", F.struct("freq", "key")).alias("key"))
-    candidates = chosen.join(used, "key").select("search", C.IDENTIFIER)
+    chosen = ranked.groupBy("search", "exact").agg(F.min_by(F.struct("key", "freq"), F.struct("freq", "key")).alias("c"))
+    direct = chosen.where(F.col("exact")).select("search", F.col("c.freq").cast("bigint").alias("hits"))
+    to_check = chosen.where(~F.col("exact")).select("search", F.col("c.key").alias("key"))
+    candidates = to_check.join(used, "key").select("search", C.IDENTIFIER)
     full = searches.join(candidates, "search").join(d, C.IDENTIFIER)
-    keyed_hits = full.where(_verify(full)).groupBy("search").agg(F.count(F.lit(1)).alias("hits"))
+    verified = full.where(_verify(full)).groupBy("search").agg(F.count(F.lit(1)).alias("hits"))
     # Searches without any key have no active criterion and match every row.
     total = d.count()
     keyless = cand.where(F.size("keys") == 0).select("search", F.lit(total).cast("bigint").alias("hits"))
-    return keyed_hits.unionByName(keyless)
+    return direct.unionByName(verified).unionByName(keyless)
 
 
 def replay(requests: DataFrame, directory: DataFrame) -> DataFrame:

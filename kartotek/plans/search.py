@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kartotek.operators import search as S
-from kartotek.plans.directory import BUILD_DIRECTORY_FULL_SQL, full_directory
+from kartotek.plans.directory import BUILD_DIRECTORY_FULL_SQL, DIRECTORY_SCHEMA, full_directory
+from kartotek.sources import snapshots
 from kartotek.sources.tables import search_requests
 
 # Parameters of the registered single-search queries: a capital postal code
@@ -142,8 +143,15 @@ def search_traffic_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged search run against the full directory: outcome and hit count."""
-    return S.replay(search_requests(spark, data_dir), full_directory(spark, data_dir))
+    """Every logged search run against the full directory: outcome and hit count.
+
+    The directory is published as a snapshot first and the log is replayed
+    against the stored table, as the search service reads it.
+    """
+    path = snapshots.new_run_dir(spark, "replay_search_log") + "/directory"
+    snapshots.write_snapshot(full_directory(spark, data_dir), path)
+    directory = snapshots.read_snapshot(spark, path, DIRECTORY_SCHEMA)
+    return S.replay(search_requests(spark, data_dir), directory)
 
 
 __all__ = [
