@@ -26,6 +26,7 @@ from kartotek.plans.documents import PARSE_REGISTRY_DOCS_SQL, store_parsed_repli
 from kartotek.plans.participants import DEDUP_PARTICIPANTS_SQL, SAMPLE_CANDIDATES_SQL
 from kartotek.plans.registry import CLEAN_REGISTRY_ADDRESSES_SQL, REGISTRY_ROWS_SQL
 from kartotek.sources import exports, snapshots
+from kartotek.sources.delimited import read_delimited, read_documents
 from kartotek.sources.documents import parse_replies
 from kartotek.sources.tables import participant_feed, registry_docs, registry_units
 
@@ -425,3 +426,44 @@ def predict_lookup_failure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_found") == 1, "found").when(F.col("_404") == 1, "not_found").otherwise("failed").alias("doc_outcome"),
     ).where(F.col(C.IDENTIFIER).isNotNull())
     return fit_and_predict(candidate_features(labelled, stats, outcomes))
+
+
+def build_directory_from_files(
+    spark: SparkSession,
+    feed_path: str,
+    replies_path: str,
+    out_dir: str,
+    n: int | None = None,
+    seed: int = C.SAMPLE_SEED,
+) -> dict[str, str]:
+    """The batch job over raw files: a delimited participant feed and a folder of reply files.
+
+    Feed fields are read as text; replies are parsed against their own
+    headers and keyed by their own organisation number.  Writes the
+    participants (with ``sanitized``), the addresses, the lookup misses,
+    the refused replies, the directory and its CSV export under
+    ``out_dir``; returns the paths.
+    """
+    out = out_dir.rstrip("/")
+    feed = read_delimited(spark, feed_path)
+    participants = P.with_default(P.dedup_participants(feed), C.SANITIZED, C.SANITIZED_NO)
+    cands = P.candidates(participants)
+    keys = cands if n is None else P.sample_n(cands, n, seed)
+    replies = store_parsed_replies(spark, read_documents(spark, replies_path), f"{out}/replies")
+    records = R.with_lookup_key(replies.where(F.col("parsed")).select(C.REGISTRY_KEY, *C.ADDRESS_FIELDS))
+    found = records.join(keys.select(F.col(C.IDENTIFIER).alias("_key")), "_key", "left_semi").drop("_key")
+    paths = {
+        "lookup_misses": snapshots.write_snapshot(
+            keys.join(records.select(F.col("_key").alias(C.IDENTIFIER)), C.IDENTIFIER, "left_anti"), f"{out}/lookup_misses"
+        ),
+        "addresses": snapshots.write_snapshot(R.clean_addresses(found), f"{out}/addresses"),
+    }
+    addresses = snapshots.read_snapshot(spark, paths["addresses"], ADDRESSES_SCHEMA)
+    paths["participants"] = snapshots.write_snapshot(D.mark_sanitized(participants, addresses), f"{out}/participants")
+    marked = snapshots.read_snapshot(spark, paths["participants"], PARTICIPANTS_SCHEMA)
+    directory = D.join_directory(marked, addresses, only_sanitized=True)
+    paths["directory"] = snapshots.write_snapshot(directory, f"{out}/directory")
+    paths["export_csv"] = exports.export_csv(
+        snapshots.read_snapshot(spark, paths["directory"], DIRECTORY_SCHEMA), f"{out}/export_csv"
+    )
+    return paths

@@ -60,22 +60,3 @@ def export_json(df: DataFrame, path: str) -> str:
 
 def read_json_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-
-
-def read_delimited(spark: SparkSession, path: str, sep: str = ";", multiline: bool = False) -> DataFrame:
-    """Read a headed, quoted delimited feed with every field as text.
-
-    ``enforceSchema=false`` makes Spark check each file's header, so files
-    with different column orders are not silently mapped by position.  Only
-    an empty field is null; tokens such as ``NA`` stay text.
-    """
-    return (
-        spark.read.option("header", "true")
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", "false")
-        .option("enforceSchema", "false")
-        .option("multiLine", "true" if multiline else "false")
-        .csv(path)
-    )
