@@ -87,10 +87,13 @@ def plan_directory(
     found = R.lookup(keys, registry, bounded=bounded)
     misses = R.lookup_misses(keys, registry)
     classified = R.classify_addresses(found)
-    addresses = R.clean_addresses(found)
     rejects = R.address_rejects(found)
+    # Joins of the wanted keys to the cleaned registry: the participant side
+    # keeps the hash partitioning of its deduplication, only the registry moves.
+    clean = R.clean_keyed_addresses(registry)
+    addresses = clean.join(keys.select(C.IDENTIFIER), C.IDENTIFIER, "left_semi")
     marked = mark_sanitized(participants, addresses)
-    directory = keys.join(addresses, C.IDENTIFIER, "inner").select(*C.DIRECTORY_COLUMNS)
+    directory = keys.join(clean, C.IDENTIFIER, "inner").select(*C.DIRECTORY_COLUMNS)
     return DirectoryPlan(
         feed=feed,
         valid=valid,

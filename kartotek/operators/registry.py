@@ -98,3 +98,24 @@ def address_rejects(rows: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select(C.REGISTRY_KEY, "postnummer", "reason")
     )
+
+
+def clean_keyed_addresses(registry: DataFrame) -> DataFrame:
+    """Usable addresses of registry rows whose number is nine-digit text, keyed by that number.
+
+    Cleaning looks at one row at a time, so joining wanted keys to this table
+    equals looking the keys up first and cleaning the rows found.
+    """
+    rows = with_lookup_key(registry_address_rows(registry)).where(F.col("_key").isNotNull())
+    return (
+        classify_addresses(rows)
+        .where(F.col("reason").isNull())
+        .select(
+            F.col("_key").alias(C.IDENTIFIER),
+            "adresse",
+            F.col("_postnummer").alias("postnummer"),
+            "poststed",
+            "landkode",
+            "land",
+        )
+    )
