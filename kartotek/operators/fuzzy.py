@@ -49,7 +49,7 @@ def street_parts(adresse: Column) -> tuple[Column, Column]:
     for pattern, repl in STREET_SPELLINGS:
         street = F.regexp_replace(street, pattern, repl)
     key = F.regexp_replace(street, r"\s+", "")
-    return key, F.when(number != "", number.cast("int"))
+    return key, F.when(number != "", number.try_cast("int"))
 
 
 def deletion_variants(key: Column) -> Column:

@@ -21,9 +21,12 @@ from kartotek.plans.directory import BUILD_DIRECTORY_FULL_SQL, full_directory
 from kartotek.plans.registry import clean_registry_addresses
 from kartotek.sources.tables import participant_feed, search_requests
 
-# Relative standard errors of the sketches: far inside the allowed errors
-# (2% for participants, 5% per town), so an estimate stays within bounds.
-PARTICIPANTS_RSD = 0.005
+# Relative standard errors of the sketches: 0.0075 gives 2^15 registers
+# (standard error about 0.57%, so the 2% bound is 3.5 standard errors); per
+# town 0.01 gives 2^14 registers (0.81%, the 5% bound is 6 standard errors,
+# safe across hundreds of towns).  Spark keeps one buffer column per 64-bit
+# register word, so finer settings mostly add code-generation time.
+PARTICIPANTS_RSD = 0.0075
 ADDRESSES_RSD = 0.01
 LAG_QUANTILES = (0.5, 0.9, 0.99)
 LAG_ACCURACY = 10_000  # rank error at most 1/10,000 of the row count
