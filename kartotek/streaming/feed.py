@@ -22,7 +22,7 @@ from kartotek.operators import participants as P
 from kartotek.plans.participants import KEY_SQL, VALID_SQL
 from kartotek.sources import snapshots
 from kartotek.sources.tables import PARTICIPANT_FEED_SCHEMA, table_path
-from kartotek.streaming.runner import read_batches, run_until_caught_up, stream_source, write_batch
+from kartotek.streaming.runner import read_batches, run_until_caught_up, state_partitions, stream_source, write_batch
 
 FEED_ROW_SCHEMA = (
     "identifier BIGINT, name STRING, EHF_CREDITNOTE_2_0 STRING, EHF_INVOICE_2_0 STRING, "
@@ -129,13 +129,14 @@ def feed_lag_by_day(spark: SparkSession, source: str, out_dir: str, max_files: i
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)
 
-    query = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark):
+        query = (
+            agg.writeStream.outputMode("update")
+            .foreachBatch(process)
+            .option("checkpointLocation", f"{out_dir}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return sink
 

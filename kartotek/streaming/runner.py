@@ -12,7 +12,8 @@ once: a stop loses nothing and duplicates nothing.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,3 +72,20 @@ def read_batches(spark: SparkSession, sink: str, schema: str, before: int | None
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", sink).parquet(sink)
     return df if before is None else df.where(F.col(BATCH) < before)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[None]:
+    """Start a stateful query with ``n`` state partitions (default: the cluster's cores).
+
+    A streaming aggregation keeps the partition count it first started with
+    in its checkpoint; the small per-hour or per-day state of these jobs does
+    not need the session's batch shuffle width.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -18,7 +18,7 @@ from kartotek.functions.patterns import output_format_col
 from kartotek.sources import snapshots
 from kartotek.sources.tables import SEARCH_REQUESTS_SCHEMA, table_path
 from kartotek.streaming.feed import latest_per_key
-from kartotek.streaming.runner import stream_source, write_batch
+from kartotek.streaming.runner import state_partitions, stream_source, write_batch
 
 COUNTS_SCHEMA = "window_start TIMESTAMP, format STRING, requests BIGINT, full_listings BIGINT"
 
@@ -48,13 +48,14 @@ def hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, max_fil
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)
 
-    query = (
-        out.writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark):
+        query = (
+            out.writeStream.outputMode("update")
+            .foreachBatch(process)
+            .option("checkpointLocation", f"{out_dir}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return sink
 
