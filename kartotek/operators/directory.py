@@ -7,8 +7,8 @@
     participants -> mark sanitized -> join addresses = directory
 
 With ``n=None`` every candidate is enriched, which is the at-scale mode;
-``n=125`` reproduces the reference sample.  Nothing is collected: the only
-driver-side values are the optional seeding guard and the sample size.
+``n=125`` draws the classic sample of 125 candidates.  Nothing is collected: the
+only values on the Spark driver are the optional seeding guard and the sample size.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def plan_directory(
     """Plan the batch job.  ``n=None`` enriches every candidate.
 
     ``seed_rows > 0`` turns on demo seeding when no participant lacks the
-    capability (the reference job seeds 100).
+    capability (the original batch job seeded 100).
     """
     valid = P.valid_feed_rows(feed.select(C.IDENTIFIER, C.NAME, C.CREDITNOTE_FLAG))
     participants = P.dedup_participants(feed)

@@ -13,7 +13,7 @@ bipartite, node -- group, and labels flow through the groups.  Each round:
 Labels only decrease and start as node ids, so at convergence each node's
 label is the smallest node id of its component.  The label table is
 checkpointed every round to keep the lineage short; the loop stops when a
-round changes no label (one scalar per round reaches the driver).
+round changes no label (one scalar per round reaches the Spark driver).
 """
 
 from __future__ import annotations

@@ -229,7 +229,7 @@ def search_hits(searches: DataFrame, directory: DataFrame) -> DataFrame:
         exact.alias("exact"),
     )
     # Which key families occur, per column, decides which index keys the
-    # directory must emit; at most a few dozen tags reach the driver.
+    # directory must emit; at most a few dozen tags reach the Spark driver.
     families = {
         r["family"]
         for r in cand.select(F.explode("keys").alias("key"))

@@ -6,7 +6,7 @@ Replies differ in column order and column set, so fields are mapped by header
 name rather than by position.
 
 The parse is a set of Column expressions evaluated per row on the executors:
-no header is collected to the driver, no per-header job is planned and a new
+no header is collected to the Spark driver, no per-header job is planned and a new
 header layout needs no code change.  Regular expressions use possessive
 quantifiers so that long values cannot make the matcher backtrack or recurse
 deeply.

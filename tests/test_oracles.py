@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside it matches DuckDB on the same tables.
+"""Every query that has SQL stating its result beside it matches DuckDB on the same tables.
 
 A query function ``name`` in a plan or streaming module is paired with the
 module constant ``NAME_SQL``.  Both run over the smallest scale and over the
