@@ -18,8 +18,9 @@ distinct search to the rows of its most selective index key:
 
 Each candidate key's directory frequency is counted, every search keeps its
 rarest key, and only the rows under that key are verified against all
-criteria.  Searches with no active criterion match every row.  The index
-rows are distinct per directory row, so no row is counted twice.
+criteria.  Searches with no active criterion use the ``all`` key that every
+row has.  The index rows are distinct per directory row, so no row is
+counted twice.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from kartotek import config as C
 from kartotek.functions import patterns as PT
 from kartotek.functions.text import ascii_lower
+from kartotek.sources.snapshots import checkpointed, spread
 
 
 def search(
@@ -166,6 +168,8 @@ def _tagged(tag: str, c: str):
 def _directory_keys(d: DataFrame, families: set[str]) -> Column:
     """All index keys of one directory row, for the ``family:column`` pairs in use."""
     parts = []
+    if "all" in families:
+        parts.append(F.array(F.lit("all:")))
     if "id" in families:
         parts.append(F.array(F.concat(F.lit("id:"), F.col(C.IDENTIFIER).cast("string"))))
     if "pn" in families:
@@ -203,18 +207,24 @@ def search_hits(searches: DataFrame, directory: DataFrame) -> DataFrame:
 
     A search with one active criterion whose key decides the match by itself
     (see :func:`_pattern_exact`) takes the key's frequency as its count; the
-    others verify every criterion on the rows under their rarest key.
+    others verify every criterion on the rows under their rarest key.  The
+    distinct searches, their keys and the index rows under wanted keys are
+    each read several times, so they are checkpointed once.
     """
-    d = directory.select(
+    d = spread(directory).select(
         C.IDENTIFIER, "postnummer", *[ascii_lower(c).alias(f"f_{c}") for c in C.PATTERN_CRITERIA]
     )
     empty = F.array().cast("array<string>")
     active = [F.col(f"s_{c}").isNotNull().cast("int") for c in ("pn", "id") + C.PATTERN_CRITERIA]
-    single = reduce(lambda a, b: a + b, active) == 1
-    exact = single & (
-        F.col("s_id").isNotNull() | F.col("s_pn").isNotNull()
-        | reduce(lambda a, b: a | b, [_pattern_exact(c) for c in C.PATTERN_CRITERIA])
+    n_active = reduce(lambda a, b: a + b, active)
+    exact = (n_active == 0) | (
+        (n_active == 1)
+        & (
+            F.col("s_id").isNotNull() | F.col("s_pn").isNotNull()
+            | reduce(lambda a, b: a | b, [_pattern_exact(c) for c in C.PATTERN_CRITERIA])
+        )
     )
+    searches = checkpointed(searches)
     cand = searches.select(
         "search",
         F.flatten(
@@ -224,22 +234,26 @@ def search_hits(searches: DataFrame, directory: DataFrame) -> DataFrame:
                 F.when(F.col("s_pn").isNotNull(), F.array(F.concat(F.lit("pn:"), F.col("s_pn").cast("string"))))
                 .otherwise(empty),
                 *[_pattern_keys(c) for c in C.PATTERN_CRITERIA],
+                # A search without criteria matches every row: the key every row has.
+                F.when(n_active == 0, F.array(F.lit("all:"))).otherwise(empty),
             )
         ).alias("keys"),
         exact.alias("exact"),
     )
+    cand = checkpointed(cand)
     # Which key families occur, per column, decides which index keys the
     # directory must emit; at most a few dozen tags reach the Spark driver.
     families = {
         r["family"]
         for r in cand.select(F.explode("keys").alias("key"))
-        .select(F.regexp_extract("key", r"^(id|pn|[a-z0-9]+:[a-z]+)", 1).alias("family"))
+        .select(F.regexp_extract("key", r"^(all|id|pn|[a-z0-9]+:[a-z]+)", 1).alias("family"))
         .distinct()
         .collect()
     }
     index = d.select(C.IDENTIFIER, F.explode(_directory_keys(d, families)).alias("key"))
     wanted = cand.select(F.explode("keys").alias("key")).distinct()
-    used = index.join(wanted, "key", "left_semi")
+    # The index rows under wanted keys feed both the frequencies and the candidates.
+    used = checkpointed(index.join(wanted, "key", "left_semi"))
     freq = used.groupBy("key").agg(F.count(F.lit(1)).alias("freq"))
     ranked = (
         cand.select("search", "exact", F.explode("keys").alias("key"))
@@ -252,10 +266,7 @@ def search_hits(searches: DataFrame, directory: DataFrame) -> DataFrame:
     candidates = to_check.join(used, "key").select("search", C.IDENTIFIER)
     full = searches.join(candidates, "search").join(d, C.IDENTIFIER)
     verified = full.where(_verify(full)).groupBy("search").agg(F.count(F.lit(1)).alias("hits"))
-    # Searches without any key have no active criterion and match every row.
-    total = d.count()
-    keyless = cand.where(F.size("keys") == 0).select("search", F.lit(total).cast("bigint").alias("hits"))
-    return direct.unionByName(verified).unionByName(keyless)
+    return direct.unionByName(verified)
 
 
 def replay(requests: DataFrame, directory: DataFrame) -> DataFrame:
