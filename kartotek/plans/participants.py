@@ -8,7 +8,7 @@ the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kartotek import config as C
@@ -308,3 +308,40 @@ def text_encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.char_length(name) > 100).alias("long_names"),
         F.count_if(name.contains('"')).alias("quotes"),
     )
+
+
+def _flag_class(c: str) -> F.Column:
+    return F.when(F.col(c) == C.FLAG_YES, "Ja").when(F.col(c) == C.FLAG_NO, "Nei").otherwise("other")
+
+
+CAPABILITY_FLAG_COMBINATIONS_SQL = f"""
+WITH s AS ({LATEST_PARTICIPANT_STATE_SQL}),
+c AS (
+  SELECT CASE WHEN EHF_CREDITNOTE_2_0 = 'Ja' THEN 'Ja' WHEN EHF_CREDITNOTE_2_0 = 'Nei' THEN 'Nei' ELSE 'other' END AS creditnote,
+         CASE WHEN EHF_INVOICE_2_0 = 'Ja' THEN 'Ja' WHEN EHF_INVOICE_2_0 = 'Nei' THEN 'Nei' ELSE 'other' END AS invoice,
+         CASE WHEN EHF_ORDER_2_0 = 'Ja' THEN 'Ja' WHEN EHF_ORDER_2_0 = 'Nei' THEN 'Nei' ELSE 'other' END AS "order"
+  FROM s
+)
+SELECT creditnote, invoice, "order", CAST(count(*) AS BIGINT) AS participants,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM c) AS share
+FROM c GROUP BY creditnote, invoice, "order"
+"""
+
+
+def capability_flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participants per combination of credit-note, invoice and order capability.
+
+    From each participant's latest feed row; a flag other than exactly 'Ja'
+    or 'Nei' counts as 'other'.  Shows which document types participants
+    support together, for planning which formats to offer.
+    """
+    s = P.latest_participant_state(participant_feed(spark, data_dir))
+    combos = s.groupBy(
+        _flag_class(C.CREDITNOTE_FLAG).alias("creditnote"),
+        _flag_class(C.INVOICE_FLAG).alias("invoice"),
+        _flag_class(C.ORDER_FLAG).alias("order"),
+    ).agg(F.count(F.lit(1)).alias("participants"))
+    # At most 27 combinations: the share is taken over this small table.
+    total = F.sum("participants").over(Window.partitionBy(F.lit(0)))
+    return combos.select("creditnote", "invoice", "order", "participants",
+                         (F.col("participants") / total).cast("double").alias("share"))

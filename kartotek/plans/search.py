@@ -164,3 +164,33 @@ __all__ = [
     "search_traffic_by_client",
     "replay_search_log",
 ]
+
+
+SEARCH_ZERO_HITS_SQL = f"""
+SELECT v.active, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE r.hits = 0) AS BIGINT) AS zero_hits,
+       CAST(count(*) FILTER (WHERE r.hits = 0) AS DOUBLE) / count(*) AS share
+FROM ({REPLAY_SEARCH_LOG_SQL}) r JOIN ({SEARCH_REQUEST_VALIDATION_SQL}) v ON r.request_id = v.request_id
+WHERE r.outcome = 'ok' AND v.active <> ''
+GROUP BY v.active
+"""
+
+
+def search_zero_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per combination of active criteria: successful filtered searches and how many found nothing.
+
+    A high share of empty answers points at missing directory entries or at
+    patterns callers type wrongly (for instance without wildcards).
+    """
+    path = snapshots.new_run_dir(spark, "search_zero_hits") + "/directory"
+    snapshots.write_snapshot(full_directory(spark, data_dir), path)
+    directory = snapshots.read_snapshot(spark, path, DIRECTORY_SCHEMA)
+    requests = search_requests(spark, data_dir)
+    replayed = S.replay(requests, directory).where(F.col("outcome") == "ok")
+    active = S.classify_requests(requests).select("request_id", "active").where(F.col("active") != "")
+    return (
+        replayed.join(active, "request_id")
+        .groupBy("active")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("hits") == 0).alias("zero_hits"))
+        .select("active", "requests", "zero_hits", (F.col("zero_hits") / F.col("requests")).alias("share"))
+    )
