@@ -47,10 +47,11 @@ LOOKUP_ROWS_SCHEMA = (
 # DuckDB: candidates, addresses keyed by strict nine-digit registry numbers, and the full directory.
 CANDIDATES_SQL = f"SELECT identifier, name FROM ({DEDUP_PARTICIPANTS_SQL}) WHERE EHF_CREDITNOTE_2_0 = 'Nei'"
 KEYED_ADDRESSES_SQL = f"""
-SELECT CAST(organisasjonsnummer AS BIGINT) AS identifier, adresse, postnummer, poststed, landkode, land
-FROM ({CLEAN_REGISTRY_ADDRESSES_SQL.replace("TRY_CAST(organisasjonsnummer AS BIGINT) AS identifier",
-                                            "organisasjonsnummer")})
-WHERE regexp_full_match(organisasjonsnummer, '[0-9]{{9}}')
+SELECT CAST(organisasjonsnummer AS BIGINT) AS identifier, adresse,
+       CAST(trim(postnummer, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS INTEGER) AS postnummer,
+       poststed, landkode, land
+FROM ({REGISTRY_ROWS_SQL})
+WHERE reason IS NULL AND regexp_full_match(organisasjonsnummer, '[0-9]{{9}}')
 """
 BUILD_DIRECTORY_FULL_SQL = f"""
 SELECT c.identifier, c.name, a.adresse, a.postnummer, a.poststed, a.landkode, a.land

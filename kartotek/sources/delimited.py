@@ -34,7 +34,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", multiline: bo
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per reply file under ``path`` (files that were fetched with status 200)."""
     files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value").alias("body")
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
     )
     name = F.regexp_extract("path", r"([^/]+?)(\.[^./]*)?$", 1)
     return files.select(
