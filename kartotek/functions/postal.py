@@ -2,7 +2,7 @@
 
 The registry keeps postal codes as text.  The directory stores them as
 integers, so ``'0256'`` becomes ``256`` (the leading zero is lost, as in the
-original export).  Only codes that are all ASCII digits after trimming can be
+classic export).  Only codes that are all ASCII digits after trimming can be
 converted; foreign codes such as ``'SE-123'`` are rejected rather than guessed.
 """
 

@@ -75,7 +75,7 @@ def plan_directory(
     """Plan the batch job.  ``n=None`` enriches every candidate.
 
     ``seed_rows > 0`` turns on demo seeding when no participant lacks the
-    capability (the original batch job seeded 100).
+    capability (100 gives the classic demo seeding).
     """
     valid = P.valid_feed_rows(feed.select(C.IDENTIFIER, C.NAME, C.CREDITNOTE_FLAG))
     participants = P.dedup_participants(feed)

@@ -1,8 +1,8 @@
 """Predict which candidates will not yield a complete address.
 
-The original job oversamples candidates because about a fifth of the
-lookups fail.  This model estimates each candidate's failure probability
-from what is known before the lookup:
+The sampled build draws more candidates than it needs because about a
+fifth of the lookups fail.  This model estimates each candidate's failure
+probability from what is known before the lookup:
 
 * the name: legal-form word (its last word), length, non-ASCII letters,
   mixed case, ``&``;

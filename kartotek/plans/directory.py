@@ -1,7 +1,7 @@
 """The directory build and the queries over the published directory.
 
 ``run_directory_job`` is the batch job: it stores every intermediate table as
-a snapshot in a run folder, in the order of the original job (participants,
+a snapshot in a run folder, in the job's own order (participants,
 lookup, addresses, marking, directory, export, audit).  Each later stage
 reads the stored snapshot, so the job's lineage is short and a retried stage
 recomputes only itself.  The queries that only need the directory use the
@@ -233,7 +233,7 @@ def full_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original batch job: 125 sampled candidates, enriched, stored and exported."""
+    """The sampled batch job: 125 candidates, enriched, stored and exported."""
     out = snapshots.new_run_dir(spark, "build_directory")
     paths = run_directory_job(spark, *_inputs(spark, data_dir), out, n=C.SAMPLE_SIZE, seed_rows=C.SEED_ROWS)
     return snapshots.read_snapshot(spark, paths["directory"], DIRECTORY_SCHEMA)
