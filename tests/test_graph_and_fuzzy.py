@@ -138,3 +138,20 @@ def test_matching_keeps_top_three(spark):
     assert [x.rank for x in rows] == [1, 2, 3]
     assert rows[0].organisasjonsnummer == "900000000"
     assert all(x.similarity == 1.0 for x in rows)
+
+
+def test_common_word_does_not_pair_every_name(spark):
+    from pyspark.sql import functions as F
+
+    from kartotek.operators.matching import _prefix_keys, name_tokens
+
+    # Names made up for the test: 300 distinct words each followed by one common word.
+    people = spark.createDataFrame([(i, f"P{i}WORD HOLDING") for i in range(300)], "identifier BIGINT, name STRING")
+    orgs = spark.createDataFrame([(f"9{i:08d}", f"R{i}WORD HOLDING", "OSLO") for i in range(300)],
+                                 "organisasjonsnummer STRING, navn STRING, poststed STRING")
+    p = people.select(F.col("identifier").alias("id"), name_tokens(F.col("name")).alias("tokens"))
+    r = orgs.select(F.col("organisasjonsnummer").alias("id"), name_tokens(F.col("navn")).alias("tokens"))
+    ranks = p.unionByName(r).select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    pairs = _prefix_keys(p, ranks, 0.5, "p").join(_prefix_keys(r, ranks, 0.5, "r"), ["token", "n_p", "n_r"])
+    assert pairs.count() == 0
+    assert match_names(people, orgs).count() == 0
