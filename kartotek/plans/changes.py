@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kartotek import config as C
 from kartotek.operators import changes as CH
 from kartotek.operators import directory as D
+from kartotek.operators import participants as P
+from kartotek.operators import registry as R
 from kartotek.plans.directory import BUILD_DIRECTORY_FULL_SQL, DIRECTORY_SCHEMA
 from kartotek.plans.participants import KEY_SQL, VALID_SQL
 from kartotek.sources import directory_store, snapshots
@@ -135,17 +138,23 @@ def refresh_directory_from_changes(spark: SparkSession, data_dir: str) -> DataFr
     extract is published as the base of a directory store; the difference to
     the directory built from the current registry is published as one change
     set (inserts, updates, deletes), and the returned directory is the base
-    with that change set applied.
+    with that change set applied.  The candidates are stored once and serve
+    both builds.
     """
     feed = participant_feed(spark, data_dir)
     run = snapshots.new_run_dir(spark, "refresh_directory")
     reg_path = snapshots.write_snapshot(current_registry(spark, data_dir), f"{run}/registry")
     current = snapshots.read_snapshot(spark, reg_path, REGISTRY_SCHEMA)
+    cand_path = snapshots.write_snapshot(P.candidates(P.dedup_participants(feed)), f"{run}/candidates")
+    cands = snapshots.read_snapshot(spark, cand_path, "identifier BIGINT, name STRING")
     store = f"{run}/directory"
-    directory_store.publish_base(D.plan_directory(feed, registry_units(spark, data_dir)).directory, store)
+
+    def build(registry: DataFrame) -> DataFrame:
+        return cands.join(R.clean_keyed_addresses(registry), C.IDENTIFIER).select(*C.DIRECTORY_COLUMNS)
+
+    directory_store.publish_base(build(registry_units(spark, data_dir)), store)
     old = snapshots.read_snapshot(spark, f"{store}/base", DIRECTORY_SCHEMA)
-    new = D.plan_directory(feed, current).directory
-    directory_store.publish_changes(directory_store.change_set(old, new), store, 1)
+    directory_store.publish_changes(directory_store.change_set(old, build(current)), store, 1)
     return directory_store.read_current(spark, store, 1)
 
 

@@ -198,27 +198,30 @@ def run_directory_job(
     directory = store("directory", D.join_directory(marked, addresses, only_sanitized=True), DIRECTORY_SCHEMA)
     paths["export_csv"] = exports.export_csv(directory, f"{out}/export_csv")
 
-    def count(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(stage).alias("stage"), "n_rows")
-
-    stages = [
-        count(feed, "feed"),
-        count(feed.where(valid_key(C.IDENTIFIER)), "valid"),
-        count(p0, "participants"),
-        count(cands, "candidates"),
+    def counts(df: DataFrame, **stages: F.Column) -> DataFrame:
+        """One pass over ``df`` giving a row count per stage (a condition, or all rows)."""
+        wide = df.agg(*[F.count_if(c).alias(k) for k, c in stages.items()])
+        pairs = ", ".join(f"'{k}', `{k}`" for k in stages)
+        return wide.selectExpr(f"stack({len(stages)}, {pairs}) AS (stage, n_rows)")
+
+    every = F.lit(True)
+    reason = F.col("reason")
+    parts = [
+        counts(feed.select(C.IDENTIFIER), feed=every, valid=valid_key(C.IDENTIFIER)),
+        counts(p0.select(C.CREDITNOTE_FLAG), participants=every, candidates=P.is_candidate()),
     ]
     if n is not None:
-        stages.append(count(keys, "sampled"))
-    stages += [
-        count(lookup_rows, "found"),
-        count(misses, "missed"),
-        count(lookup_rows.where(F.col("reason") == R.INCOMPLETE), "incomplete"),
-        count(lookup_rows.where(F.col("reason") == R.BAD_POSTAL_CODE), "bad_postal_code"),
-        count(directory, "directory"),
+        parts.append(counts(keys, sampled=every))
+    parts += [
+        counts(lookup_rows.select("reason"), found=every,
+               incomplete=F.coalesce(reason == R.INCOMPLETE, F.lit(False)),
+               bad_postal_code=F.coalesce(reason == R.BAD_POSTAL_CODE, F.lit(False))),
+        counts(misses, missed=every),
+        counts(directory, directory=every),
     ]
-    audit = stages[0]
-    for s in stages[1:]:
-        audit = audit.unionByName(s)
+    audit = parts[0]
+    for part in parts[1:]:
+        audit = audit.unionByName(part)
     paths["stage_counts"] = snapshots.write_snapshot(audit.coalesce(1), f"{out}/stage_counts")
     return paths
 
