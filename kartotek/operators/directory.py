@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kartotek import config as C
+from kartotek.functions.keys import valid_key
 from kartotek.operators import participants as P
 from kartotek.operators import registry as R
 
@@ -110,30 +111,37 @@ def plan_directory(
     )
 
 
+def counts_by_stage(df: DataFrame, **stages: Column) -> DataFrame:
+    """``(stage, n_rows)`` rows from one pass over ``df``: rows meeting each stage's condition."""
+    wide = df.agg(*[F.count_if(c).alias(k) for k, c in stages.items()])
+    pairs = ", ".join(f"'{k}', `{k}`" for k in stages)
+    return wide.selectExpr(f"stack({len(stages)}, {pairs}) AS (stage, n_rows)")
+
+
 def stage_counts(plan: DirectoryPlan, sampled: bool = False) -> DataFrame:
     """Row counts per stage of a build, one ``(stage, n_rows)`` row each.
 
     Laws: found + missed = candidates (the sampled keys when ``sampled``);
-    incomplete + bad_postal_code + directory = found.
+    incomplete + bad_postal_code + directory = found.  Each input is scanned
+    once for all of its stages.
     """
-    def n(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(F.lit(stage).alias("stage"), "n_rows")
-
-    reasons = plan.classified
+    every = F.lit(True)
+    reason = F.col("reason")
     parts = [
-        n(plan.feed, "feed"),
-        n(plan.valid, "valid"),
-        n(plan.participants, "participants"),
-        n(plan.candidates, "candidates"),
-        n(plan.found, "found"),
-        n(plan.misses, "missed"),
-        n(reasons.where(F.col("reason") == R.INCOMPLETE), "incomplete"),
-        n(reasons.where(F.col("reason") == R.BAD_POSTAL_CODE), "bad_postal_code"),
-        n(plan.directory, "directory"),
+        counts_by_stage(plan.feed.select(C.IDENTIFIER), feed=every, valid=valid_key(C.IDENTIFIER)),
+        counts_by_stage(plan.participants.select(C.CREDITNOTE_FLAG), participants=every,
+                        candidates=P.is_candidate()),
     ]
     if sampled:
-        parts.insert(4, n(plan.keys, "sampled"))
+        parts.append(counts_by_stage(plan.keys, sampled=every))
+    parts += [
+        counts_by_stage(plan.classified.select("reason"), found=every,
+                        incomplete=F.coalesce(reason == R.INCOMPLETE, F.lit(False)),
+                        bad_postal_code=F.coalesce(reason == R.BAD_POSTAL_CODE, F.lit(False))),
+        counts_by_stage(plan.misses, missed=every),
+        counts_by_stage(plan.directory, directory=every),
+    ]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out

@@ -198,12 +198,7 @@ def run_directory_job(
     directory = store("directory", D.join_directory(marked, addresses, only_sanitized=True), DIRECTORY_SCHEMA)
     paths["export_csv"] = exports.export_csv(directory, f"{out}/export_csv")
 
-    def counts(df: DataFrame, **stages: F.Column) -> DataFrame:
-        """One pass over ``df`` giving a row count per stage (a condition, or all rows)."""
-        wide = df.agg(*[F.count_if(c).alias(k) for k, c in stages.items()])
-        pairs = ", ".join(f"'{k}', `{k}`" for k in stages)
-        return wide.selectExpr(f"stack({len(stages)}, {pairs}) AS (stage, n_rows)")
-
+    counts = D.counts_by_stage
     every = F.lit(True)
     reason = F.col("reason")
     parts = [
