@@ -15,6 +15,7 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,21 +57,18 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_batches(spark: SparkSession, sink: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows of all committed batches of a sink (those before ``before`` if given).
 
     The batch id is kept as column ``batch_id``.
     """
     full = f"{schema}, {BATCH} BIGINT"
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", sink).parquet(sink)
+    try:
+        df = spark.read.schema(full).option("basePath", sink).parquet(sink)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], full)  # no batch has written yet
     return df if before is None else df.where(F.col(BATCH) < before)
 
 
