@@ -28,17 +28,6 @@ def asc_nulls_last(col: Column | str) -> list[Column]:
     return [c.isNull(), c]
 
 
-def desc_nulls_last(col: Column | str, as_long: Column | None = None) -> list[Column]:
-    """Struct fields that sort a timestamp or number descending, nulls last.
-
-    ``as_long`` must be a numeric image of the value (for timestamps,
-    ``unix_micros``); its negation sorts descending.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    v = as_long if as_long is not None else c
-    return [c.isNull(), -v]
-
-
 def first_by(order: Sequence[Column], payload: Sequence[Column | str], name: str = "first") -> Column:
     """Aggregate: the payload of the row whose ``order`` struct is smallest.
 
