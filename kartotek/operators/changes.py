@@ -41,28 +41,66 @@ def distinct_events(changes: DataFrame) -> DataFrame:
     return dedupe_deliveries(changes).drop("deliveries")
 
 
-def _versions(registry: DataFrame, events: DataFrame) -> DataFrame:
-    """Extract rows and events as one table of dated versions."""
-    payload = ["navn", *C.REGISTRY_ADDRESS_COLUMNS]
-    ext = registry.select(
+def extract_versions(registry: DataFrame) -> DataFrame:
+    """Extract rows as dated versions (dated ``oppdatert``, before any event of that date)."""
+    return registry.select(
         "organisasjonsnummer",
         F.col("oppdatert").alias("_date"),
         F.lit(0).alias("_is_event"),
         F.lit(None).cast("bigint").alias("change_id"),
         F.lit(EXTRACT).alias("change_type"),
-        *payload,
+        "navn",
+        *C.REGISTRY_ADDRESS_COLUMNS,
         "organisasjonsform",
     )
-    ev = events.select(
+
+
+def _versions(registry: DataFrame, events: DataFrame) -> DataFrame:
+    """Extract rows and events as one table of dated versions."""
+    return extract_versions(registry).unionByName(event_versions(events))
+
+
+VERSION_COLUMNS = ("_date", "_is_event", "change_id", "change_type", "navn", *C.REGISTRY_ADDRESS_COLUMNS)
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Per organisation the winning version, with the fields that decide later merges.
+
+    ``versions`` has ``organisasjonsnummer``, the ``VERSION_COLUMNS`` and
+    ``organisasjonsform`` (set on extract rows).  The result keeps one row per
+    organisation, deletes included, so it can be merged with later events:
+    the rule is a maximum and does not depend on the order of merging.
+    """
+    win = versions.groupBy("organisasjonsnummer").agg(
+        F.max(F.struct(*VERSION_COLUMNS)).alias("w"),
+        F.max("organisasjonsform").alias("organisasjonsform"),
+    )
+    return win.select("organisasjonsnummer", *[F.col(f"w.{c}").alias(c) for c in VERSION_COLUMNS], "organisasjonsform")
+
+
+def present(winners: DataFrame) -> DataFrame:
+    """The registry rows of winning versions: deletes left out, ``oppdatert`` from the version date."""
+    return winners.where(F.col("change_type") != DELETE).select(
+        "organisasjonsnummer",
+        "navn",
+        "organisasjonsform",
+        *C.REGISTRY_ADDRESS_COLUMNS,
+        F.col("_date").alias("oppdatert"),
+    )
+
+
+def event_versions(events: DataFrame) -> DataFrame:
+    """Distinct events as dated versions."""
+    return events.select(
         "organisasjonsnummer",
         F.col("changed_at").alias("_date"),
         F.lit(1).alias("_is_event"),
         "change_id",
         "change_type",
-        *payload,
+        "navn",
+        *C.REGISTRY_ADDRESS_COLUMNS,
         F.lit(None).cast("string").alias("organisasjonsform"),
     )
-    return ext.unionByName(ev)
 
 
 def apply_changes(registry: DataFrame, events: DataFrame) -> DataFrame:
@@ -74,19 +112,7 @@ def apply_changes(registry: DataFrame, events: DataFrame) -> DataFrame:
     ``changed_at``; a winning extract row is kept unchanged.  Delivery time
     plays no part.
     """
-    v = _versions(registry, events)
-    payload = ["navn", *C.REGISTRY_ADDRESS_COLUMNS]
-    win = v.groupBy("organisasjonsnummer").agg(
-        F.max(F.struct("_date", "_is_event", "change_id", "change_type", *payload)).alias("w"),
-        F.max(F.when(F.col("_is_event") == 0, F.col("organisasjonsform"))).alias("organisasjonsform"),
-    )
-    return win.where(F.col("w.change_type") != DELETE).select(
-        "organisasjonsnummer",
-        F.col("w.navn").alias("navn"),
-        "organisasjonsform",
-        *[F.col(f"w.{c}").alias(c) for c in C.REGISTRY_ADDRESS_COLUMNS],
-        F.col("w._date").alias("oppdatert"),
-    )
+    return present(latest_versions(_versions(registry, events)))
 
 
 def address_history(registry: DataFrame, events: DataFrame) -> DataFrame:

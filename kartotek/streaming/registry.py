@@ -10,12 +10,17 @@ Events arrive in publication order.  Each micro-batch:
    publication time, the maximum before it and the maximum at it), the batch
    itself by the day-bucketed running maximum;
 3. writes late events to a side table and on-time events to the applied
-   table, both under the batch id, plus the carried values.
-
-The stored registry is the extract plus the applied events; it is read by
-taking, per organisation, the latest version (the upsert rule of
-:func:`kartotek.operators.changes.apply_changes`).  That rule does not depend
-on the order events were applied in, so batch boundaries never change it.
+   table, both under the batch id, plus the carried values;
+4. merges the on-time events into the stored registry: for every
+   organisation the batch touches, the winning version among its stored
+   version (or extract row) and the new events is written under the batch
+   id, deletes included so that an older event cannot revive an
+   organisation.
+
+The current registry is, per organisation, the latest of its extract row
+and its merged versions (the upsert rule of
+:func:`kartotek.operators.changes.apply_changes`).  That rule is a maximum,
+so batch boundaries never change the result.
 """
 
 from __future__ import annotations
@@ -41,6 +46,12 @@ LATE_SCHEMA = (
     "published_at TIMESTAMP, delay_seconds BIGINT"
 )
 PROGRESS_SCHEMA = "last_published TIMESTAMP, max_before TIMESTAMP, max_at TIMESTAMP"
+VERSION_SCHEMA = (
+    "organisasjonsnummer STRING, _date TIMESTAMP, _is_event INT, change_id BIGINT, change_type STRING, "
+    "navn STRING, forretningsadresse_adresse STRING, forretningsadresse_postnummer STRING, "
+    "forretningsadresse_poststed STRING, forretningsadresse_landkode STRING, forretningsadresse_land STRING, "
+    "organisasjonsform STRING"
+)
 
 # DuckDB: distinct events with the largest changed_at published strictly earlier.
 _PRIOR_SQL = """
@@ -68,9 +79,17 @@ def _carried_prior(progress: dict | None) -> F.Column:
     return F.when(F.col("published_at") > last, F.greatest(before, at)).otherwise(before)
 
 
-def upsert_stream(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> dict[str, str]:
-    """Run the change stream until caught up; returns the sink folders."""
+def upsert_stream(
+    spark: SparkSession, source: str, extract: DataFrame, out_dir: str, max_files: int | None = None
+) -> dict[str, str]:
+    """Run the change stream over ``extract`` until caught up; returns the sink folders.
+
+    ``registry`` holds, per batch, the merged winning version of every
+    organisation the batch touched (deletes kept as such, so an older event
+    arriving later cannot bring an organisation back).
+    """
     applied_sink, late_sink, progress_sink = f"{out_dir}/applied", f"{out_dir}/late", f"{out_dir}/progress"
+    registry_sink = f"{out_dir}/registry"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         seen = read_batches(spark, applied_sink, EVENT_SCHEMA, before=batch_id).select("change_id").unionByName(
@@ -85,7 +104,17 @@ def upsert_stream(spark: SparkSession, source: str, out_dir: str, max_files: int
         ).persist()
         late = CH.is_late(F.col("_prior"), CH.ALLOWANCE_DAYS)
         write_batch(scored.where(late).select(*CH.LATE_COLUMNS, CH.delay_seconds().alias("delay_seconds")), late_sink, batch_id)
-        write_batch(scored.where(~late).drop("_prior"), applied_sink, batch_id)
+        on_time = scored.where(~late).drop("_prior")
+        write_batch(on_time, applied_sink, batch_id)
+        # Merge the batch into the stored registry for the organisations it touches.
+        touched = on_time.select("organisasjonsnummer").distinct()
+        stored = read_batches(spark, registry_sink, VERSION_SCHEMA, before=batch_id).drop("batch_id")
+        versions = (
+            CH.extract_versions(extract.join(touched, "organisasjonsnummer", "left_semi"))
+            .unionByName(stored.join(touched, "organisasjonsnummer", "left_semi"))
+            .unionByName(CH.event_versions(on_time))
+        )
+        write_batch(CH.latest_versions(versions), registry_sink, batch_id)
         # Carry the batch forward: latest publication time, maxima before and at it.
         summary = events.agg(F.max("published_at").alias("p")).first()
         p_batch = summary["p"]
@@ -110,24 +139,25 @@ def upsert_stream(spark: SparkSession, source: str, out_dir: str, max_files: int
 
     stream = stream_source(spark, source, REGISTRY_CHANGES_SCHEMA, max_files)
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint")
-    return {"applied": applied_sink, "late": late_sink, "progress": progress_sink}
+    return {"applied": applied_sink, "late": late_sink, "progress": progress_sink, "registry": registry_sink}
 
 
-def current_registry(spark: SparkSession, extract: DataFrame, applied_sink: str) -> DataFrame:
-    """The stored registry: the extract with every applied event upserted."""
-    applied = read_batches(spark, applied_sink, EVENT_SCHEMA).drop("batch_id")
-    return CH.apply_changes(extract, applied)
+def current_registry(spark: SparkSession, extract: DataFrame, registry_sink: str) -> DataFrame:
+    """The stored registry: per organisation the latest of its extract row and its merged versions."""
+    stored = read_batches(spark, registry_sink, VERSION_SCHEMA).drop("batch_id")
+    return CH.present(CH.latest_versions(CH.extract_versions(extract).unionByName(stored)))
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after the change stream, late events left out."""
     out = snapshots.new_run_dir(spark, "stream_registry_upsert")
-    sinks = upsert_stream(spark, table_path(data_dir, C.REGISTRY_CHANGES), out)
-    return current_registry(spark, registry_units(spark, data_dir), sinks["applied"])
+    extract = registry_units(spark, data_dir)
+    sinks = upsert_stream(spark, table_path(data_dir, C.REGISTRY_CHANGES), extract, out)
+    return current_registry(spark, extract, sinks["registry"])
 
 
 def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change stream's side output: events too late to apply automatically."""
     out = snapshots.new_run_dir(spark, "stream_late_changes")
-    sinks = upsert_stream(spark, table_path(data_dir, C.REGISTRY_CHANGES), out)
+    sinks = upsert_stream(spark, table_path(data_dir, C.REGISTRY_CHANGES), registry_units(spark, data_dir), out)
     return read_batches(spark, sinks["late"], LATE_SCHEMA).drop("batch_id")

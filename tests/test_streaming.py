@@ -101,14 +101,15 @@ def test_change_stream_matches_batch_rules(spark, small_dir, landed, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
     out = str(tmp_path / "out")
+    extract = registry_units(spark, small_dir)
     copy_files(landed["changes"], str(src), 3)
-    SR.upsert_stream(spark, str(src), out, max_files=1)
+    SR.upsert_stream(spark, str(src), extract, out, max_files=1)
     copy_files(landed["changes"], str(src), PARTS)
-    sinks = SR.upsert_stream(spark, str(src), out, max_files=1)
+    sinks = SR.upsert_stream(spark, str(src), extract, out, max_files=1)
     events = CH.distinct_events(registry_changes(spark, small_dir))
     late = read_batches(spark, sinks["late"], SR.LATE_SCHEMA).drop("batch_id")
     assert sorted_rows(late) == sorted_rows(CH.late_events(events))
-    current = SR.current_registry(spark, registry_units(spark, small_dir), sinks["applied"])
+    current = SR.current_registry(spark, extract, sinks["registry"])
     want = CH.apply_changes(registry_units(spark, small_dir), CH.on_time_events(events))
     assert sorted_rows(current) == sorted_rows(want)
 
