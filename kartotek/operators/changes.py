@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kartotek import config as C
 from kartotek.functions.keys import key_of, valid_key
+from kartotek.operators.sorting import numbered_per_key, with_previous
 
 EVENT_COLUMNS = (
     "organisasjonsnummer", "change_type", "changed_at", "published_at", "navn",
@@ -120,19 +121,19 @@ def address_history(registry: DataFrame, events: DataFrame) -> DataFrame:
 
     Versions are ordered by ``valid_from``, then the extract row first, then
     ``change_id``; ``valid_to`` is the next version's ``valid_from``.  Equal
-    consecutive versions are kept.  The per-organisation window sorts and
-    spills like any shuffle; an organisation with many changes is one sorted
-    run, not a collection held in memory.
+    consecutive versions are kept.  Numbering runs per organisation and day,
+    so an organisation that changes very often is spread over many tasks.
     """
     v = _versions(registry, events)
-    w = Window.partitionBy("organisasjonsnummer").orderBy("_date", "_is_event", "change_id")
-    return v.select(
+    numbered = numbered_per_key(v, "organisasjonsnummer", "_date", [F.col("_is_event"), F.col("change_id")],
+                                "version", "valid_to")
+    return numbered.select(
         "organisasjonsnummer",
-        F.row_number().over(w).cast("int").alias("version"),
+        "version",
         "change_id",
         "change_type",
         F.col("_date").alias("valid_from"),
-        F.lead("_date").over(w).alias("valid_to"),
+        "valid_to",
         *[F.col(C.BUSINESS_PREFIX + f).alias(f) for f in C.ADDRESS_FIELDS],
     )
 
@@ -143,24 +144,20 @@ def capability_history(feed: DataFrame, flag: str = C.CREDITNOTE_FLAG) -> DataFr
     Events are the distinct ``(key, registered_at, flag)`` of valid rows with a
     ``registered_at``; a version starts at the first event and wherever the
     raw flag differs from the previous event's (null equals null).  The
-    distinct step runs before the window, so exact copies of a flooding key
-    are combined map-side.
+    distinct step combines exact copies of a flooding key map-side, and the
+    previous event and version numbers are found per key and day.
     """
     events = (
         feed.where(valid_key(C.IDENTIFIER) & F.col("registered_at").isNotNull())
         .select(key_of(C.IDENTIFIER).alias(C.IDENTIFIER), "registered_at", F.col(flag).alias("flag"))
         .distinct()
     )
-    w = Window.partitionBy(C.IDENTIFIER).orderBy("registered_at", F.col("flag").asc_nulls_last())
-    starts = events.select(
-        "*", F.lag("flag").over(w).alias("_prev"), F.row_number().over(w).alias("_n")
-    ).where((F.col("_n") == 1) | ~F.col("flag").eqNullSafe(F.col("_prev")))
-    return starts.select(
-        C.IDENTIFIER,
-        F.row_number().over(w).cast("int").alias("version"),
-        "flag",
-        F.col("registered_at").alias("valid_from"),
-        F.lead("registered_at").over(w).alias("valid_to"),
+    ties = [F.col("flag").isNull(), F.col("flag")]
+    marked = with_previous(events, C.IDENTIFIER, "registered_at", ties, "flag")
+    starts = marked.where(~F.col("_has_prev") | ~F.col("flag").eqNullSafe(F.col("_prev"))).drop("_prev", "_has_prev")
+    numbered = numbered_per_key(starts, C.IDENTIFIER, "registered_at", ties, "version", "valid_to")
+    return numbered.select(
+        C.IDENTIFIER, "version", "flag", F.col("registered_at").alias("valid_from"), "valid_to"
     )
 
 
