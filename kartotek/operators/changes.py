@@ -27,6 +27,7 @@ REGISTRY_COLUMNS = (
 ) + C.REGISTRY_ADDRESS_COLUMNS + ("oppdatert",)
 EXTRACT = "extract"
 DELETE = "delete"
+HOUR_MICROS = 3_600_000_000
 
 
 def dedupe_deliveries(changes: DataFrame) -> DataFrame:
@@ -182,19 +183,20 @@ def with_prior_max(events: DataFrame) -> DataFrame:
     """Add ``_prior``: the largest ``changed_at`` among events published strictly earlier.
 
     The running maximum is computed without a global window: events are
-    bucketed by publication day, each day's maximum is carried forward over
-    the small table of days (one row per day, so it is broadcast), and only
-    the within-day running maximum uses a window, partitioned by day.
+    bucketed by publication hour, each hour's maximum is carried forward over
+    the small table of hours (one row per hour of the log's span, so it is
+    broadcast), and only the within-hour running maximum uses a window,
+    partitioned by hour.
     """
-    ev = events.withColumn("_day", F.date_from_unix_date(F.floor(F.unix_micros("published_at") / 86_400_000_000).cast("int")))
-    daily = ev.groupBy("_day").agg(F.max("changed_at").alias("_day_max"))
+    ev = events.withColumn("_hour", F.floor(F.unix_micros("published_at") / HOUR_MICROS))
+    daily = ev.groupBy("_hour").agg(F.max("changed_at").alias("_hour_max"))
     carried = daily.select(
-        "_day",
-        F.max("_day_max").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        "_hour",
+        F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
-    within = Window.partitionBy("_day").orderBy(F.unix_micros("published_at")).rangeBetween(Window.unboundedPreceding, -1)
-    scored = ev.join(F.broadcast(carried), "_day").select("*", F.max("changed_at").over(within).alias("_today"))
-    return scored.withColumn("_prior", F.greatest("_before", "_today")).drop("_day", "_day_max", "_before", "_today")
+    within = Window.partitionBy("_hour").orderBy(F.unix_micros("published_at")).rangeBetween(Window.unboundedPreceding, -1)
+    scored = ev.join(F.broadcast(carried), "_hour").select("*", F.max("changed_at").over(within).alias("_today"))
+    return scored.withColumn("_prior", F.greatest("_before", "_today")).drop("_hour", "_hour_max", "_before", "_today")
 
 
 def is_late(prior: Column, allowance_days: int) -> Column:
