@@ -18,7 +18,7 @@ from kartotek import config as C
 from kartotek.functions.keys import key_of, valid_key
 from kartotek.functions.text import ascii_lower
 from kartotek.plans.directory import BUILD_DIRECTORY_FULL_SQL, full_directory
-from kartotek.plans.registry import clean_registry_addresses
+from kartotek.plans.registry import clean_addresses_plan
 from kartotek.sources.tables import participant_feed, search_requests
 
 # Relative standard errors of the sketches: 0.0075 gives 2^15 registers
@@ -82,7 +82,7 @@ def approx_feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_addresses_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct business addresses per postal town in the cleaned registry."""
-    return clean_registry_addresses(spark, data_dir).groupBy("poststed").agg(
+    return clean_addresses_plan(spark, data_dir).groupBy("poststed").agg(
         F.approx_count_distinct("adresse", ADDRESSES_RSD).cast("double").alias("addresses")
     )
 

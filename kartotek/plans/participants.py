@@ -151,9 +151,19 @@ FROM participant_feed
 """
 
 
+FEED_ROWS_SCHEMA = (
+    "identifier BIGINT, name STRING, EHF_CREDITNOTE_2_0 STRING, EHF_INVOICE_2_0 STRING, EHF_ORDER_2_0 STRING, "
+    "registered_at TIMESTAMP, fetched_at TIMESTAMP"
+)
+
+
 def ingest_participant_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, valid feed rows; every repeat kept.  See :func:`ingest_feed` for the writing job."""
-    return P.valid_feed_rows(participant_feed(spark, data_dir))
+    """Store the typed valid feed rows and the quarantined ones; return the stored rows.
+
+    Every repeat is kept.  See :func:`ingest_feed` for the job itself.
+    """
+    paths = ingest_feed(spark, data_dir, snapshots.new_run_dir(spark, "ingest_participant_feed"))
+    return snapshots.read_snapshot(spark, paths["rows"], FEED_ROWS_SCHEMA)
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

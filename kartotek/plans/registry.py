@@ -9,6 +9,7 @@ from kartotek import config as C
 from kartotek.functions.postal import postal_code_class
 from kartotek.operators import registry as R
 from kartotek.operators.fuzzy import address_clusters
+from kartotek.sources import snapshots
 from kartotek.sources.tables import registry_units
 
 WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
@@ -60,11 +61,37 @@ GROUP BY adresse, postnummer, poststed HAVING count(*) >= 2
 """
 
 
-def clean_registry_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable business address in the registry, keyed and typed."""
+CLASSIFIED_SCHEMA = (
+    "organisasjonsnummer STRING, adresse STRING, postnummer STRING, poststed STRING, landkode STRING, "
+    "land STRING, reason STRING, _postnummer INT, usable BOOLEAN"
+)
+
+
+def clean_addresses_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lazy plan of every usable business address in the registry."""
     return R.clean_addresses(R.registry_address_rows(registry_units(spark, data_dir)))
 
 
+def clean_registry_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the registry's usable addresses and its rejected rows; return the stored addresses.
+
+    The rows are classified once and written as one table partitioned into
+    usable addresses and rejects with their reason.
+    """
+    rows = R.classify_addresses(R.registry_address_rows(registry_units(spark, data_dir)))
+    path = snapshots.new_run_dir(spark, "clean_registry_addresses") + "/addresses"
+    snapshots.write_snapshot(rows.withColumn("usable", F.col("reason").isNull()), path, partition_by=["usable"])
+    stored = spark.read.schema(CLASSIFIED_SCHEMA).option("basePath", path).parquet(path)
+    return stored.where(F.col("usable")).select(
+        F.col(C.REGISTRY_KEY).try_cast("bigint").alias(C.IDENTIFIER),
+        "adresse",
+        F.col("_postnummer").alias("postnummer"),
+        "poststed",
+        "landkode",
+        "land",
+    )
+
+
 def address_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows that give no usable address, with the reason."""
     return R.address_rejects(R.registry_address_rows(registry_units(spark, data_dir)))
@@ -84,7 +111,7 @@ def postal_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses held by two or more organisations (offices, accountants, care-of)."""
     return (
-        clean_registry_addresses(spark, data_dir)
+        clean_addresses_plan(spark, data_dir)
         .groupBy("adresse", "postnummer", "poststed")
         .agg(F.count(F.lit(1)).alias("organisations"), F.min(C.IDENTIFIER).alias("first_identifier"))
         .where(F.col("organisations") >= 2)
@@ -97,7 +124,7 @@ def fuzzy_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per clean registry address: its normalised street key and house
     number, the cluster's smallest organisation number and the cluster size.
     """
-    clean = clean_registry_addresses(spark, data_dir)
+    clean = clean_addresses_plan(spark, data_dir)
     return address_clusters(clean).select(
         C.IDENTIFIER, "adresse", "postnummer", "poststed", "street_key", "house_number", "cluster_id", "cluster_size"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kartotek.functions.keys import key_of, valid_key
 from kartotek.plans import estimates as E
-from kartotek.plans.registry import clean_registry_addresses
+from kartotek.plans.registry import clean_addresses_plan
 from kartotek.sources.tables import participant_feed
 
 
@@ -31,7 +31,7 @@ def test_lag_quantiles_have_small_rank_error(spark, medium_dir):
 
 def test_distinct_addresses_per_town_within_five_percent(spark, medium_dir):
     est = {r.poststed: r.addresses for r in E.approx_distinct_addresses_by_town(spark, medium_dir).collect()}
-    exact = {r.poststed: r.n for r in clean_registry_addresses(spark, medium_dir).groupBy("poststed")
+    exact = {r.poststed: r.n for r in clean_addresses_plan(spark, medium_dir).groupBy("poststed")
              .agg(F.count_distinct("adresse").alias("n")).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[t] - exact[t]) <= 0.05 * exact[t] for t in exact)
