@@ -2,9 +2,9 @@
 
 A streaming aggregation over one-hour tumbling windows (aligned to whole UTC
 hours, as windows are aligned to the epoch) keeps one state row per hour and
-format.  Each batch emits the windows it changed; the newest emission of a
-window is its count, and a window is complete once a later hour has been
-seen.  No watermark is set, so a request arriving out of order still counts;
+format.  Each batch records the windows it changed, and emits once every
+window that a request of a later hour has closed; the newest record of a
+window is its count.  No watermark is set, so a request arriving out of order still counts;
 the state is a few rows per hour.
 """
 
@@ -18,7 +18,7 @@ from kartotek.functions.patterns import output_format_col
 from kartotek.sources import snapshots
 from kartotek.sources.tables import SEARCH_REQUESTS_SCHEMA, table_path
 from kartotek.streaming.feed import latest_per_key
-from kartotek.streaming.runner import state_partitions, stream_source, write_batch
+from kartotek.streaming.runner import read_batches, state_partitions, stream_source, write_batch
 
 COUNTS_SCHEMA = "window_start TIMESTAMP, format STRING, requests BIGINT, full_listings BIGINT"
 
@@ -33,8 +33,14 @@ FROM search_requests GROUP BY 1, 2
 
 
 def hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> str:
-    """Run the hourly count until caught up; returns the sink of emitted windows."""
+    """Run the hourly count until caught up; returns the sink of window updates.
+
+    Next to it, ``complete`` receives each window exactly once, in the batch
+    where a request of a later hour has been seen (requests arrive in time
+    order, so such a window can no longer change).
+    """
     sink = f"{out_dir}/windows"
+    complete = f"{out_dir}/complete"
     requests = stream_source(spark, source, SEARCH_REQUESTS_SCHEMA, max_files)
     empty = None
     for c in C.SEARCH_CRITERIA:
@@ -47,6 +53,12 @@ def hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, max_fil
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)
+        updates = read_batches(spark, sink, COUNTS_SCHEMA)
+        newest = updates.agg(F.max("window_start").alias("m")).first()["m"]
+        latest = latest_per_key(spark, sink, COUNTS_SCHEMA, ["window_start", "format"])
+        emitted = read_batches(spark, complete, COUNTS_SCHEMA, before=batch_id).select("window_start").distinct()
+        closed = latest.where(F.col("window_start") < F.lit(newest)) if newest is not None else latest.limit(0)
+        write_batch(closed.join(emitted, "window_start", "left_anti"), complete, batch_id)
 
     with state_partitions(spark):
         query = (
@@ -61,7 +73,15 @@ def hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, max_fil
 
 
 def stream_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests and unfiltered listings per UTC hour and output format."""
+    """Requests and unfiltered listings per UTC hour and output format.
+
+    The complete windows as emitted, plus the newest counts of the windows
+    still open when the stream caught up.
+    """
     out = snapshots.new_run_dir(spark, "stream_search_counts")
     sink = hourly_counts_stream(spark, table_path(data_dir, C.SEARCH_REQUESTS), out)
-    return latest_per_key(spark, sink, COUNTS_SCHEMA, ["window_start", "format"])
+    done = read_batches(spark, f"{out}/complete", COUNTS_SCHEMA).drop("batch_id")
+    open_windows = latest_per_key(spark, sink, COUNTS_SCHEMA, ["window_start", "format"]).join(
+        done.select("window_start").distinct(), "window_start", "left_anti"
+    )
+    return done.unionByName(open_windows)

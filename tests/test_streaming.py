@@ -127,6 +127,12 @@ def test_reply_parse_and_hourly_counts_over_batches(spark, small_dir, landed, tm
     sink = SS.hourly_counts_stream(spark, str(req), str(tmp_path / "c"), max_files=1)
     counts = SF.latest_per_key(spark, sink, SS.COUNTS_SCHEMA, ["window_start", "format"])
     assert sorted_rows(counts) == sorted_rows(SS.stream_search_counts(spark, small_dir))
+    complete = read_batches(spark, str(tmp_path / "c" / "complete"), SS.COUNTS_SCHEMA)
+    # Each complete window is emitted once, with its final count, before the last hour.
+    assert complete.count() == complete.select("window_start", "format").distinct().count()
+    final = {(r.window_start, r.format): r.requests for r in counts.collect()}
+    assert all(final[(r.window_start, r.format)] == r.requests for r in complete.collect())
+    assert complete.select("batch_id").distinct().count() >= PARTS - 1
 
 
 def test_directory_upkeep_equals_batch_refresh(spark, small_dir, landed, tmp_path):
