@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kartotek import config as C
-from kartotek.functions.keys import key_text
 from kartotek.functions.postal import postal_code_int
 
 INCOMPLETE = "incomplete"
