@@ -148,6 +148,28 @@ def current_registry(spark: SparkSession, extract: DataFrame, registry_sink: str
     return CH.present(CH.latest_versions(CH.extract_versions(extract).unionByName(stored)))
 
 
+def compact_registry(spark: SparkSession, extract: DataFrame, registry_sink: str, base_path: str) -> int:
+    """Fold the extract and every stored batch into one base of winning versions.
+
+    Writes the base to ``base_path`` (a new folder) and returns the last batch
+    id it contains; later reads combine the base with the batches after it
+    (:func:`current_registry_from_base`), so old batch folders need not be
+    read again.
+    """
+    stored = read_batches(spark, registry_sink, VERSION_SCHEMA)
+    upto = stored.agg(F.max("batch_id").alias("b")).first()["b"]
+    versions = CH.extract_versions(extract).unionByName(stored.drop("batch_id"))
+    snapshots.write_snapshot(CH.latest_versions(versions), base_path)
+    return -1 if upto is None else int(upto)
+
+
+def current_registry_from_base(spark: SparkSession, base_path: str, registry_sink: str, after: int) -> DataFrame:
+    """The stored registry from a compacted base and the batches written after it."""
+    base = snapshots.read_snapshot(spark, base_path, VERSION_SCHEMA)
+    newer = read_batches(spark, registry_sink, VERSION_SCHEMA).where(F.col("batch_id") > after).drop("batch_id")
+    return CH.present(CH.latest_versions(base.unionByName(newer)))
+
+
 def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after the change stream, late events left out."""
     out = snapshots.new_run_dir(spark, "stream_registry_upsert")

@@ -103,9 +103,13 @@ def test_change_stream_matches_batch_rules(spark, small_dir, landed, tmp_path):
     out = str(tmp_path / "out")
     extract = registry_units(spark, small_dir)
     copy_files(landed["changes"], str(src), 3)
-    SR.upsert_stream(spark, str(src), extract, out, max_files=1)
+    first = SR.upsert_stream(spark, str(src), extract, out, max_files=1)
+    upto = SR.compact_registry(spark, extract, first["registry"], str(tmp_path / "base"))
+    assert upto == 2
     copy_files(landed["changes"], str(src), PARTS)
     sinks = SR.upsert_stream(spark, str(src), extract, out, max_files=1)
+    compacted = SR.current_registry_from_base(spark, str(tmp_path / "base"), sinks["registry"], upto)
+    assert sorted_rows(compacted) == sorted_rows(SR.current_registry(spark, extract, sinks["registry"]))
     events = CH.distinct_events(registry_changes(spark, small_dir))
     late = read_batches(spark, sinks["late"], SR.LATE_SCHEMA).drop("batch_id")
     assert sorted_rows(late) == sorted_rows(CH.late_events(events))
