@@ -8,7 +8,8 @@ An address is reduced to a comparable form:
 3. the house number is split off and a house letter dropped (``16B`` -> 16);
 4. the street is lower-cased, punctuation and spaces removed, and common
    spellings unified: ``gt``/``gata``/``gaten`` -> ``gate``,
-   ``vn``/``veien``/``vegen``/``veg`` -> ``vei``, ``allé`` -> ``alle``.
+   ``vn``/``veien``/``vegen``/``veg`` -> ``vei``, ``allé`` -> ``alle``,
+   ``pb``/``boks`` -> ``postboks``.
 
 Two addresses are linked when they have the same postal code and house
 number and their street keys are equal after deleting at most one character
@@ -32,6 +33,7 @@ STREET_SPELLINGS = (
     (r"(gata|gaten|gt)\b", "gate"),
     (r"(veien|vegen|veg|vn)\b", "vei"),
     (r"allé\b", "alle"),
+    (r"\b(pb|boks|postb)\b", "postboks"),
 )
 
 

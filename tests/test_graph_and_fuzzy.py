@@ -78,6 +78,7 @@ ADDRESSES = [
     (9, "Heimveien 4", 1300), (10, "Heimvegen 4", 1300), (11, "Heimvn. 4", 1300), (12, "Hiemveien 4", 1300),
     (13, "Postboks 12", 1300), (14, "Postboks 12", 1300), (15, "Bo 1", 1300), (16, "Bø 1", 1300),
     (17, "Sol allé 3, Nordby 3, Sørby 3", 200), (18, "Sol alle 3", 200),
+    (20, "Pb. 12", 1300), (21, "Boks 12", 1300),
 ]
 
 
@@ -88,6 +89,7 @@ def test_address_normalisation(spark):
     assert got[2].street_key == "storgate" and got[2].house_number == 10
     assert got[9].street_key == got[10].street_key == got[11].street_key == "heimvei"
     assert got[17].street_key == got[18].street_key == "solalle"
+    assert got[13].street_key == got[20].street_key == got[21].street_key == "postboks"
     # brute force: same postal code and house number, street keys within one deletion each
     rows = list(got.values())
     groups = {}
