@@ -105,3 +105,25 @@ def with_previous(df: DataFrame, key: str, time_col: str, tie_values: list[Colum
         F.when(first, F.col("_prev_day.v")).otherwise(F.col("_lag_local")).alias("_prev"),
         F.when(first, F.col("_prev_day").isNotNull()).otherwise(F.lit(True)).alias("_has_prev"),
     )
+
+
+def running_sum_by_rank(df: DataFrame, rank: str, value: str, out: str, block: int = 100_000) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows with a rank up to this row's.
+
+    ``rank`` holds consecutive positions (see :func:`with_position`).  Rows
+    are cut into blocks of ``block`` ranks: each block's running sum is a
+    window over at most ``block`` rows, and the totals of earlier blocks come
+    from a table with one row per block.
+    """
+    blocked = df.withColumn("_block", F.floor((F.col(rank) - 1) / block))
+    totals = blocked.groupBy("_block").agg(F.sum(value).alias("_block_sum"))
+    before = totals.select(
+        "_block",
+        F.coalesce(
+            F.sum("_block_sum").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
+    within = Window.partitionBy("_block").orderBy(rank).rowsBetween(Window.unboundedPreceding, 0)
+    return blocked.join(before, "_block").select(
+        *df.columns, (F.col("_before") + F.sum(value).over(within)).alias(out)
+    )

@@ -21,7 +21,8 @@ from kartotek.operators import participants as P
 from kartotek.operators import registry as R
 from kartotek.operators.matching import match_names
 from kartotek.operators.prediction import candidate_features, fit_and_predict
-from kartotek.operators.sorting import with_position
+from kartotek.functions.ordering import sample_order
+from kartotek.operators.sorting import running_sum_by_rank, with_position
 from kartotek.plans.documents import PARSE_REGISTRY_DOCS_SQL, store_parsed_replies
 from kartotek.plans.participants import DEDUP_PARTICIPANTS_SQL, SAMPLE_CANDIDATES_SQL
 from kartotek.plans.registry import CLEAN_REGISTRY_ADDRESSES_SQL, REGISTRY_ROWS_SQL
@@ -399,6 +400,9 @@ def predict_lookup_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     Fitted on four fifths of the candidates (chosen by a hash of the key) and
     held out on the rest; ``split`` tells which.  The label comes from the
     full build: a candidate fails when it has no clean registry address.
+    ``sample_rank`` is the candidate's place in sample order and
+    ``expected_in_directory`` the expected directory size of a sample of that
+    many candidates, so a target size reads off as the first rank reaching it.
     """
     feed, registry = _inputs(spark, data_dir)
     plan = D.plan_directory(feed, registry)
@@ -424,7 +428,14 @@ def predict_lookup_failure(spark: SparkSession, data_dir: str) -> DataFrame:
         C.IDENTIFIER,
         F.when(F.col("_found") == 1, "found").when(F.col("_404") == 1, "not_found").otherwise("failed").alias("doc_outcome"),
     ).where(F.col(C.IDENTIFIER).isNotNull())
-    return fit_and_predict(candidate_features(labelled, stats, outcomes))
+    predictions = fit_and_predict(candidate_features(labelled, stats, outcomes))
+    # Rank in sample order and the expected directory size when sampling up to
+    # that rank: the sample size for a target is the first rank reaching it.
+    ordered = predictions.withColumn("_order", F.struct(sample_order(C.IDENTIFIER, C.SAMPLE_SEED), C.IDENTIFIER))
+    ranked = with_position(ordered, "_order", "sample_rank").drop("_order")
+    return running_sum_by_rank(
+        ranked.withColumn("_p_found", 1 - F.col("p_fail")), "sample_rank", "_p_found", "expected_in_directory"
+    ).drop("_p_found")
 
 
 def build_directory_from_files(

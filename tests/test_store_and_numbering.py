@@ -52,3 +52,15 @@ def test_numbering_per_key_and_day_matches_brute_force(spark):
             ident = (r[0], r[1], r[3], r[2])
             assert got[ident] == (i + 1, ordered[i + 1][1] if i + 1 < len(ordered) else None)
             assert prev[ident] == ((True, ordered[i - 1][2]) if i > 0 else (False, None))
+
+
+def test_running_sum_by_rank_matches_cumsum(spark):
+    from kartotek.operators.sorting import running_sum_by_rank
+
+    values = [((i * 37) % 11) / 10 for i in range(1, 251)]
+    df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "r BIGINT, v DOUBLE").repartition(3)
+    got = {row.r: row.s for row in running_sum_by_rank(df, "r", "v", "s", block=16).collect()}
+    total = 0.0
+    for i, v in enumerate(values, start=1):
+        total += v
+        assert abs(got[i] - total) < 1e-9
