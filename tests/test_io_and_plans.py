@@ -118,3 +118,18 @@ def test_dedup_combines_before_the_shuffle(spark, small_dir):
 
     plan = plan_text(dedup_participants(participant_feed(spark, small_dir)))
     assert "partial_min" in plan and "Window" not in plan
+
+
+def test_work_folder_comes_from_the_session(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert snapshots.work_root(spark) == root.rstrip("/")
+    run = snapshots.new_run_dir(spark, "job")
+    assert run.startswith(root.rstrip("/") + "/kartotek/job/")
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(10).coalesce(1)
+    wide = spark.range(10).repartition(cores + 2)
+    assert snapshots.spread(narrow).rdd.getNumPartitions() == cores
+    assert snapshots.spread(wide).rdd.getNumPartitions() == cores + 2
