@@ -25,14 +25,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and published tables."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
+    if not root and spark.sparkContext.getCheckpointDir():
+        # Spark appends a folder of its own for the application.
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="kartotek-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
