@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 2
 BUDGET = 1.5  # of all words, counting repeats
-BUCKET_ROWS = 10_000  # documents of a source that are put in order together
+BUCKET_ROWS = 1_000  # documents of a source that are put in order together
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], budget: float, max_epochs: float) -> DataFrame:

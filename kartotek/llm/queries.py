@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kartotek.llm import exact_dedup, mixing, packing, token_files
+from kartotek.llm import exact_dedup, fingerprints, mixing, packing, token_files, toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,21 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     return packing.pack(packing.cut_documents(documents(spark, data_dir), tokenizer_path()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labelled documents outside the held-out fold."""
+    docs = documents(spark, data_dir)
+    model = toxicity.train(docs, spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet"))
+    scored = toxicity.score(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        (toxicity.fold(F.col("doc_id")) == 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike each document is to an edited version of itself and to the next document."""
+    return fingerprints.edited_fingerprints(documents(spark, data_dir))

@@ -19,6 +19,8 @@ SLICE_BYTES = 1 << 21  # texts are hashed in slices of about this size to bound
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Between terms stands everything in ASCII but letters and digits, so punctuation is no part of a term.
+_NO_TERM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _EXACT = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED = _EXACT.copy()
 _FOLDED[ord("A"): ord("Z") + 1] = _EXACT[ord("a"): ord("z") + 1]
@@ -73,13 +75,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def hashed_words(column: pa.Array | pa.ChunkedArray, fold_case: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(
+    column: pa.Array | pa.ChunkedArray, fold_case: bool = True, terms: bool = False
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of the column as ``(first row, word hashes, word offsets)``.
 
-    Row ``first + i`` of the column has the hashes ``offsets[i]:offsets[i + 1]``.
+    Row ``first + i`` of the column has the hashes ``offsets[i]:offsets[i + 1]``.  With ``terms``, words
+    also end at punctuation.
     """
     for first, part, edges in slices(column):
-        inside = ~_SPACE[part]
+        inside = ~(_NO_TERM if terms else _SPACE)[part]
         start, end = inside.copy(), inside.copy()
         start[1:] &= ~inside[:-1]
         end[:-1] &= ~inside[1:]
