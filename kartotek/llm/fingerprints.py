@@ -14,6 +14,8 @@ here is made of Spark's own column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ MAX_BUCKETS = 10_000
 _CELL = "struct<n:int,key:bigint>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _checked(payload: Column) -> Column:
     """A digest: 48 bits of the hash and 16 bits computed from them, so a mixture of several shows."""
     return payload.bitwiseAND(F.lit(~0xFFFF)).bitwiseOR(F.xxhash64(payload.bitwiseAND(F.lit(~0xFFFF))).bitwiseAND(F.lit(0xFFFF)))
@@ -47,12 +54,15 @@ def sampled(found: Column, depth: Column) -> Column:
     return F.filter(found, lambda d: F.shiftrightunsigned(d, 44) % F.pow(F.lit(2), depth).cast("long") == 0)
 
 
-def _is_in(key: Column, cell: Column, part: int) -> Column:
-    """Whether a digest belongs to the cell: one in each part."""
-    own = F.when(cell < part, F.shiftrightunsigned(key, 16)).when(cell < 2 * part, F.shiftrightunsigned(key, 29)).otherwise(
-        F.shiftrightunsigned(key, 40)
-    )
-    return own % part == cell % part
+def _placed(key: Column, part: int) -> Column:
+    """A digest with the three cells it belongs to, one in each part."""
+    return F.struct(key.alias("key"), *[
+        ((F.shiftrightunsigned(key, shift) % part).cast("int") + i * part).alias(f"at{i}") for i, shift in enumerate((16, 29, 40))
+    ])
+
+
+def _is_in(placed: Column, cell: Column) -> Column:
+    return (placed["at0"] == cell) | (placed["at1"] == cell) | (placed["at2"] == cell)
 
 
 def _cell(n: Column, key: Column) -> Column:
@@ -61,31 +71,31 @@ def _cell(n: Column, key: Column) -> Column:
 
 def sketch(found: Column, part: int = PART_CELLS) -> Column:
     """The cells of the table that holds these digests."""
-    return F.transform(
+    return _let(F.transform(found, lambda d: _placed(d, part)), lambda placed: F.transform(
         F.sequence(F.lit(0), F.lit(3 * part - 1)),
         lambda cell: F.aggregate(
-            found,
+            placed,
             _cell(F.lit(0), F.lit(0).cast("long")),
-            lambda c, d: F.when(_is_in(d, cell, part), _cell(c["n"] + 1, c["key"].bitwiseXOR(d))).otherwise(c),
+            lambda c, d: F.when(_is_in(d, cell), _cell(c["n"] + 1, c["key"].bitwiseXOR(d["key"]))).otherwise(c),
         ),
-    )
+    ))
 
 
 def differing(one: Column, other: Column, part: int) -> Column:
     """``(only_one, only_other)``: how many digests only one of the sketches holds; null if some stay hidden."""
 
     def pure(c: Column, i: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (_checked(c["key"]) == c["key"]) & _is_in(c["key"], i, part)
+        return (F.abs(c["n"]) == 1) & (_checked(c["key"]) == c["key"]) & _is_in(_placed(c["key"], part), i)
 
     def peel(state: Column, _: Column) -> Column:
-        # Only the first field is read again, so the keys found are computed once per round.
-        return F.transform(F.array(F.array_distinct(F.filter(state["cells"], pure))), lambda alone: F.struct(
+        found = F.transform(F.array_distinct(F.filter(state["cells"], pure)), lambda c: F.struct(c["n"].alias("n"), _placed(c["key"], part).alias("d")))
+        return _let(found, lambda alone: F.struct(
             F.when(F.size(alone) == 0, state["cells"]).otherwise(F.transform(state["cells"], lambda c, i: F.aggregate(
-                alone, c, lambda left, d: F.when(_is_in(d["key"], i, part), _cell(
-                    left["n"] - d["n"], left["key"].bitwiseXOR(d["key"]))).otherwise(left)))).alias("cells"),
-            (state["a"] + F.size(F.filter(alone, lambda d: d["n"] == 1))).alias("a"),
-            (state["b"] + F.size(F.filter(alone, lambda d: d["n"] == -1))).alias("b"),
-        ))[0]
+                alone, c, lambda left, one: F.when(_is_in(one["d"], i), _cell(
+                    left["n"] - one["n"], left["key"].bitwiseXOR(one["d"]["key"]))).otherwise(left)))).alias("cells"),
+            (state["a"] + F.size(F.filter(alone, lambda one: one["n"] == 1))).alias("a"),
+            (state["b"] + F.size(F.filter(alone, lambda one: one["n"] == -1))).alias("b"),
+        ))
 
     difference = F.zip_with(one, other, lambda x, y: _cell(x["n"] - y["n"], x["key"].bitwiseXOR(y["key"])))
     start = F.struct(difference.alias("cells"), F.lit(0).alias("a"), F.lit(0).alias("b"))
@@ -102,19 +112,21 @@ def likeness(one: Column, other: Column) -> Column:
     """
 
     def share(found: Column, size: Column) -> Column:
-        return F.when(size == 0, 1.0).otherwise(1 - (found["a"] + found["b"]) / size)
+        return _let(found, lambda f: F.when(size == 0, 1.0).otherwise(1 - (f["a"] + f["b"]) / size))
+
+    def again(pair: Column) -> Column:
+        a, b = pair["a"], pair["b"]
+        size = F.size(a) + F.size(b)
+        parts = [PART_CELLS * 2**i for i in range(RETRIES + 1)]
+        attempts = [share(differing(sketch(a, part), sketch(b, part), part), size) for part in parts]
+        # Whatever no table could resolve is compared digest by digest.
+        return F.coalesce(*attempts, F.when(size == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / size))
 
     size = F.size(one["kept"]) + F.size(other["kept"])
-    attempts = [F.when(one["depth"] == other["depth"], share(differing(one["cells"], other["cells"], PART_CELLS), size))]
+    first = F.when(one["depth"] == other["depth"], share(differing(one["cells"], other["cells"], PART_CELLS), size))
     # Sketches of different depths are made again at the greater one, as are those that got stuck.
     depth = F.greatest(one["depth"], other["depth"])
-    a, b = sampled(one["kept"], depth), sampled(other["kept"], depth)
-    for i in range(RETRIES):
-        part = PART_CELLS * (1 + i * 3)
-        attempts.append(share(differing(sketch(a, part), sketch(b, part), part), F.size(a) + F.size(b)))
-    # Whatever no table could resolve is compared digest by digest.
-    attempts.append(F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))))
-    return F.coalesce(*attempts)
+    return F.coalesce(first, _let(F.struct(sampled(one["kept"], depth).alias("a"), sampled(other["kept"], depth).alias("b")), again))
 
 
 def fingerprinted(df: DataFrame, text: str, name: str) -> DataFrame:
