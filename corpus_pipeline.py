@@ -6,11 +6,29 @@ Each stage works on all that the one before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kartotek.llm import mixing, packing, queries
+from kartotek.llm import line_dedup, mixing, ngram_join, packing, queries, toxicity
 from kartotek.llm.storage import stored
 
 
+def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that are more likely toxic than not, learnt from the labels in ``sf_dir``."""
+    model = toxicity.train(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"))
+    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+
+
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out lines that an earlier document has; a document left without words by that goes."""
+    found = line_dedup.without_repeated_lines(docs)
+    return found.where((F.col("n_removed") == 0) | F.col("text").rlike(mixing.WORD)).select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group whose word shingles overlap."""
+    return ngram_join.one_of_each_group(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that their sources reach the target weights."""
     return mixing.mixed_documents(docs)
@@ -21,7 +39,13 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack(packing.cut_documents(docs, queries.tokenizer_path()))
 
 
-STAGES = [("mixing", mix), ("packing", pack)]
+STAGES = [
+    ("toxicity", reject_toxic),
+    ("line dedup", remove_repeated_lines),
+    ("n-gram join", drop_near_copies),
+    ("mixing", mix),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

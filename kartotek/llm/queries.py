@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kartotek.llm import exact_dedup, fingerprints, mixing, packing, token_files, toxicity
+from kartotek.llm import exact_dedup, fingerprints, line_dedup, mixing, ngram_join, packing, token_files, toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike each document is to an edited version of itself and to the next document."""
     return fingerprints.edited_fingerprints(documents(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier place has, word for word or one word apart."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return ngram_join.similar_documents(documents(spark, data_dir))
