@@ -8,9 +8,10 @@ both sets, if all sets are ordered alike and rare shingles come first.
 * Classes with equal prefixes and sizes form a group; groups that share a
   prefix shingle and are of similar size are candidates, and only their
   members' whole sets are compared.
-* Candidates are not all paired.  In rounds, every shingle names a few of its
-  classes as pivots; a pivot is compared with all its candidates and then
-  leaves.  Classes that are already connected need no comparison, so a group
+* Candidates are not all paired.  In rounds, a class that comes first among
+  those it shares a shingle with is a pivot; it is compared with all its
+  candidates and then leaves.  Later rounds split the classes into more lots
+  with pivots of their own.  Classes that are already connected need no comparison, so a group
   of thousands of near copies takes about one comparison for each member.
 
 A round may leave two unlinked classes for the next; the rounds end when no
@@ -105,9 +106,13 @@ def links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         open_shingles = postings.join(spans, "group").groupBy("shingle").agg(
             F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("shingle")
         live = stored(postings.join(open_shingles, "shingle").join(spans, "group"), "ngram-join")
-        turn = F.xxhash64(F.lit(pivots_each), "group")
-        named = live.groupBy("shingle", F.pmod(turn, F.lit(pivots_each)).alias("lot")).agg(F.min(F.struct(turn, "group"))["group"].alias("group"))
-        pivot_groups = named.select("group").distinct()
+        # A pivot comes first of its lot in every shingle it has, so no two pivots of a lot share a candidate
+        # through the same shingle, and the comparisons stay in proportion to the classes.
+        turn = F.struct(F.xxhash64(F.lit(pivots_each), "group").alias("turn"), "group")
+        lots = live.select("shingle", "group", turn.alias("turn"), F.pmod(F.xxhash64("group"), F.lit(pivots_each)).alias("lot"))
+        ahead = lots.groupBy("shingle", "lot").agg(F.min("turn").alias("ahead"))
+        pivot_groups = lots.join(ahead, ["shingle", "lot"]).groupBy("group").agg(
+            F.bool_and(F.col("turn") == F.col("ahead")).alias("leads")).where("leads").select("group")
         pivots = stored(alive.join(pivot_groups, "group").groupBy("group").agg(
             F.min(F.struct("set_id", "component")).alias("pivot")).select("group", "pivot.*"), "ngram-join")
         if pivots.isEmpty():

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kartotek.llm import exact_dedup, fingerprints, line_dedup, mixing, ngram_join, packing, token_files, toxicity
+from kartotek.llm import (
+    exact_dedup,
+    fingerprints,
+    html_text,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    ngram_join,
+    packing,
+    token_files,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +79,16 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return ngram_join.similar_documents(documents(spark, data_dir))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")
+    return html_text.main_text(pages, html_text.train(pages))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's words are, each given the words around it."""
+    docs = documents(spark, data_dir)
+    words = lm_scoring.count_words(docs)
+    return lm_scoring.score(docs, words, lm_scoring.train(docs, words))
