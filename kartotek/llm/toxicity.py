@@ -8,6 +8,7 @@ weights cannot.  The model sees the text and nothing else.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -63,18 +64,26 @@ def fit(term_lists: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Mach
     Without texts, or with one label only, every text gets the share of toxic ones.
     """
     n, toxic = len(labels), int(labels.sum())
-    rows = np.repeat(np.arange(n), [len(t) for t in term_lists])
-    terms, at, counts = np.unique(np.concatenate([*term_lists, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
-    both = np.bincount(at, labels[rows], len(terms))
+    # Counted by sorting in place, and only the chosen terms are looked up again: the lists are most of the
+    # memory that the Spark driver needs.
+    lengths = np.array([len(t) for t in term_lists], np.int64)
+    flat = np.concatenate([*term_lists, np.zeros(0, np.uint64)])
+    marked = np.sort(flat[np.repeat(labels > 0, lengths)])
+    terms, counts = np.unique(flat, return_counts=True)
+    both = np.searchsorted(marked, terms, "right") - np.searchsorted(marked, terms, "left")
     # The chi-squared statistic of each term's occurrence against the label.
     spread = counts * (n - counts) * toxic * (n - toxic)
     chi2 = n * (n * both - counts * toxic) ** 2 / np.maximum(spread, 1)
     chosen = np.flatnonzero((chi2 >= MIN_CHI2) & (spread > 0))
-    keep = np.isin(at, chosen)
-    rows, at = rows[keep], np.searchsorted(chosen, at[keep])
+    terms = terms[chosen]
+    at = np.searchsorted(terms, flat)
+    kept = np.flatnonzero(at < len(terms))
+    kept = kept[terms[at[kept]] == flat[kept]]
+    rows, at = np.searchsorted(np.cumsum(lengths), kept, "right"), at[kept]
+    del flat, marked, kept
     share = np.clip(toxic / (n + 1), 1e-6, 1 - 1e-6)
     rng = np.random.default_rng(seed)
-    model = Machine(terms[chosen], np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), FACTORS)), np.log(share / (1 - share)))
+    model = Machine(terms, np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), FACTORS)), np.log(share / (1 - share)))
     if not len(chosen):
         return model
     weight_sum, vector_sum, constant_sum = np.full(len(chosen), 1e-8), np.full(model.vectors.shape, 1e-8), 1e-8
@@ -110,9 +119,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Machine
 
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int"))
     table = found.mapInArrow(distinct_terms, "terms binary, toxic int").toArrow()
-    order = sorted(range(len(table)), key=lambda i: table["terms"][i].as_py())
-    lists = [np.frombuffer(table["terms"][i].as_py(), np.uint64) for i in order]
-    return fit(lists, table["toxic"].to_numpy()[order].astype(float) if order else np.zeros(0))
+    lists = [np.frombuffer(terms.as_py(), np.uint64) for terms in table["terms"]]
+    toxic = table["toxic"].to_numpy().astype(float)
+    del table
+    # Rows arrive in any order; a fixed one makes reruns agree to the last digit.
+    order = sorted(range(len(lists)), key=lambda i: (len(lists[i]), zlib.crc32(lists[i].tobytes()), toxic[i]))
+    return fit([lists[i] for i in order], toxic[order] if order else np.zeros(0))
 
 
 def score(docs: DataFrame, model: Machine) -> DataFrame:
