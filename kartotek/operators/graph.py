@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from kartotek.sources.snapshots import checkpointed
 
-MAX_ROUNDS = 100
-
 
 def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """``(node, component)`` for every node of ``memberships(node, group)``.
@@ -36,7 +34,7 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     links = m.where(F.col("g").isNotNull())
     nodes = m.select("v").distinct()
     labels = checkpointed(nodes.select("v", F.col("v").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         group_min = links.join(labels, "v").groupBy("g").agg(F.min("label").alias("gl"))
         via_groups = links.join(group_min, "g").groupBy("v").agg(F.min("gl").alias("gl"))
         stepped = labels.join(via_groups, "v", "left").select(
@@ -53,6 +51,4 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {MAX_ROUNDS} rounds")
     return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
