@@ -8,9 +8,14 @@ both sets, if all sets are ordered alike and rare shingles come first.
 * Classes with equal prefixes and sizes form a group; groups that share a
   prefix shingle and are of similar size are candidates, and only their
   members' whole sets are compared.
+* A set overlaps no other by more than its shingles that other sets have too.
+  This rules out heavily edited copies, which share much with thousands of
+  others but not enough with any.  A sketch of 256 parity bits for each set
+  bounds the overlap of a pair further before whole sets are compared.
 * Candidates are not all paired.  In rounds, a class that comes first among
   those it shares a shingle with is a pivot; it is compared with all its
-  candidates and then leaves.  Later rounds split the classes into more lots
+  candidates and then leaves.  Classes with the fewest shingles of their own
+  come first: the text that a group was copied from links to most of it.  Later rounds split the classes into more lots
   with pivots of their own.  Classes that are already connected need no comparison, so a group
   of thousands of near copies takes about one comparison for each member.
 
@@ -34,7 +39,8 @@ from kartotek.operators.graph import connected_components
 
 PERCENT = 75
 COUNTED = 3 / 8  # the share of shingles, by hash, that are counted and come first in the common order
-MORE_PIVOTS = 4  # so many times more pivots for each shingle in each round
+MORE_PIVOTS = 16  # so many times more pivots for each shingle in each round
+SKETCH_WORDS = 4  # of 64 bits
 
 
 def _prefix_size(n, percent: int):
@@ -70,34 +76,60 @@ def shingle_rows(docs: DataFrame, percent: int = PERCENT, part: str = "none") ->
     return texts.mapInArrow(rows, "doc_id long, set_id long, n int, counted int, shingles array<long>")
 
 
-def prefixes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """``(set_id, n, prefix)`` of the classes whose prefix has a shingle that another class also has."""
+def candidate_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` of the classes that may have a similar one, by the counted part of their shingles."""
     # One document stands for its class.
     one = having_keys(docs, classes.select(F.col("first").alias("doc_id")), ["doc_id"])
-    # Rare shingles come first: those that no other class has, then the counted ones by frequency, then the rest by hash.
     rows = shingle_rows(one, percent, "prefix").select("set_id", "n", "counted", F.posexplode("shingles").alias("at", "shingle"))
-    common = stored(rows.groupBy("shingle").count().where("count > 1"), "ngram-join")
+    common = stored(rows.groupBy("shingle").count().where("count > 1").select("shingle"), "ngram-join")
+    # Shingles that no other class has come first in the prefix, then the other counted ones.
+    is_counted = F.col("at") < F.col("counted")
     shared = rows.join(common, "shingle").groupBy("set_id", "n", "counted").agg(
-        F.array_sort(F.collect_set(F.when(F.col("at") < F.col("counted"), F.struct("count", "shingle")))).alias("ranked"),
-        F.collect_set(F.when((F.col("at") >= F.col("counted")) & (F.col("at") < _prefix(F.col("n"), percent)), F.col("shingle"))).alias("rest"),
-    )
-    left = F.greatest(F.lit(0), _prefix(F.col("n"), percent) - (F.col("counted") - F.size("ranked")))
-    prefix = F.array_sort(F.concat(F.transform(F.slice("ranked", 1, left), lambda r: r["shingle"]), "rest"))
-    return shared.select("set_id", "n", prefix.alias("prefix")).where(F.size("prefix") > 0)
+        F.count_if(is_counted).alias("known"), F.count_if(~is_counted & (F.col("at") < _prefix(F.col("n"), percent))).alias("rest"))
+    left = _prefix(F.col("n"), percent) - (F.col("counted") - F.col("known"))
+    return shared.where((F.least("known", left) > 0) | (F.col("rest") > 0)).select("set_id").distinct()
+
+
+def prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``(set_id, n, reach, sketch, prefix)`` of the ``sets(set_id, shingles)`` that may have a similar one.
+
+    ``reach`` counts the shingles that another set has too.  The prefix holds the rarest of them, and
+    ``sketch`` the parity of how many fall on each of its bits.
+    """
+    bit = F.expr("shiftleft(1L, cast(shiftright(shingle, 8) & 63 AS int))")
+    sketch = F.array(*(F.bit_xor(F.when(F.pmod("shingle", F.lit(SKETCH_WORDS)) == i, bit).otherwise(F.lit(0).cast("long"))) for i in range(SKETCH_WORDS)))
+    rows = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = rows.groupBy("shingle").count().where("count > 1")
+    shared = rows.join(common, "shingle").groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("ranked"), sketch.alias("sketch"))
+    reach = F.size("ranked")
+    # Shingles of its own come first in a set's prefix and join nothing.
+    left = _prefix(F.col("n"), percent) - (F.col("n") - reach)
+    prefix = F.array_sort(F.transform(F.slice("ranked", 1, F.greatest(left, F.lit(0))), lambda r: r["shingle"]))
+    return shared.where(left > 0).select("set_id", "n", reach.alias("reach"), "sketch", prefix.alias("prefix"))
 
 
 def _prefix(n: Column, percent: int) -> Column:
     return (n - F.ceil(n * percent / 100) + 1).cast("int")
 
 
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and sketches of two sets leave room for the similarity."""
+    # Sets differ by the shingles that no other set has, and by at least one for each bit of the sketches that differs.
+    bits = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    both = F.col(f"{a}.n") + F.col(f"{b}.n")
+    differ = both - F.col(f"{a}.reach") - F.col(f"{b}.reach") + bits
+    return (both - differ) * 100 >= (both + differ) * percent
+
+
 def links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Connect similar classes: ``(node, component)`` for every class that has a link.
 
-    ``candidates`` has ``set_id``, ``n`` and ``prefix``; ``sets`` the ``shingles`` of each ``set_id``.
+    ``candidates`` are those of ``prefixes``; ``sets`` the ``shingles`` of each ``set_id``.
     """
-    groups = candidates.groupBy("n", "prefix").agg(F.min("set_id").alias("group"))
-    members = stored(candidates.join(groups, ["n", "prefix"]).select("group", "set_id"), "ngram-join")
-    postings = stored(groups.select("group", "n", F.explode("prefix").alias("shingle")), "ngram-join")
+    groups = candidates.groupBy("n", "prefix").agg(F.min("set_id").alias("group"), F.max("reach").alias("reach"))
+    members = stored(candidates.join(groups.drop("reach"), ["n", "prefix"]).select(
+        "group", "set_id", F.struct("n", "reach", "sketch").alias("facts")), "ngram-join")
+    postings = stored(groups.select("group", "n", "reach", F.explode("prefix").alias("shingle")), "ngram-join")
     alive = members.withColumn("component", F.col("set_id"))
     found, components, pivots_each = None, None, 1
     while True:
@@ -108,32 +140,37 @@ def links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         live = stored(postings.join(open_shingles, "shingle").join(spans, "group"), "ngram-join")
         # A pivot comes first of its lot in every shingle it has, so no two pivots of a lot share a candidate
         # through the same shingle, and the comparisons stay in proportion to the classes.
-        turn = F.struct(F.xxhash64(F.lit(pivots_each), "group").alias("turn"), "group")
+        turn = F.struct((1 - F.col("reach") / F.col("n")).alias("own"), F.xxhash64(F.lit(pivots_each), "group").alias("turn"), "group")
         lots = live.select("shingle", "group", turn.alias("turn"), F.pmod(F.xxhash64("group"), F.lit(pivots_each)).alias("lot"))
         ahead = lots.groupBy("shingle", "lot").agg(F.min("turn").alias("ahead"))
         pivot_groups = lots.join(ahead, ["shingle", "lot"]).groupBy("group").agg(
             F.bool_and(F.col("turn") == F.col("ahead")).alias("leads")).where("leads").select("group")
         pivots = stored(alive.join(pivot_groups, "group").groupBy("group").agg(
-            F.min(F.struct("set_id", "component")).alias("pivot")).select("group", "pivot.*"), "ngram-join")
+            F.min(F.struct("set_id", "component", "facts")).alias("pivot")).select("group", "pivot.*"), "ngram-join")
         if pivots.isEmpty():
             break
-        asked = live.join(pivots.select("group", "set_id", "component"), "group").select("shingle", F.col("n").alias("size"), "set_id", "component")
-        met = live.select("shingle", "group", "n", "low", "high").join(asked, "shingle").where(
-            (F.least("n", "size") * 100 >= F.greatest("n", "size") * percent) & ((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
+        asked = live.join(pivots.select("group", "set_id", "component"), "group").select(
+            "shingle", F.col("n").alias("size"), F.col("reach").alias("most"), "set_id", "component")
+        # Two sets of n and m shingles with at most r in common can't be similar unless r / (n + m - r) is enough.
+        most = F.least("reach", "most", "n", "size")
+        met = live.select("shingle", "group", "n", "reach", "low", "high").join(asked, "shingle").where(
+            (most * 100 >= (F.col("n") + F.col("size") - most) * percent) & ((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
         ).select("group", F.col("set_id").alias("pivot"), F.col("component").alias("own")).distinct()
-        pairs = stored(met.join(alive, "group").where(F.col("component") != F.col("own")).select("pivot", "set_id"), "ngram-join")
+        asking = pivots.select(F.col("set_id").alias("pivot"), F.col("facts").alias("asked"))
+        pairs = stored(met.join(alive, "group").join(asking, "pivot").where(
+            (F.col("component") != F.col("own")) & _may_be_similar("facts", "asked", percent)).select("pivot", "set_id"), "ngram-join")
         one, other = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("a")), sets.withColumnRenamed("shingles", "b")
         common = F.size(F.array_intersect("a", "b"))
         checked = pairs.join(one, "pivot").join(other, "set_id").withColumn("common", common)
         linked = checked.where(F.col("common") * 100 >= (F.size("a") + F.size("b") - F.col("common")) * percent)
         # A pivot is the hub of its links.
         stars = stored(linked.select(F.array("pivot", "set_id").alias("ends"), "pivot").select(F.explode("ends").alias("node"), F.col("pivot").alias("group")).distinct(), "ngram-join")
-        rest = alive.select("group", "set_id").join(pivots.select("set_id"), "set_id", "left_anti")
+        rest = alive.select("group", "set_id", "facts").join(pivots.select("set_id"), "set_id", "left_anti")
         if not stars.isEmpty():
             found = stars if found is None else found.unionByName(stars)
             components = stored(connected_components(found), "ngram-join")
         named_rest = rest if components is None else rest.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-        alive = stored(named_rest.select("group", "set_id", F.coalesce(F.col("component"), F.col("set_id")).alias("component")
+        alive = stored(named_rest.select("group", "set_id", "facts", F.coalesce(F.col("component"), F.col("set_id")).alias("component")
                                          if components is not None else F.col("set_id").alias("component")), "ngram-join")
         pivots_each *= MORE_PIVOTS
     return components if components is not None else members.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
@@ -149,10 +186,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     sets = stored(shingle_rows(docs, percent).drop("shingles", "counted"), "ngram-join")
     classes = stored(sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")), "ngram-join")
-    candidates = stored(prefixes(docs.select("doc_id", "text"), classes, percent), "ngram-join")
-    wanted = stored(candidates.select("set_id").join(classes, "set_id"), "ngram-join")
+    wanted = stored(candidate_classes(docs.select("doc_id", "text"), classes, percent).join(classes, "set_id"), "ngram-join")
     whole = having_keys(docs.select("doc_id", "text"), wanted.select(F.col("first").alias("doc_id")), ["doc_id"])
     whole = stored(shingle_rows(whole, percent, "all").select("set_id", "shingles").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "ngram-join")
+    candidates = stored(prefixes(whole, percent), "ngram-join")
     components = stored(links(candidates, whole, percent).withColumnRenamed("node", "set_id"), "ngram-join")
     lowest = classes.join(components, "set_id").groupBy("component").agg(F.min("first").alias("component_id"))
     named = stored(classes.join(components.join(lowest, "component"), "set_id", "left").select("set_id", F.coalesce("component_id", "first").alias("component_id")), "ngram-join")
