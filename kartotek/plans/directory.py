@@ -379,7 +379,7 @@ def sample_yield_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_unregistered_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry organisations whose names resemble those of unregistered participants.
 
-    For every participant the registry does not know, up to three registry
+    For every participant the registry does not know, all registry
     organisations with a name-token Jaccard similarity of at least 0.5
     (legal-form words left out),
     ranked by similarity plus a bonus when the organisation's postal town

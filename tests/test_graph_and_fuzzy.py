@@ -116,7 +116,7 @@ def test_prefix_filtered_matching_equals_all_pairs(spark):
     p = spark.createDataFrame(people, "identifier BIGINT, name STRING")
     r = spark.createDataFrame(orgs, "organisasjonsnummer STRING, navn STRING, poststed STRING")
     stop = spark.createDataFrame([("as",), ("enk",)], "token STRING")
-    got = {(x.identifier, x.organisasjonsnummer): x.similarity for x in match_names(p, r, 0.5, top=10_000, stop_tokens=stop).collect()}
+    got = {(x.identifier, x.organisasjonsnummer): x.similarity for x in match_names(p, r, 0.5, stop_tokens=stop).collect()}
 
     def toks(s):
         return {t for t in s.lower().split() if t not in ("as", "enk") and len(t) >= 2}
@@ -131,15 +131,12 @@ def test_prefix_filtered_matching_equals_all_pairs(spark):
     assert all(math.isclose(got[k], want[k]) for k in want)
 
 
-def test_matching_keeps_top_three(spark):
-    p = spark.createDataFrame([(1, "NORD FISK AS")], "identifier BIGINT, name STRING")
-    r = spark.createDataFrame([(f"9{i:08d}", "NORD FISK", "BERGEN" if i == 4 else "OSLO") for i in range(6)],
-                              "organisasjonsnummer STRING, navn STRING, poststed STRING")
-    stop = spark.createDataFrame([("as",)], "token STRING")
-    rows = match_names(p, r, stop_tokens=stop).orderBy("rank").collect()
-    assert [x.rank for x in rows] == [1, 2, 3]
-    assert rows[0].organisasjonsnummer == "900000000"
-    assert all(x.similarity == 1.0 for x in rows)
+def test_matching_keeps_all_equal_matches_and_reads_whole_towns(spark):
+    p = spark.createDataFrame([(1, "FJELL BYGG MO I RANA")], "identifier BIGINT, name STRING")
+    orgs = [(f"90000000{i}", "FJELL BYGG RANA", town) for i, town in enumerate(["MO I RANA", "OSLO", "OSLO", "OSLO", None])]
+    r = spark.createDataFrame(orgs, "organisasjonsnummer STRING, navn STRING, poststed STRING")
+    rows = {x.organisasjonsnummer: x.rank for x in match_names(p, r).collect()}
+    assert rows == {"900000000": 1, "900000001": 2, "900000002": 2, "900000003": 2, "900000004": 2}
 
 
 def test_common_word_does_not_pair_every_name(spark):
