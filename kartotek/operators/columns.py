@@ -73,7 +73,7 @@ def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str] | None = None)
     for c in order_by if order_by is not None else others:
         order += asc_nulls_last(q(c))
     return df.groupBy(q(key).alias(key)).agg(first_by(order, [q(c).alias(c) for c in others], "r")).select(
-        key, *[F.col(f"r.`{c}`").alias(c) for c in others]
+        q(key), *[F.col(f"r.`{c}`").alias(c) for c in others]
     )
 
 

@@ -6,8 +6,9 @@
 * JSON: UTF-8 JSON Lines, one object per row, integers as numbers and null
   fields written as ``null``.
 
-Both are written as part files by every task in parallel; a reader that
-needs one file can concatenate the parts in name order.
+Both are written as part files by every task in parallel.  A reader that
+needs one file can concatenate the parts in name order; each CSV part has its
+own header line, so all but the first must be left out.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -88,3 +88,8 @@ def test_column_helpers(spark, files):
     both = K.union_by_name([feed.select("identifier"), feed.select("name")])
     assert both.count() == 2 * feed.count() and both.columns == ["identifier", "name"]
     assert [r.identifier for r in K.sort_by_key(feed, "identifier").limit(2).collect()] == ["100000001", "100000001"]
+
+
+def test_dedup_serves_a_key_with_a_dot_in_its_name(spark):
+    rows = spark.createDataFrame([(1, "b"), (1, "a"), (None, "c")], "`org.id` INT, name STRING")
+    assert {tuple(r) for r in K.dedup_by_key(rows, "org.id").collect()} == {(1, "a"), (None, "c")}
