@@ -8,7 +8,6 @@ weights cannot.  The model sees the text and nothing else.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kartotek.llm.storage import stored
 from kartotek.llm.words import hashed_words
 
 TRAIN_ROWS = 20_000  # labelled rows that the model is fitted on, drawn by a hash of their ids
@@ -64,35 +64,21 @@ def fit(term_lists: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Mach
     Without texts, or with one label only, every text gets the share of toxic ones.
     """
     n, toxic = len(labels), int(labels.sum())
-    # Counted by sorting in place, and only the chosen terms are looked up again: the lists are most of the
-    # memory that the Spark driver needs.
-    lengths = np.array([len(t) for t in term_lists], np.int64)
-    flat = np.concatenate([*term_lists, np.zeros(0, np.uint64)])
-    marked = np.sort(flat[np.repeat(labels > 0, lengths)])
-    terms, counts = np.unique(flat, return_counts=True)
-    both = np.searchsorted(marked, terms, "right") - np.searchsorted(marked, terms, "left")
-    # The chi-squared statistic of each term's occurrence against the label.
-    spread = counts * (n - counts) * toxic * (n - toxic)
-    chi2 = n * (n * both - counts * toxic) ** 2 / np.maximum(spread, 1)
-    chosen = np.flatnonzero((chi2 >= MIN_CHI2) & (spread > 0))
-    terms = terms[chosen]
-    at = np.searchsorted(terms, flat)
-    kept = np.flatnonzero(at < len(terms))
-    kept = kept[terms[at[kept]] == flat[kept]]
-    rows, at = np.searchsorted(np.cumsum(lengths), kept, "right"), at[kept]
-    del flat, marked, kept
+    lists = term_lists if 0 < toxic < n else []
+    terms, at = np.unique(np.concatenate([*lists, np.zeros(0, np.uint64)]), return_inverse=True)
+    rows = np.repeat(np.arange(len(lists)), [len(t) for t in lists])
     share = np.clip(toxic / (n + 1), 1e-6, 1 - 1e-6)
     rng = np.random.default_rng(seed)
-    model = Machine(terms, np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), FACTORS)), np.log(share / (1 - share)))
-    if not len(chosen):
+    model = Machine(terms, np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS)), np.log(share / (1 - share)))
+    if not len(terms):
         return model
-    weight_sum, vector_sum, constant_sum = np.full(len(chosen), 1e-8), np.full(model.vectors.shape, 1e-8), 1e-8
-    used = np.bincount(at, minlength=len(chosen))
+    weight_sum, vector_sum, constant_sum = np.full(len(terms), 1e-8), np.full(model.vectors.shape, 1e-8), 1e-8
+    used = np.bincount(at, minlength=len(terms))
     for _ in range(EPOCHS * 10):
         error = (model._predict(rows, at, n) - labels) / n
         sums = np.stack([np.bincount(rows, v[at], n) for v in model.vectors.T])
-        g = np.bincount(at, error[rows], len(chosen)) + 1e-4 * model.weights * used / n
-        gv = np.stack([np.bincount(at, error[rows] * (s[rows] - v[at]), len(chosen)) for s, v in zip(sums, model.vectors.T, strict=True)], 1)
+        g = np.bincount(at, error[rows], len(terms)) + 1e-4 * model.weights * used / n
+        gv = np.stack([np.bincount(at, error[rows] * (s[rows] - v[at]), len(terms)) for s, v in zip(sums, model.vectors.T, strict=True)], 1)
         gv += 1e-3 * model.vectors * (used / n)[:, None]
         weight_sum, vector_sum, constant_sum = weight_sum + g**2, vector_sum + gv**2, constant_sum + error.sum() ** 2
         model.weights -= 0.3 * g / np.sqrt(weight_sum)
@@ -101,11 +87,21 @@ def fit(term_lists: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Mach
     return model
 
 
+def telling_terms(rows: DataFrame, min_chi2: float = MIN_CHI2) -> DataFrame:
+    """The ``term`` of all ``rows(terms, toxic)`` whose occurrence depends on the label, by the chi-squared statistic."""
+    n, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("c"), F.sum("toxic").alias("both"))
+    spread = F.col("c") * (n - F.col("c")) * float(toxic * (n - toxic))
+    excess = F.col("both") * float(n) - F.col("c") * float(toxic)
+    return counts.where((spread > 0) & (excess * excess * float(n) >= min_chi2 * spread)).select("term")
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Machine:
     """Fit on at most ``rows`` labelled documents outside fold 0.
 
     ``labels`` has ``doc_id`` and ``toxic``.  A document with several labels is toxic if one says so; rows
-    without an id or a label are left out.
+    without an id or a label are left out.  Only terms that tell the labels apart reach the Spark driver.
     """
     sample = labels.where((fold(F.col("doc_id")) != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")
@@ -113,17 +109,19 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Machine
 
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [np.unique(words[a:b]).tobytes() for _, words, edges in hashed_words(batch["text"], terms=True)
+            lists = [np.unique(words[a:b]).view(np.int64) for _, words, edges in hashed_words(batch["text"], terms=True)
                      for a, b in zip(edges[:-1], edges[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(lists, pa.binary()), batch["toxic"]], ["terms", "toxic"])
-
-    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int"))
-    table = found.mapInArrow(distinct_terms, "terms binary, toxic int").toArrow()
-    lists = [np.frombuffer(terms.as_py(), np.uint64) for terms in table["terms"]]
+            yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int64())), batch["toxic"]], ["terms", "toxic"])
+
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int"))
+    found = stored(texts.mapInArrow(distinct_terms, "terms array<long>, toxic int").withColumn("row", F.monotonically_increasing_id()), "toxicity")
+    kept = found.select("row", F.explode("terms").alias("term")).join(telling_terms(found), "term").groupBy("row").agg(
+        F.array_sort(F.collect_list("term")).alias("terms"))
+    table = found.select("row", "toxic").join(kept, "row", "left").select("terms", "toxic").toArrow()
+    lists = [np.array(terms.as_py() or [], np.int64).view(np.uint64) for terms in table["terms"]]
     toxic = table["toxic"].to_numpy().astype(float)
-    del table
     # Rows arrive in any order; a fixed one makes reruns agree to the last digit.
-    order = sorted(range(len(lists)), key=lambda i: (len(lists[i]), zlib.crc32(lists[i].tobytes()), toxic[i]))
+    order = sorted(range(len(lists)), key=lambda i: (len(lists[i]), lists[i].tobytes(), toxic[i]))
     return fit([lists[i] for i in order], toxic[order] if order else np.zeros(0))
 
 
