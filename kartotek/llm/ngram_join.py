@@ -39,7 +39,8 @@ from kartotek.operators.graph import connected_components
 
 PERCENT = 75
 COUNTED = 3 / 8  # the share of shingles, by hash, that are counted and come first in the common order
-MORE_PIVOTS = 16  # so many times more pivots for each shingle in each round
+FIRST_SHINGLES = 4  # of each prefix, through which groups meet in the first round
+MORE_PIVOTS = 16  # so many times more pivots for each shingle in each later round
 SKETCH_WORDS = 4  # of 64 bits
 
 
@@ -112,13 +113,20 @@ def _prefix(n: Column, percent: int) -> Column:
     return (n - F.ceil(n * percent / 100) + 1).cast("int")
 
 
+def _room(n: Column, m: Column, n_reach: Column, m_reach: Column, unlike: Column, percent: int) -> Column:
+    """Whether two sets can be similar.
+
+    They differ by the shingles that no other set has, and by at least one for each ``unlike`` bit of their
+    sketches; and they share no more than the smaller reach.
+    """
+    most = F.least((n_reach + m_reach - unlike) / 2, n_reach, m_reach)
+    return most * 100 >= (n + m - most) * percent
+
+
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether the sizes and sketches of two sets leave room for the similarity."""
-    # Sets differ by the shingles that no other set has, and by at least one for each bit of the sketches that differs.
-    bits = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    both = F.col(f"{a}.n") + F.col(f"{b}.n")
-    differ = both - F.col(f"{a}.reach") - F.col(f"{b}.reach") + bits
-    return (both - differ) * 100 >= (both + differ) * percent
+    unlike = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return _room(F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.reach"), F.col(f"{b}.reach"), unlike, percent)
 
 
 def links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -126,18 +134,23 @@ def links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ``candidates`` are those of ``prefixes``; ``sets`` the ``shingles`` of each ``set_id``.
     """
-    groups = candidates.groupBy("n", "prefix").agg(F.min("set_id").alias("group"), F.max("reach").alias("reach"))
-    members = stored(candidates.join(groups.drop("reach"), ["n", "prefix"]).select(
+    bits = [F.col("sketch")[i] for i in range(SKETCH_WORDS)]
+    groups = candidates.groupBy("n", "prefix").agg(
+        F.min("set_id").alias("group"), F.max("reach").alias("reach"),
+        *[F.bit_and(b).alias(f"all{i}") for i, b in enumerate(bits)], *[F.bit_or(b).alias(f"any{i}") for i, b in enumerate(bits)])
+    sketches = [f"{name}{i}" for name in ("all", "any") for i in range(SKETCH_WORDS)]
+    members = stored(candidates.join(groups.select("n", "prefix", "group"), ["n", "prefix"]).select(
         "group", "set_id", F.struct("n", "reach", "sketch").alias("facts")), "ngram-join")
-    postings = stored(groups.select("group", "n", "reach", F.explode("prefix").alias("shingle")), "ngram-join")
+    postings = stored(groups.select("group", "n", "reach", *sketches, F.posexplode("prefix").alias("at", "shingle")), "ngram-join")
     alive = members.withColumn("component", F.col("set_id"))
     found, components, pivots_each = None, None, 1
+    meeting = postings.where(F.col("at") < FIRST_SHINGLES)
     while True:
         # A group counts with the least and greatest component of its members.
         spans = alive.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_shingles = postings.join(spans, "group").groupBy("shingle").agg(
+        open_shingles = meeting.join(spans, "group").groupBy("shingle").agg(
             F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("shingle")
-        live = stored(postings.join(open_shingles, "shingle").join(spans, "group"), "ngram-join")
+        live = stored(meeting.join(open_shingles, "shingle").join(spans, "group"), "ngram-join")
         # A pivot comes first of its lot in every shingle it has, so no two pivots of a lot share a candidate
         # through the same shingle, and the comparisons stay in proportion to the classes.
         turn = F.struct((1 - F.col("reach") / F.col("n")).alias("own"), F.xxhash64(F.lit(pivots_each), "group").alias("turn"), "group")
@@ -148,13 +161,19 @@ def links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pivots = stored(alive.join(pivot_groups, "group").groupBy("group").agg(
             F.min(F.struct("set_id", "component", "facts")).alias("pivot")).select("group", "pivot.*"), "ngram-join")
         if pivots.isEmpty():
-            break
-        asked = live.join(pivots.select("group", "set_id", "component"), "group").select(
-            "shingle", F.col("n").alias("size"), F.col("reach").alias("most"), "set_id", "component")
-        # Two sets of n and m shingles with at most r in common can't be similar unless r / (n + m - r) is enough.
-        most = F.least("reach", "most", "n", "size")
-        met = live.select("shingle", "group", "n", "reach", "low", "high").join(asked, "shingle").where(
-            (most * 100 >= (F.col("n") + F.col("size") - most) * percent) & ((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
+            if meeting is postings:
+                break
+            meeting = postings
+            continue
+        asked = live.select("shingle", "group").join(pivots, "group").select(
+            "shingle", F.col("facts.n").alias("size"), F.col("facts.reach").alias("most"), "set_id", "component",
+            *[F.col("facts.sketch")[i].alias(f"bits{i}") for i in range(SKETCH_WORDS)])
+        # A bit of the pivot's sketch that no member of a group has like it is a shingle that they don't share.
+        unlike = sum((F.bit_count((F.col(f"bits{i}").bitwiseAND(F.bitwise_not(f"any{i}"))).bitwiseOR(
+            F.bitwise_not(f"bits{i}").bitwiseAND(F.col(f"all{i}")))) for i in range(SKETCH_WORDS)), F.lit(0))
+        met = live.select("shingle", "group", "n", "reach", "low", "high", *sketches).join(asked, "shingle").where(
+            _room(F.col("n"), F.col("size"), F.col("reach"), F.col("most"), unlike, percent)
+            & ((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
         ).select("group", F.col("set_id").alias("pivot"), F.col("component").alias("own")).distinct()
         asking = pivots.select(F.col("set_id").alias("pivot"), F.col("facts").alias("asked"))
         pairs = stored(met.join(alive, "group").join(asking, "pivot").where(
@@ -165,14 +184,18 @@ def links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         linked = checked.where(F.col("common") * 100 >= (F.size("a") + F.size("b") - F.col("common")) * percent)
         # A pivot is the hub of its links.
         stars = stored(linked.select(F.array("pivot", "set_id").alias("ends"), "pivot").select(F.explode("ends").alias("node"), F.col("pivot").alias("group")).distinct(), "ngram-join")
-        rest = alive.select("group", "set_id", "facts").join(pivots.select("set_id"), "set_id", "left_anti")
+        rest = alive.select("group", "set_id", "facts")
+        if meeting is postings:
+            # Compared with all its candidates, a pivot leaves.
+            rest = rest.join(pivots.select("set_id"), "set_id", "left_anti")
+            pivots_each *= MORE_PIVOTS
         if not stars.isEmpty():
             found = stars if found is None else found.unionByName(stars)
             components = stored(connected_components(found), "ngram-join")
         named_rest = rest if components is None else rest.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         alive = stored(named_rest.select("group", "set_id", "facts", F.coalesce(F.col("component"), F.col("set_id")).alias("component")
                                          if components is not None else F.col("set_id").alias("component")), "ngram-join")
-        pivots_each *= MORE_PIVOTS
+        meeting = postings
     return components if components is not None else members.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
 
 
