@@ -27,12 +27,17 @@ TRAIN_PAGES = 200  # pages whose words fill the training layouts
 LAYOUTS, STEPS, UNITS, PATH, NAMES = 600, 150, 12, 12, 2048
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|head|iframe|object|select|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# A head may lack its end tag and has no text of its own besides the title, so it counts as empty.
+_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
+# Elements whose text is not shown on the page.  The first few have no blocks inside: one of these ends them.
+_HIDDEN_BEFORE_BLOCK = frozenset("title svg select".split())
+_HIDDEN = _HIDDEN_BEFORE_BLOCK | frozenset("noscript template iframe object textarea".split())
+_BLOCK = frozenset("address article aside blockquote body center div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header main nav ol p pre section table ul".split())
 _CLOSED_BY_BLOCK = frozenset(("p", "b", "i", "em", "strong", "span", "font", "a"))
 
 # Names of page parts as they appear in tags, classes and ids: the main text, and everything around it.
@@ -51,7 +56,7 @@ def blocks(page: str | None) -> list[tuple[list[str], str, float]]:
     found: list[tuple[list[str], str, float]] = []
     open_tags: list[tuple[str, list[str]]] = []
     parts: list[str] = []
-    linked = 0
+    linked = hidden = 0  # hidden: how many tags are open up to and with the element that is not shown
 
     def flush() -> None:
         nonlocal linked
@@ -63,12 +68,35 @@ def blocks(page: str | None) -> list[tuple[list[str], str, float]]:
 
     for token in _TOKEN.finditer(page or ""):
         text, tag = token["text"], (token["tag"] or "").lower()
+        if hidden and tag:
+            outer, shut = open_tags[:hidden - 1], token["end"]
+            inside = any(t == tag for t, _ in open_tags[hidden - 1:])
+            if shut and inside:
+                while open_tags.pop()[0] != tag:
+                    pass
+                hidden = hidden if len(open_tags) >= hidden else 0
+                continue
+            # An element without an end tag ends with the one around it, or where what follows cannot be inside.
+            if (tag not in _INLINE and any(t == tag for t, _ in outer)) if shut else tag == "body" or (
+                    tag in _BLOCK and open_tags[hidden - 1][0] in _HIDDEN_BEFORE_BLOCK and all(t != "foreignobject" for t, _ in open_tags[hidden:])):
+                del open_tags[hidden - 1:]
+                hidden = 0
+            else:
+                if not shut and tag not in _VOID and not token["more"].endswith("/"):
+                    open_tags.append((tag, []))
+                continue
         if text is not None:
+            if hidden:
+                continue
             parts.append(text)
             if any(t == "a" for t, _ in open_tags):
                 linked += len(text)
         elif tag == "br":
             parts.append(" ")
+        elif tag in _HIDDEN:
+            if not token["end"] and not token["more"].endswith("/"):
+                open_tags.append((tag, []))
+                hidden = len(open_tags)
         elif tag:
             if tag not in _INLINE:
                 flush()
