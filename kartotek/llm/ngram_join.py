@@ -16,7 +16,7 @@ both sets, if all sets are ordered alike and rare shingles come first.
   those it shares a shingle with is a pivot; it is compared with all its
   candidates and then leaves.  Classes with the fewest shingles of their own
   come first: the text that a group was copied from links to most of it.  Later rounds split the classes into more lots
-  with pivots of their own.  Classes that are already connected need no comparison, so a group
+  with pivots of their own, and so the members of each group.  Classes that are already connected need no comparison, so a group
   of thousands of near copies takes about one comparison for each member.
 
 A round may leave two unlinked classes for the next; the rounds end when no
@@ -40,7 +40,8 @@ from kartotek.operators.graph import connected_components
 PERCENT = 75
 COUNTED = 3 / 8  # the share of shingles, by hash, that are counted and come first in the common order
 FIRST_SHINGLES = 4  # of each prefix, through which groups meet in the first round
-MORE_PIVOTS = 16  # so many times more pivots for each shingle in each later round
+MORE_PIVOTS = 16  # so many times more pivots for each shingle and group in each later round
+MOST_LOTS = 1 << 60  # as many as a 64-bit integer holds; every class is in a lot of its own long before
 SKETCH_WORDS = 4  # of 64 bits
 
 
@@ -158,7 +159,8 @@ def links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         ahead = lots.groupBy("shingle", "lot").agg(F.min("turn").alias("ahead"))
         pivot_groups = lots.join(ahead, ["shingle", "lot"]).groupBy("group").agg(
             F.bool_and(F.col("turn") == F.col("ahead")).alias("leads")).where("leads").select("group")
-        pivots = stored(alive.join(pivot_groups, "group").groupBy("group").agg(
+        lot = F.pmod(F.xxhash64("set_id"), F.lit(pivots_each)).alias("lot")
+        pivots = stored(alive.join(pivot_groups, "group").groupBy("group", lot).agg(
             F.min(F.struct("set_id", "component", "facts")).alias("pivot")).select("group", "pivot.*"), "ngram-join")
         if pivots.isEmpty():
             if meeting is postings:
@@ -188,7 +190,7 @@ def links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if meeting is postings:
             # Compared with all its candidates, a pivot leaves.
             rest = rest.join(pivots.select("set_id"), "set_id", "left_anti")
-            pivots_each *= MORE_PIVOTS
+            pivots_each = min(pivots_each * MORE_PIVOTS, MOST_LOTS)
         if not stars.isEmpty():
             found = stars if found is None else found.unionByName(stars)
             components = stored(connected_components(found), "ngram-join")
