@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kartotek.llm.storage import stored
 from kartotek.llm.words import hashed_words
 
 TRAIN_ROWS = 20_000  # labelled rows that the model is fitted on, drawn by a hash of their ids
 FOLDS = 5  # the rows of fold 0 are never learnt from
 FACTORS = 4
-EPOCHS = 30
-MIN_CHI2 = 15.0  # terms less associated with the labels than this are left out
+STEPS, BATCH = 300, 1024
+DECAY, VECTOR_DECAY = 1e-4, 1e-3
+MIN_CHI2 = 15.0  # terms less associated with the labels than this learn carefully
+SURE, CAREFUL = 1e-8, 0.1  # the squared gradient that a term starts with; the larger, the more texts it takes to learn
 
 
 def fold(doc_id: Column) -> Column:
@@ -48,7 +49,8 @@ class Machine:
             hit = at < len(self.terms)
             hit[hit] = self.terms[at[hit]] == words[hit]
             rows = np.repeat(np.arange(len(edges) - 1), np.diff(edges))[hit]
-            out.append(self._predict(*np.unique(np.stack([rows, at[hit]]), axis=1), len(edges) - 1))
+            distinct = np.unique(rows * len(self.terms) + at[hit])
+            out.append(self._predict(*np.divmod(distinct, max(1, len(self.terms))), len(edges) - 1))
         return np.concatenate(out) if out else np.zeros(0)
 
     def _predict(self, rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
@@ -59,49 +61,57 @@ class Machine:
 
 
 def fit(term_lists: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Machine:
-    """Fit the model to the distinct terms of each text by gradient steps over all texts.
+    """Fit the model to the distinct terms of each text by gradient steps over some texts at a time.
 
-    Without texts, or with one label only, every text gets the share of toxic ones.
+    Every term counts.  Those that do not tell the labels apart by themselves learn in proportion to the
+    texts that show it, so that rare ones are not learnt by heart.  Without texts, or with one label only,
+    every text gets the share of toxic ones.
     """
     n, toxic = len(labels), int(labels.sum())
     lists = term_lists if 0 < toxic < n else []
-    terms, at = np.unique(np.concatenate([*lists, np.zeros(0, np.uint64)]), return_inverse=True)
-    rows = np.repeat(np.arange(len(lists)), [len(t) for t in lists])
+    terms = np.unique(np.concatenate([*lists, np.zeros(0, np.uint64)]))
     share = np.clip(toxic / (n + 1), 1e-6, 1 - 1e-6)
     rng = np.random.default_rng(seed)
     model = Machine(terms, np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS)), np.log(share / (1 - share)))
     if not len(terms):
         return model
-    weight_sum, vector_sum, constant_sum = np.full(len(terms), 1e-8), np.full(model.vectors.shape, 1e-8), 1e-8
-    used = np.bincount(at, minlength=len(terms))
-    for _ in range(EPOCHS * 10):
-        error = (model._predict(rows, at, n) - labels) / n
-        sums = np.stack([np.bincount(rows, v[at], n) for v in model.vectors.T])
-        g = np.bincount(at, error[rows], len(terms)) + 1e-4 * model.weights * used / n
-        gv = np.stack([np.bincount(at, error[rows] * (s[rows] - v[at]), len(terms)) for s, v in zip(sums, model.vectors.T, strict=True)], 1)
-        gv += 1e-3 * model.vectors * (used / n)[:, None]
-        weight_sum, vector_sum, constant_sum = weight_sum + g**2, vector_sum + gv**2, constant_sum + error.sum() ** 2
-        model.weights -= 0.3 * g / np.sqrt(weight_sum)
-        model.vectors -= 0.05 * gv / np.sqrt(vector_sum)
+    places = [np.searchsorted(terms, t).astype(np.int32) for t in lists]
+    every = np.concatenate(places)
+    count, both = np.bincount(every), np.bincount(every, np.repeat(labels, [len(t) for t in places]))
+    spread = count * (n - count) * float(toxic * (n - toxic))
+    telling = (spread > 0) & ((both * n - count * float(toxic)) ** 2 * n >= MIN_CHI2 * spread)
+    weight_sum, constant_sum = np.where(telling, SURE, CAREFUL), SURE
+    vector_sum = np.repeat(weight_sum[:, None], FACTORS, axis=1)
+    order = np.zeros(0, int)
+    for _ in range(STEPS):
+        if not len(order):
+            order = rng.permutation(n)
+        some, order = order[:BATCH], order[BATCH:]
+        rows = np.repeat(np.arange(len(some)), [len(places[i]) for i in some])
+        used, at = np.unique(np.concatenate([places[i] for i in some]), return_inverse=True)
+        weights, vectors = model.weights[used], model.vectors[used]
+        sums = np.stack([np.bincount(rows, v[at], len(some)) for v in vectors.T], 1)
+        squares = np.bincount(rows, (vectors**2).sum(1)[at], len(some))
+        logit = model.constant + np.bincount(rows, weights[at], len(some)) + ((sums**2).sum(1) - squares) / 2
+        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[some]) / len(some)
+        times = np.bincount(at) / len(some)
+        own = np.bincount(at, error[rows])
+        g = own + DECAY * weights * times
+        gv = np.stack([np.bincount(at, (error * s)[rows]) for s in sums.T], 1) - own[:, None] * vectors + VECTOR_DECAY * vectors * times[:, None]
+        weight_sum[used] += g**2
+        vector_sum[used] += gv**2
+        constant_sum += error.sum() ** 2
+        model.weights[used] -= 0.3 * g / np.sqrt(weight_sum[used])
+        model.vectors[used] -= 0.05 * gv / np.sqrt(vector_sum[used])
         model.constant -= 0.1 * error.sum() / np.sqrt(constant_sum)
     return model
 
 
-def telling_terms(rows: DataFrame, min_chi2: float = MIN_CHI2) -> DataFrame:
-    """The ``term`` of all ``rows(terms, toxic)`` whose occurrence depends on the label, by the chi-squared statistic."""
-    n, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("c"), F.sum("toxic").alias("both"))
-    spread = F.col("c") * (n - F.col("c")) * float(toxic * (n - toxic))
-    excess = F.col("both") * float(n) - F.col("c") * float(toxic)
-    return counts.where((spread > 0) & (excess * excess * float(n) >= min_chi2 * spread)).select("term")
-
-
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Machine:
     """Fit on at most ``rows`` labelled documents outside fold 0.
 
     ``labels`` has ``doc_id`` and ``toxic``.  A document with several labels is toxic if one says so; rows
-    without an id or a label are left out.  Only terms that tell the labels apart reach the Spark driver.
+    without an id or a label are left out.  The distinct terms of these documents reach the Spark driver.
     """
     sample = labels.where((fold(F.col("doc_id")) != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")
@@ -114,15 +124,13 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Machine
             yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int64())), batch["toxic"]], ["terms", "toxic"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int"))
-    found = stored(texts.mapInArrow(distinct_terms, "terms array<long>, toxic int").withColumn("row", F.monotonically_increasing_id()), "toxicity")
-    kept = found.select("row", F.explode("terms").alias("term")).join(telling_terms(found), "term").groupBy("row").agg(
-        F.array_sort(F.collect_list("term")).alias("terms"))
-    table = found.select("row", "toxic").join(kept, "row", "left").select("terms", "toxic").toArrow()
-    lists = [np.array(terms.as_py() or [], np.int64).view(np.uint64) for terms in table["terms"]]
+    table = texts.mapInArrow(distinct_terms, "terms array<long>, toxic int").toArrow()
+    lists = [part.values.to_numpy()[a:b].view(np.uint64) for part in table["terms"].chunks
+             for a, b in zip(part.offsets.to_numpy()[:-1], part.offsets.to_numpy()[1:], strict=True)]
     toxic = table["toxic"].to_numpy().astype(float)
     # Rows arrive in any order; a fixed one makes reruns agree to the last digit.
-    order = sorted(range(len(lists)), key=lambda i: (len(lists[i]), lists[i].tobytes(), toxic[i]))
-    return fit([lists[i] for i in order], toxic[order] if order else np.zeros(0))
+    order = np.lexsort((toxic, [t.sum() for t in lists])) if lists else []
+    return fit([lists[i] for i in order], toxic[order] if lists else np.zeros(0))
 
 
 def score(docs: DataFrame, model: Machine) -> DataFrame:
