@@ -1,7 +1,8 @@
 """Remove lines that an earlier document, or an earlier place in the same one, already has.
 
-A line repeats another if their words are equal or one word apart: one word
-replaced, added or left out.  Equal lines are found by their hash.  For the
+A line repeats another if their words are equal, or one word apart and no more
+than a fifth of the longer one: one word replaced, added or left out.  In
+shorter lines one word is much of what they say ("Chapter 1", "Chapter 2").  Equal lines are found by their hash.  For the
 others each line emits its deletion neighbourhood, the hashes of the line
 without one of its words: lines with an equal variant are compared and the
 earliest of them stays.  Two lines one word apart are equal in their first or
@@ -23,8 +24,7 @@ from pyspark.sql import functions as F
 from kartotek.llm.storage import having_keys, stored
 from kartotek.llm.words import hashed_words, mix
 
-MIN_WORDS = 5  # shorter lines are never removed
-NEAR_WORDS = 10  # shorter lines repeat another only if all words are equal
+NEAR_WORDS = 5  # of so many words one may differ
 
 _BASE, _DOWN = np.uint64(0xD6E8FEB86659FD93), np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 _HALF, _LENGTH, _PLACE, _SECOND = (np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3))
@@ -82,7 +82,7 @@ def _of_lines(df: DataFrame, keep: list[str], schema: str, make: Callable[[Lines
 
 def _measured(lines: Lines) -> tuple[np.ndarray, list[pa.Array]]:
     n = lines.end - lines.begin
-    at = np.flatnonzero(n >= MIN_WORDS)
+    at = np.flatnonzero(n)
     whole = lines.run(lines.begin, lines.end) + n.astype(np.uint64) * _LENGTH
     halves = pa.FixedSizeListArray.from_arrays(_signed(lines.halves()[at].ravel()), 4).cast(pa.list_(pa.int64()))
     second = np.zeros(len(n), np.uint64)  # another hash of the words, since 64 bits are few for all lines of a corpus
@@ -143,7 +143,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and the columns ``n_lines`` and ``n_removed``.
 
     The line at the earliest place stays, by ``doc_id`` and then line number; a null id comes first.  Lines
-    of fewer than ``MIN_WORDS`` words always stay, and a null text stays null.  Rows that repeat both id
+    without words always stay, and a null text stays null.  Rows that repeat both id
     and text count as one document and end alike.  All other columns stay as they are, except that
     ``n_chars``, where there is one, follows the text.
     """
