@@ -18,13 +18,19 @@ from kartotek.llm import (
     packing,
     token_files,
     toxicity,
+    vector_codes,
 )
+from kartotek.llm.storage import stored
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/conversations.parquet")
+
+
 def tokenizer_path() -> str:
     """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names; every executor needs it."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -92,3 +98,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     words = lm_scoring.count_words(docs)
     return lm_scoring.score(docs, words, lm_scoring.train(docs, words))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every whole vector, with its error and that of all vectors with the same label."""
+    vectors = vector_codes.whole_vectors(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet"))
+    books = vector_codes.learn(vectors)
+    codes = stored(vector_codes.encode(vectors, books), "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
