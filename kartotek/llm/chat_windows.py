@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kartotek.llm.storage import stored
 from kartotek.llm.tokens import encoder
 
 WINDOW_TOKENS = 1024
@@ -95,8 +96,9 @@ def _blocks(turns: DataFrame) -> DataFrame:
     late = (F.col("turn") >= 0) & (F.pmod("turn", F.lit(BLOCK_TURNS)) >= BLOCK_TURNS - HISTORY_TURNS)
     places = F.when(late, F.array(own, F.struct((block + 1).alias("block"), F.lit(_BEFORE).alias("kind")))).otherwise(F.array(own))
     placed = turns.select("*", F.explode(places).alias("place")).select("conv_id", "place.*", "turn", "role", "text")
-    # Only conversations of several blocks need their first turn again.
-    later = turns.where(block > 0).select(F.col("conv_id").alias("id"), block.alias("block")).distinct()
+    # Only conversations of several blocks need their first turn again.  They are stored first, so that Spark
+    # knows how few they are and joins them without moving all texts.
+    later = stored(turns.where(block > 0).select(F.col("conv_id").alias("id"), block.alias("block")).distinct(), "chat-windows")
     first = turns.where(F.col("turn").isNotNull()).join(later.select("id").distinct(), F.col("conv_id").eqNullSafe(F.col("id")), "left_semi").groupBy("conv_id").agg(
         F.min(F.struct("turn", "role", "text")).alias("first")).where("first.role = 'system'")
     again = later.join(first, F.col("conv_id").eqNullSafe(F.col("id"))).select("conv_id", "block", F.lit(_SYSTEM).alias("kind"), "first.*")
@@ -228,7 +230,7 @@ def format_and_read_back(turns: DataFrame, tokenizer: str, **options: int) -> Da
     A digest needs a conversation's text in order.  The windows of most conversations are in one block and
     are read where they were made; only those of several blocks are brought together.
     """
-    many = turns.where(_block(F.col("turn")) > 0).select(F.col("conv_id").alias("id")).distinct()
+    many = stored(turns.where(_block(F.col("turn")) > 0).select(F.col("conv_id").alias("id")).distinct(), "chat-windows")
     same = F.col("conv_id").eqNullSafe(F.col("id"))
     short, long = turns.join(many, same, "left_anti"), turns.join(many, same, "left_semi")
     apart = windows(long, tokenizer, **options).repartition("conv_id").sortWithinPartitions("conv_id", "block", "window")
