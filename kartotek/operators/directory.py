@@ -84,8 +84,7 @@ def plan_directory(
         participants = P.seed_if_empty(participants, seed_rows, seed)
     cands = P.candidates(participants)
     keys = cands if n is None else P.sample_n(cands, n, seed)
-    bounded = n is not None
-    found = R.lookup(keys, registry, bounded=bounded)
+    found = R.lookup(keys, registry, at_most=n)
     misses = R.lookup_misses(keys, registry)
     classified = R.classify_addresses(found)
     rejects = R.address_rejects(found)
@@ -118,30 +117,20 @@ def counts_by_stage(df: DataFrame, **stages: Column) -> DataFrame:
     return wide.selectExpr(f"stack({len(stages)}, {pairs}) AS (stage, n_rows)")
 
 
-def stage_counts(plan: DirectoryPlan, sampled: bool = False) -> DataFrame:
-    """Row counts per stage of a build, one ``(stage, n_rows)`` row each.
+def stage_counts(feed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Row counts per stage of the full build, one ``(stage, n_rows)`` row each.
 
-    Laws: found + missed = candidates (the sampled keys when ``sampled``);
-    incomplete + bad_postal_code + directory = found.  Each input is scanned
-    once for all of its stages.
+    Laws: found + missed = candidates; incomplete + bad_postal_code + directory = found.  The feed is read
+    once for its own counts and once for its participants, who are joined to the registry, where numbers are
+    unique; every later stage is a condition on that one join.
     """
-    every = F.lit(True)
-    reason = F.col("reason")
-    parts = [
-        counts_by_stage(plan.feed.select(C.IDENTIFIER), feed=every, valid=valid_key(C.IDENTIFIER)),
-        counts_by_stage(plan.participants.select(C.CREDITNOTE_FLAG), participants=every,
-                        candidates=P.is_candidate()),
-    ]
-    if sampled:
-        parts.append(counts_by_stage(plan.keys, sampled=every))
-    parts += [
-        counts_by_stage(plan.classified.select("reason"), found=every,
-                        incomplete=F.coalesce(reason == R.INCOMPLETE, F.lit(False)),
-                        bad_postal_code=F.coalesce(reason == R.BAD_POSTAL_CODE, F.lit(False))),
-        counts_by_stage(plan.misses, missed=every),
-        counts_by_stage(plan.directory, directory=every),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    lookups = R.classify_addresses(R.with_lookup_key(R.registry_address_rows(registry)))
+    known = lookups.where(F.col("_key").isNotNull()).select(F.col("_key").alias(C.IDENTIFIER), F.coalesce("reason", F.lit("usable")).alias("outcome"))
+    people = P.dedup_participants(feed).select(C.IDENTIFIER, P.is_candidate().alias("_candidate")).join(known, C.IDENTIFIER, "left")
+    candidate, outcome = F.col("_candidate"), F.col("outcome")
+    return counts_by_stage(feed.select(C.IDENTIFIER), feed=F.lit(True), valid=valid_key(C.IDENTIFIER)).unionByName(counts_by_stage(
+        people, participants=F.lit(True), candidates=candidate,
+        found=candidate & outcome.isNotNull(), missed=candidate & outcome.isNull(),
+        incomplete=candidate & (outcome == R.INCOMPLETE), bad_postal_code=candidate & (outcome == R.BAD_POSTAL_CODE),
+        directory=candidate & (outcome == "usable"),
+    ))

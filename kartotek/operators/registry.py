@@ -16,6 +16,7 @@ from kartotek.functions.postal import postal_code_int
 
 INCOMPLETE = "incomplete"
 BAD_POSTAL_CODE = "bad_postal_code"
+BROADCAST_KEYS = 500_000  # of eight bytes each
 
 
 def registry_address_rows(registry: DataFrame, prefix: str = C.BUSINESS_PREFIX) -> DataFrame:
@@ -37,19 +38,20 @@ def with_lookup_key(registry: DataFrame) -> DataFrame:
     return registry.withColumn("_key", F.when(strict, F.col(C.REGISTRY_KEY).cast("bigint")))
 
 
-def _key_side(keys: DataFrame, key: str, bounded: bool) -> DataFrame:
+def _key_side(keys: DataFrame, key: str, at_most: int | None) -> DataFrame:
     side = keys.select(F.col(key).alias("_key"))
-    return F.broadcast(side) if bounded else side
+    return F.broadcast(side) if at_most is not None and at_most <= BROADCAST_KEYS else side
 
 
-def lookup(keys: DataFrame, registry: DataFrame, key: str = C.IDENTIFIER, bounded: bool = False) -> DataFrame:
+def lookup(keys: DataFrame, registry: DataFrame, key: str = C.IDENTIFIER, at_most: int | None = None) -> DataFrame:
     """Registry address rows of the wanted keys; unknown keys are skipped.
 
-    ``bounded`` marks a key set of known small size (a fixed-size sample),
-    which is broadcast; otherwise Spark picks the join from runtime sizes.
+    ``at_most`` is a known limit to the number of keys, such as a sample's size.  Up to
+    ``BROADCAST_KEYS`` keys are sent to every task, so that the registry is filtered where it is read;
+    otherwise Spark picks the join from runtime sizes.
     """
     rows = with_lookup_key(registry_address_rows(registry))
-    return rows.join(_key_side(keys, key, bounded), "_key", "left_semi").drop("_key")
+    return rows.join(_key_side(keys, key, at_most), "_key", "left_semi").drop("_key")
 
 
 def lookup_misses(keys: DataFrame, registry: DataFrame, key: str = C.IDENTIFIER) -> DataFrame:

@@ -27,7 +27,7 @@ from kartotek.plans.documents import PARSE_REGISTRY_DOCS_SQL, store_parsed_repli
 from kartotek.plans.participants import DEDUP_PARTICIPANTS_SQL, SAMPLE_CANDIDATES_SQL
 from kartotek.plans.registry import CLEAN_REGISTRY_ADDRESSES_SQL, REGISTRY_ROWS_SQL
 from kartotek.sources import exports, snapshots
-from kartotek.sources.delimited import read_delimited, read_documents
+from kartotek.sources.delimited import read_bundles, read_delimited, read_documents
 from kartotek.sources.documents import parse_replies
 from kartotek.sources.tables import participant_feed, registry_docs, registry_units
 
@@ -175,15 +175,14 @@ def run_directory_job(
         paths[name] = snapshots.write_snapshot(df, f"{out}/{name}")
         return snapshots.read_snapshot(spark, paths[name], schema)
 
-    participants = P.dedup_participants(feed)
+    p0 = store("participants_initial", P.with_default(P.dedup_participants(feed), C.SANITIZED, C.SANITIZED_NO), PARTICIPANTS_SCHEMA)
     if seed_rows > 0:
-        participants = P.seed_if_empty(participants, seed_rows, seed)
-    p0 = store("participants_initial", P.with_default(participants, C.SANITIZED, C.SANITIZED_NO), PARTICIPANTS_SCHEMA)
+        # The test for candidates reads the stored participants, not the feed.
+        seeded = P.seed_if_empty(p0, seed_rows, seed)
+        p0 = p0 if seeded is p0 else store("participants_seeded", seeded, PARTICIPANTS_SCHEMA)
     cands = P.candidates(p0)
     keys = store("keys", cands if n is None else P.sample_n(cands, n, seed), KEYS_SCHEMA)
-    lookup_rows = store(
-        "lookup_rows", R.classify_addresses(R.lookup(keys, registry, bounded=n is not None)), LOOKUP_ROWS_SCHEMA
-    )
+    lookup_rows = store("lookup_rows", R.classify_addresses(R.lookup(keys, registry, at_most=n)), LOOKUP_ROWS_SCHEMA)
     addresses = store(
         "addresses",
         lookup_rows.where(F.col("reason").isNull()).select(
@@ -194,7 +193,8 @@ def run_directory_job(
     )
     store("address_rejects", lookup_rows.where(F.col("reason").isNotNull()).select(
         C.REGISTRY_KEY, "postnummer", "reason"), "organisasjonsnummer STRING, postnummer STRING, reason STRING")
-    misses = store("lookup_misses", R.lookup_misses(keys, registry), KEYS_SCHEMA)
+    # A key without a stored registry row was not found; the registry need not be read again.
+    misses = store("lookup_misses", R.lookup_misses(keys, lookup_rows), KEYS_SCHEMA)
     marked = store("participants", D.mark_sanitized(p0, addresses), PARTICIPANTS_SCHEMA)
     directory = store("directory", D.join_directory(marked, addresses, only_sanitized=True), DIRECTORY_SCHEMA)
     paths["export_csv"] = exports.export_csv(directory, f"{out}/export_csv")
@@ -273,7 +273,7 @@ def lookup_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw registry rows of the 125 sampled candidates."""
     feed, registry = _inputs(spark, data_dir)
     keys = P.sample_n(P.candidates(P.dedup_participants(feed)), C.SAMPLE_SIZE, C.SAMPLE_SEED)
-    return R.lookup(keys, registry, bounded=True)
+    return R.lookup(keys, registry, at_most=C.SAMPLE_SIZE)
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +322,7 @@ def list_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of the full build."""
-    return D.stage_counts(D.plan_directory(*_inputs(spark, data_dir)))
+    return D.stage_counts(*_inputs(spark, data_dir))
 
 
 def care_of_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,21 +445,27 @@ def build_directory_from_files(
     out_dir: str,
     n: int | None = None,
     seed: int = C.SAMPLE_SEED,
+    bundled: bool = False,
+    multiline: bool = False,
 ) -> dict[str, str]:
-    """The batch job over raw files: a delimited participant feed and a folder of reply files.
-
-    Feed fields are read as text; replies are parsed against their own
-    headers and keyed by their own organisation number.  Writes the
-    participants (with ``sanitized``), the addresses, the lookup misses,
-    the refused replies, the directory and its CSV export under
-    ``out_dir``; returns the paths.
+    """The batch job over raw files: a delimited participant feed and a folder of registry replies.
+
+    The folder holds one file per reply, or with ``bundled`` files of many replies each.  ``multiline`` is
+    for feeds whose values hold line breaks; their files can't be split between tasks.  Feed fields are
+    read as text; replies are parsed against their own headers and keyed by their own organisation number.
+    Writes the participants (with ``sanitized``), the addresses, the lookup misses (candidates without a
+    parsed reply), the candidates without an address, the refused replies, the directory and its CSV
+    export under ``out_dir``; returns the paths.
     """
     out = out_dir.rstrip("/")
-    feed = read_delimited(spark, feed_path)
-    participants = P.with_default(P.dedup_participants(feed), C.SANITIZED, C.SANITIZED_NO)
+    feed = read_delimited(spark, feed_path, multiline=multiline)
+    initial = snapshots.write_snapshot(
+        P.with_default(P.dedup_participants(feed), C.SANITIZED, C.SANITIZED_NO), f"{out}/participants_initial")
+    participants = snapshots.read_snapshot(spark, initial, PARTICIPANTS_SCHEMA)
     cands = P.candidates(participants)
     keys = cands if n is None else P.sample_n(cands, n, seed)
-    replies = store_parsed_replies(spark, read_documents(spark, replies_path), f"{out}/replies")
+    read = read_bundles if bundled else read_documents
+    replies = store_parsed_replies(spark, read(spark, replies_path), f"{out}/replies")
     records = R.with_lookup_key(replies.where(F.col("parsed")).select(C.REGISTRY_KEY, *C.ADDRESS_FIELDS))
     found = records.join(keys.select(F.col(C.IDENTIFIER).alias("_key")), "_key", "left_semi").drop("_key")
     paths = {
@@ -469,6 +475,7 @@ def build_directory_from_files(
         "addresses": snapshots.write_snapshot(R.clean_addresses(found), f"{out}/addresses"),
     }
     addresses = snapshots.read_snapshot(spark, paths["addresses"], ADDRESSES_SCHEMA)
+    paths["without_address"] = snapshots.write_snapshot(keys.join(addresses, C.IDENTIFIER, "left_anti"), f"{out}/without_address")
     paths["participants"] = snapshots.write_snapshot(D.mark_sanitized(participants, addresses), f"{out}/participants")
     marked = snapshots.read_snapshot(spark, paths["participants"], PARTICIPANTS_SCHEMA)
     directory = D.join_directory(marked, addresses, only_sanitized=True)

@@ -1,33 +1,45 @@
-"""Search queries over the full directory and over the search log."""
+"""Search queries over the stored directory and over the search log.
+
+A search reads a directory that was stored for searching.  Each function takes
+the path of such a store; without one it first stores the full directory built
+from the landed tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kartotek import config as C
+from kartotek.functions.text import ascii_lower_text
 from kartotek.operators import search as S
 from kartotek.plans.directory import BUILD_DIRECTORY_FULL_SQL, DIRECTORY_SCHEMA, full_directory
-from kartotek.sources import snapshots
+from kartotek.sources import exports, snapshots
+from kartotek.sources.search_store import search_store, store_for_search
 from kartotek.sources.tables import search_requests
 
-# Parameters of the registered single-search queries: a capital postal code
-# typed with its leading zero, the organisation number searched most in the
-# log, and a town prefix pattern typed in lower case.
-POSTCODE_PARAM = "0150"
-IDENTIFIER_PARAM = "798613402"
+# What the searches look for unless told otherwise: a postal code in the capital
+# typed with its leading zero, a town prefix typed in lower case, and limited
+# companies in Norway, asked for as CSV.
+POSTCODE_PARAM = "0945"
 LIKE_COLUMN_PARAM = "poststed"
 LIKE_PATTERN_PARAM = "morkkleivv%"
+REQUEST_PARAMS = {"name": "% as", "landkode": "no"}
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 SEARCH_DIRECTORY_SQL = BUILD_DIRECTORY_FULL_SQL
 FILTER_POSTCODE_SQL = f"SELECT * FROM ({BUILD_DIRECTORY_FULL_SQL}) WHERE postnummer = {int(POSTCODE_PARAM)}"
-FILTER_IDENTIFIER_SQL = f"SELECT * FROM ({BUILD_DIRECTORY_FULL_SQL}) WHERE identifier = {int(IDENTIFIER_PARAM)}"
+FILTER_IDENTIFIER_SQL = f"SELECT * FROM ({BUILD_DIRECTORY_FULL_SQL}) WHERE identifier = (SELECT min(identifier) FROM ({BUILD_DIRECTORY_FULL_SQL}))"
 FILTER_LIKE_SQL = (
     f"SELECT * FROM ({BUILD_DIRECTORY_FULL_SQL}) "
     f"WHERE translate({LIKE_COLUMN_PARAM}, '{UPPER}', '{LOWER}') LIKE '{LIKE_PATTERN_PARAM}'"
 )
+ANSWER_SEARCH_REQUEST_SQL = f"""
+SELECT * FROM ({BUILD_DIRECTORY_FULL_SQL})
+WHERE translate(name, '{UPPER}', '{LOWER}') LIKE '% as' AND translate(landkode, '{UPPER}', '{LOWER}') = 'no'
+"""
 
 # DuckDB: activity and error flags of each logged request.
 _REQUEST_FLAGS_SQL = """
@@ -94,26 +106,55 @@ FROM r LEFT JOIN m ON r.request_id = m.request_id
 """
 
 
-def search_directory(spark: SparkSession, data_dir: str, **criteria: str) -> DataFrame:
-    """Search the full directory; without criteria every row is returned."""
-    return S.search(full_directory(spark, data_dir), **criteria)
+def publish_for_search(spark: SparkSession, data_dir: str) -> str:
+    """Store the full directory for searching; returns the path of the store."""
+    return store_for_search(full_directory(spark, data_dir), snapshots.new_run_dir(spark, "search_store"))
+
 
+def search_directory(spark: SparkSession, data_dir: str, store: str | None = None, **criteria: str) -> DataFrame:
+    """Search the stored directory; without criteria every row is returned."""
+    return search_store(spark, store or publish_for_search(spark, data_dir), **criteria)
 
-def filter_postcode(spark: SparkSession, data_dir: str, code: str = POSTCODE_PARAM) -> DataFrame:
+
+def filter_postcode(spark: SparkSession, data_dir: str, code: str = POSTCODE_PARAM, store: str | None = None) -> DataFrame:
     """Directory rows with a postal code typed as text (compared as a number)."""
-    return S.filter_postcode(full_directory(spark, data_dir), code)
+    return search_directory(spark, data_dir, store, postnummer=code)
 
 
-def filter_identifier(spark: SparkSession, data_dir: str, text: str = IDENTIFIER_PARAM) -> DataFrame:
-    """Directory rows of an organisation number typed as nine-character text."""
-    return S.filter_identifier(full_directory(spark, data_dir), text)
+def filter_identifier(spark: SparkSession, data_dir: str, text: str | None = None, store: str | None = None) -> DataFrame:
+    """Directory rows of an organisation number typed as nine-character text; by default the smallest number there is."""
+    store = store or publish_for_search(spark, data_dir)
+    if text is None:
+        least = search_store(spark, store).agg(F.min(C.IDENTIFIER)).first()[0]
+        text = "" if least is None else f"{least:09d}"
+    return search_store(spark, store, identifier=text)
 
 
 def filter_like(
-    spark: SparkSession, data_dir: str, column: str = LIKE_COLUMN_PARAM, pattern: str = LIKE_PATTERN_PARAM
+    spark: SparkSession, data_dir: str, column: str = LIKE_COLUMN_PARAM, pattern: str = LIKE_PATTERN_PARAM, store: str | None = None
 ) -> DataFrame:
     """Directory rows whose column matches a wildcard pattern (ASCII case folded)."""
-    return S.filter_like(full_directory(spark, data_dir), column, pattern)
+    return S.filter_like(search_directory(spark, data_dir, store), column, pattern)
+
+
+def answer_search(spark: SparkSession, store: str, encoding: str = "", **criteria: str) -> DataFrame:
+    """Answer one search from a stored directory in the format it asks for; returns the rows of the written answer.
+
+    ``encoding`` 'csv', in any case of its letters, gives CSV; every other text gives JSON.  It never changes
+    the rows, and a search without a match has an empty answer.
+    """
+    found = search_store(spark, store, **criteria)
+    answer = snapshots.new_run_dir(spark, "search_answer")
+    if ascii_lower_text(encoding) == "csv":
+        return exports.read_csv_export(spark, exports.export_csv(found, answer), DIRECTORY_SCHEMA)
+    return exports.read_json_export(spark, exports.export_json(found, answer), DIRECTORY_SCHEMA).select(*C.DIRECTORY_COLUMNS)
+
+
+def answer_search_request(
+    spark: SparkSession, data_dir: str, encoding: str = "CSV", store: str | None = None, **criteria: str
+) -> DataFrame:
+    """Store the directory and answer one search from it, by default for all limited companies in Norway."""
+    return answer_search(spark, store or publish_for_search(spark, data_dir), encoding, **(criteria or REQUEST_PARAMS))
 
 
 def search_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,18 +195,6 @@ def replay_search_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.replay(search_requests(spark, data_dir), directory)
 
 
-__all__ = [
-    "search_directory",
-    "filter_postcode",
-    "filter_identifier",
-    "filter_like",
-    "search_request_validation",
-    "search_usage_by_criterion",
-    "search_traffic_by_client",
-    "replay_search_log",
-]
-
-
 SEARCH_ZERO_HITS_SQL = f"""
 SELECT v.active, CAST(count(*) AS BIGINT) AS requests,
        CAST(count(*) FILTER (WHERE r.hits = 0) AS BIGINT) AS zero_hits,

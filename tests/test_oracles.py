@@ -22,6 +22,8 @@ MODULES = [
     "kartotek.plans.changes",
     "kartotek.plans.estimates",
     "kartotek.plans.groups",
+    "kartotek.plans.history",
+    "kartotek.plans.lookups",
     "kartotek.streaming.feed",
     "kartotek.streaming.registry",
     "kartotek.streaming.replies",
