@@ -12,16 +12,18 @@ probability from what is known before the lookup:
   asked.
 
 The label is whether the candidate ends up without a clean registry
-address.  A logistic regression (Spark MLlib, trained on the executors) is
-fitted on a fixed hash-based 80% of candidates; the rest is held out to
-measure accuracy.  Every candidate gets a prediction.
+address.  Logistic regressions (Spark MLlib, trained on the executors) are
+cross-fitted: candidates are dealt into folds by a hash of their number, and
+each is predicted by a model that has learnt from the other folds only, so no
+prediction knows its own candidate's outcome.  Words are hashed to a fixed
+number of features, so no vocabulary reaches the Spark driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 from kartotek import config as C
 from kartotek.functions.text import has_non_ascii
 
-HELD_OUT_BUCKETS = 5  # one bucket in five is held out
+FOLDS = 3
+HASHED_FEATURES = 1 << 12
 CATEGORICAL = ("legal_form", "doc_outcome", "invoice", "order")
 NUMERIC = ("name_length", "non_ascii", "mixed_case", "ampersand", "feed_rows", "feed_versions")
 
@@ -65,27 +68,62 @@ def candidate_features(candidates: DataFrame, feed_stats: DataFrame, doc_outcome
             name.contains("&").cast("double").alias("ampersand"),
             F.coalesce("feed_rows", F.lit(0)).cast("double").alias("feed_rows"),
             F.coalesce("feed_versions", F.lit(0)).cast("double").alias("feed_versions"),
-            (F.abs(F.xxhash64(C.IDENTIFIER)) % HELD_OUT_BUCKETS == 0).alias("held_out"),
+            F.pmod(F.xxhash64(C.IDENTIFIER), F.lit(FOLDS)).cast("int").alias("fold"),
         )
     )
 
 
-def fit_and_predict(features: DataFrame) -> DataFrame:
-    """Fit on the training rows; ``p_fail`` and ``predicted_fail`` for every row."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
+def cross_fitted(features: DataFrame) -> DataFrame:
+    """``(identifier, name, fold, actual_fail, p_fail, predicted_fail)`` for every row of stored ``features``.
+
+    A row whose fold is the only one with rows has nothing to be learnt from; its chance is even.
+    """
+    hasher = FeatureHasher(inputCols=[*CATEGORICAL, *NUMERIC], outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, model])
-    fitted = pipeline.fit(features.where(~F.col("held_out")))
-    scored = fitted.transform(features)
-    p_fail = vector_to_array(F.col("probability"))[1]
-    return scored.select(
-        C.IDENTIFIER,
-        C.NAME,
-        F.when(F.col("held_out"), "held_out").otherwise("train").alias("split"),
-        (F.col("label") == 1).alias("actual_fail"),
-        p_fail.alias("p_fail"),
-        (F.col("prediction") == 1).alias("predicted_fail"),
-    )
+    hashed = hasher.transform(features)
+    rows = dict(features.groupBy("fold").count().collect())
+    scored = []
+    for fold in range(FOLDS):
+        own = hashed.where(F.col("fold") == fold)
+        if sum(rows.values()) > rows.get(fold, 0):
+            own = model.fit(hashed.where(F.col("fold") != fold)).transform(own)
+            scored.append(own.withColumn("p_fail", F.get(vector_to_array("probability"), F.lit(1))))
+        else:
+            scored.append(own.withColumn("p_fail", F.lit(0.5)))
+    found = scored[0].select(*features.columns, "p_fail")
+    for more in scored[1:]:
+        found = found.unionByName(more.select(*features.columns, "p_fail"))
+    # Where no candidate ever failed, a model knows no chance of it.
+    p_fail = F.coalesce("p_fail", F.lit(0.0))
+    return found.select(
+        C.IDENTIFIER, C.NAME, "fold", (F.col("label") == 1).alias("actual_fail"), p_fail.alias("p_fail"), (p_fail > 0.5).alias("predicted_fail"))
+
+
+def reach_probability(draws: int, target: int, chance: float) -> float:
+    """The probability that at least ``target`` of so many independent draws succeed."""
+    if target <= 0 or chance >= 1:
+        return float(draws >= target)
+    if draws < target or chance <= 0:
+        return 0.0
+    # From no success to one less than the target, each term follows from the one before.
+    k = np.arange(1, target)
+    steps = np.log(draws - k + 1) - np.log(k) + np.log(chance) - np.log1p(-chance)
+    logs = draws * np.log1p(-chance) + np.concatenate([[0.0], np.cumsum(steps)])
+    return float(1 - np.exp(logs).sum())
+
+
+def sample_size(target: int, confidence: float, chance: float | None, most: int) -> int | None:
+    """The smallest sample that reaches ``target`` successes with this confidence; None if ``most`` is too small.
+
+    More draws never reach it less often, so the size is found by halving.
+    """
+    if chance is None or reach_probability(most, target, chance) < confidence:
+        return None
+    low, high = max(0, target), most
+    while low < high:
+        middle = (low + high) // 2
+        if reach_probability(middle, target, chance) >= confidence:
+            high = middle
+        else:
+            low = middle + 1
+    return low

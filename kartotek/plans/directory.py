@@ -20,7 +20,7 @@ from kartotek.operators import directory as D
 from kartotek.operators import participants as P
 from kartotek.operators import registry as R
 from kartotek.operators.matching import match_names
-from kartotek.operators.prediction import candidate_features, fit_and_predict
+from kartotek.operators.prediction import candidate_features, cross_fitted, sample_size
 from kartotek.functions.ordering import sample_order
 from kartotek.operators.sorting import running_sum_by_rank, with_position
 from kartotek.plans.documents import PARSE_REGISTRY_DOCS_SQL, store_parsed_replies
@@ -394,15 +394,10 @@ def match_unregistered_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_names(missing.select(C.IDENTIFIER, C.NAME), orgs, stop_tokens=legal_forms)
 
 
-def predict_lookup_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate's estimated probability of ending without a complete address.
-
-    Fitted on four fifths of the candidates (chosen by a hash of the key) and
-    held out on the rest; ``split`` tells which.  The label comes from the
-    full build: a candidate fails when it has no clean registry address.
-    ``sample_rank`` is the candidate's place in sample order and
-    ``expected_in_directory`` the expected directory size of a sample of that
-    many candidates, so a target size reads off as the first rank reaching it.
+def lookup_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's chance of ending without a complete address, stored as a table.
+
+    The label comes from the full build: a candidate fails when it has no clean registry address.
     """
     feed, registry = _inputs(spark, data_dir)
     plan = D.plan_directory(feed, registry)
@@ -428,16 +423,37 @@ def predict_lookup_failure(spark: SparkSession, data_dir: str) -> DataFrame:
         C.IDENTIFIER,
         F.when(F.col("_found") == 1, "found").when(F.col("_404") == 1, "not_found").otherwise("failed").alias("doc_outcome"),
     ).where(F.col(C.IDENTIFIER).isNotNull())
-    predictions = fit_and_predict(candidate_features(labelled, stats, outcomes))
-    # Rank in sample order and the expected directory size when sampling up to
-    # that rank: the sample size for a target is the first rank reaching it.
-    ordered = predictions.withColumn("_order", F.struct(sample_order(C.IDENTIFIER, C.SAMPLE_SEED), C.IDENTIFIER))
+    out = snapshots.new_run_dir(spark, "lookup_predictions")
+    features = candidate_features(labelled, stats, outcomes)
+    stored = snapshots.read_snapshot(spark, snapshots.write_snapshot(features, f"{out}/features"), features.schema)
+    predictions = cross_fitted(stored)
+    return snapshots.read_snapshot(spark, snapshots.write_snapshot(predictions, f"{out}/predictions"), predictions.schema)
+
+
+def predict_lookup_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's chance of failing, and what a sample up to it can be expected to yield.
+
+    ``sample_rank`` is the candidate's place in sample order and ``expected_in_directory`` the expected
+    directory size of a sample of that many candidates.
+    """
+    ordered = lookup_predictions(spark, data_dir).withColumn("_order", F.struct(sample_order(C.IDENTIFIER, C.SAMPLE_SEED), C.IDENTIFIER))
     ranked = with_position(ordered, "_order", "sample_rank").drop("_order")
     return running_sum_by_rank(
         ranked.withColumn("_p_found", 1 - F.col("p_fail")), "sample_rank", "_p_found", "expected_in_directory"
     ).drop("_p_found")
 
 
+def sample_size_for_target(spark: SparkSession, data_dir: str, target: int = 100, confidence: float = 0.95) -> DataFrame:
+    """How many candidates to sample so that the directory gets ``target`` rows with this confidence.
+
+    One row: ``target``, ``confidence``, ``candidates`` (their number), ``expected_yield`` (the mean predicted
+    chance of success) and ``sample_size``, null if there are too few candidates.
+    """
+    found = lookup_predictions(spark, data_dir).agg(F.count(F.lit(1)), F.avg(1 - F.col("p_fail"))).first()
+    row = (target, confidence, found[0], found[1], sample_size(target, confidence, found[1], found[0]))
+    return spark.createDataFrame([row], "target BIGINT, confidence DOUBLE, candidates BIGINT, expected_yield DOUBLE, sample_size BIGINT")
+
+
 def build_directory_from_files(
     spark: SparkSession,
     feed_path: str,
