@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kartotek.llm.storage import stored
-from kartotek.llm.tokens import encoder
+from kartotek.llm.tokens import Encoder
 
 WINDOW_TOKENS = 1024
 HISTORY_TOKENS = 256  # that a window repeats at most, besides the system turn
@@ -162,7 +162,7 @@ def windows(turns: DataFrame, tokenizer: str, size: int = WINDOW_TOKENS, history
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
 
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, block = encoder(tokenizer), None
+        encode, block = Encoder(tokenizer), None
         for whole in batches:
             for batch in (whole.slice(i, BLOCK_TURNS) for i in range(0, len(whole), BLOCK_TURNS)):
                 ids, nos, kinds, roles, texts = (batch[c].to_pylist() for c in ("conv_id", "block", "kind", "role", "text"))

@@ -115,32 +115,35 @@ def near_repeats(lines: DataFrame, classes: DataFrame) -> DataFrame:
     ``lines`` has the ``line`` at each ``place``; ``classes`` has the distinct lines' hashes ``a`` and ``b``,
     the ``first`` place and the keys of their ``halves``.
     """
-    halves = classes.where(F.col("n") >= NEAR_WORDS - 1).select("a", "b", "first", F.explode("halves").alias("half"))
+    halves = classes.where(F.col("n") >= NEAR_WORDS - 1).select("a", "b", "n", "first", F.explode("halves").alias("half"))
     shared = stored(halves.groupBy("half").count().where("count > 1").select("half"), "line-dedup")
-    suspects = having_keys(halves, shared, ["half"]).select("a", "b", F.col("first").alias("place")).distinct()
+    suspects = having_keys(halves, shared, ["half"]).select("a", "b", "n", F.col("first").alias("place")).distinct()
     suspects = stored(suspects, "line-dedup")
     rows = stored(suspects.select(F.col("place.row").alias("row")).distinct(), "line-dedup")
     texts = having_keys(lines, rows, ["row"]).join(suspects, "place")
-    texts = stored(texts.select("place", "a", "b", "line").dropDuplicates(["a", "b"]), "line-dedup")
+    texts = stored(texts.select("place", "a", "b", "n", "line").dropDuplicates(["a", "b"]), "line-dedup")
 
-    variants = stored(_of_lines(texts, ["place", "a", "b"], "variant long, role int", _neighbourhood), "line-dedup")
+    variants = stored(_of_lines(texts, ["place", "a", "b", "n"], "variant long, role int", _neighbourhood), "line-dedup")
     earliest = variants.groupBy("variant").agg(
         *[F.min(F.when(F.col("role") == i, F.col("place"))).alias(f"first{i}") for i in range(3)], F.count(F.lit(1)).alias("rows")
     ).where("rows > 1").drop("rows")
     # A shorter line answers to the longer ones and they to it; replaced words answer to each other.
     other = F.when(F.col("role") == 0, F.col("first1")).when(F.col("role") == 1, F.col("first0")).otherwise(F.col("first2"))
     found = variants.join(earliest, "variant").withColumn("earlier", other).where(F.col("earlier") < F.col("place"))
+    # Where a line's own hash is another's variant, the other is longer by a word.
+    found = found.where(F.col("n") + (F.col("role") == 0).cast("int") >= NEAR_WORDS)
     pairs = found.groupBy("a", "b").agg(F.min("earlier").alias("earlier"))
     words = F.split(F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]+", " ")), " ")
     known = texts.select("place", "a", "b", words.alias("words"))
     before = known.select(F.col("place").alias("earlier"), F.col("words").alias("before"))
     return known.drop("place").join(pairs, ["a", "b"]).join(before, "earlier").where(
-        _one_apart(F.col("words"), F.col("before")) & (F.greatest(F.size("words"), F.size("before")) >= NEAR_WORDS)
-    ).select("a", "b").distinct()
+        _one_apart(F.col("words"), F.col("before"))).select("a", "b").distinct()
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and the columns ``n_lines`` and ``n_removed``.
+def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] = ("n_lines", "n_removed")) -> DataFrame:
+    """``docs`` with repeated lines taken out of ``text``, and how many lines it had and lost.
+
+    ``counts`` names these two columns, which replace any of the same name.
 
     The line at the earliest place stays, by ``doc_id`` and then line number; a null id comes first.  Lines
     without words always stay, and a null text stays null.  Rows that repeat both id
@@ -159,16 +162,25 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("near") | (F.col("place") != F.col("first")))
     removed = repeated.groupBy(F.col("place.row").alias("line_row")).agg(F.collect_set("place.line_no").alias("line_nos"))
 
-    joined = docs.withColumn("line_own", own).join(stored(removed, "line-dedup"), F.col("line_own").eqNullSafe(F.col("line_row")), "left")
+    text = F.col("doc.text")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), own.alias("own"))
+    joined = whole.join(stored(removed, "line-dedup"), F.col("own").eqNullSafe(F.col("line_row")), "left")
     gone = F.coalesce("line_nos", F.array().cast("array<int>"))
-    split = F.split("text", "\n")
+    split = F.split(text, "\n")
     # Lines are marked in order, so that a long text is walked once.
-    kept = F.when(F.size(gone) == 0, F.col("text")).otherwise(F.array_join(F.transform(
+    kept = F.when(F.size(gone) == 0, text).otherwise(F.array_join(F.transform(
         F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), gone)), lambda i: F.get(split, i)), "\n"))
-    out = joined.withColumn("line_kept", kept)
-    columns = {"text": F.col("line_kept"), "n_chars": F.when(F.size(gone) == 0, F.col("n_chars")).otherwise(F.length("line_kept")).cast("long") if "n_chars" in docs.columns else None}
+    out = joined.withColumn("kept", kept)
+
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("kept").alias(name)
+        if name == "n_chars":
+            return F.when(F.size(gone) == 0, F.col("doc.n_chars")).otherwise(F.length("kept")).cast("long").alias(name)
+        return F.col("doc")[name].alias(name)
+
     return out.select(
-        *[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).alias("n_lines"),
-        F.size(gone).alias("n_removed"),
+        *[column(c) for c in docs.columns if c not in counts],
+        F.when(text.isNull(), 0).otherwise(F.size(split)).alias(counts[0]),
+        F.size(gone).alias(counts[1]),
     )

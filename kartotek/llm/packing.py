@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kartotek.llm.storage import stored
-from kartotek.llm.tokens import encoder
+from kartotek.llm.storage import free_name, stored
+from kartotek.llm.tokens import Encoder
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -34,7 +34,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = Encoder(tokenizer)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode.encode(batch["text"]), strict=True):
@@ -80,9 +80,11 @@ def best_fit(fills: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to ``pieces``, whose ``length`` is between 1 and ``size``.
 
-    Pieces in a sequence follow each other without gaps from offset 0.  All columns of ``pieces`` stay.
+    Pieces in a sequence follow each other without gaps from offset 0.  All other columns of
+    ``pieces`` stay.
     """
-    pieces = stored(pieces.withColumn("item", F.monotonically_increasing_id()), "packing")
+    item = free_name(pieces, "item")
+    pieces = stored(pieces.withColumn(item, F.monotonically_increasing_id()), "packing")
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["bin", "shift"], kind="stable")
@@ -93,7 +95,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         return pd.DataFrame({"item": rows["item"], "length": rows["length"], "bin": bins[into[which]],
                              "shift": rows["shift"] + offset[which], "fill": total[into[which]]})
 
-    items = pieces.select("item", "length", F.col("item").alias("bin"), F.lit(0).cast("long").alias("shift"))
+    items = pieces.select(F.col(item).alias("item"), "length", F.col(item).alias("bin"), F.lit(0).cast("long").alias("shift"))
     done = [items.where(F.col("length") == size)]
     rest = items.where(F.col("length") < size)
     count, groups = rest.count(), 0
@@ -114,5 +116,5 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     placed = done[0]
     for more in done[1:]:
         placed = placed.unionByName(more)
-    places = placed.select("item", F.col("bin").alias("sequence_id"), F.col("shift").alias("offset"))
-    return pieces.join(places, "item").drop("item")
+    places = placed.select(F.col("item").alias(item), F.col("bin").alias("sequence_id"), F.col("shift").alias("offset"))
+    return pieces.drop("sequence_id", "offset").join(places, item).drop(item)

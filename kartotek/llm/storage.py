@@ -18,6 +18,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def having_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """The rows of ``df`` whose ``on`` columns occur in the stored table ``keys`` of short keys.
 

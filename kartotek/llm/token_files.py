@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kartotek.llm.storage import stored
-from kartotek.llm.tokens import encoder
+from kartotek.llm.tokens import Encoder
 from kartotek.sources.snapshots import new_run_dir
 
 END_ID = 0
@@ -119,7 +119,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = END_ID, fol
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, encode = TaskContext.get(), encoder(tokenizer)
+        task, encode = TaskContext.get(), Encoder(tokenizer)
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}.tokens"

@@ -2,22 +2,22 @@
 
 Byte-level BPE never merges across the boundary between a visible character
 and white space after it, so a text is the concatenation of its words, each
-with the white space before it.  A process keeps the ids of the words it has
-met, and only new words reach the tokenizer.
+with the white space before it.  An encoder keeps the ids of the words it has
+met, and only new words reach the tokenizer.  It lives as long as its task:
+a worker process that kept it would hold its memory through all later work.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 from kartotek.llm.words import slices, span_hashes
 
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 500_000
 BATCH_CHARS = 10_000
 
 # Lead bytes and second bytes of the white space outside ASCII.  A few visible characters share them;
@@ -44,7 +44,7 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts to ids without special tokens; strings of special tokens are ordinary text."""
+    """Encodes texts to the ids that the tokenizer gives without adding special tokens."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -52,7 +52,6 @@ class Encoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         # Byte-level tokens are spelled with one printable character for each byte.
         spelled = set(ByteLevel.alphabet())
         self.size = self._tokenizer.get_vocab_size()
@@ -118,9 +117,3 @@ class Encoder:
         texts.append(b"".join(run))
         found = self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return np.concatenate([np.array(f.ids, np.uint32) for f in found])
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """The encoder of this process for one tokenizer file."""
-    return Encoder(path)

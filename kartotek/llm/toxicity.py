@@ -133,12 +133,16 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Machine
     return fit([lists[i] for i in order], toxic[order] if lists else np.zeros(0))
 
 
-def score(docs: DataFrame, model: Machine) -> DataFrame:
-    """The rows of ``docs`` with a further column ``toxicity`` between 0 and 1."""
-    schema = T.StructType([*docs.schema.fields, T.StructField("toxicity", T.DoubleType())])
+def score(docs: DataFrame, model: Machine, name: str = "toxicity") -> DataFrame:
+    """The rows of ``docs`` with a further column ``name`` between 0 and 1, which replaces one of the same name.
+
+    A null text scores like an empty one: as a text does of which nothing is known.
+    """
+    docs = docs.drop(name)
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(batch["text"]))], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(batch["text"]))], [*batch.schema.names, name])
 
     return docs.mapInArrow(scored, schema)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 1 << 21  # texts are hashed in slices of about this size to bound memory
+SLICE_BYTES = 1 << 18  # texts are hashed in slices of about this size: a process keeps tables of eight times as much
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)

@@ -9,9 +9,9 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kartotek.llm import chat_windows, manifest, vector_codes
-from kartotek.llm.tokens import Encoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -84,7 +84,7 @@ def test_each_turn_is_learnt_once(spark, monkeypatch, block):
     for conv_id, _, role, text in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):
         ordered.setdefault(conv_id, []).append((role or "", text or ""))
 
-    encoder, seen = Encoder(TOKENIZER)._tokenizer, {}
+    encoder, seen = Tokenizer.from_file(TOKENIZER), {}
     found = chat_windows.windows(turns, TOKENIZER, size=100, history=30).collect()
     for w in sorted(found, key=lambda w: (w.conv_id or 0, w.block, w.window)):
         said = list(chat_windows.turns_of(w.text))
