@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kartotek.llm.tokens import ragged
 from kartotek.llm.words import hashed_words
 
 TRAIN_ROWS = 20_000  # labelled rows that the model is fitted on, drawn by a hash of their ids
 FOLDS = 5  # the rows of fold 0 are never learnt from
 FACTORS = 4
 STEPS, BATCH = 300, 1024
+SOUGHT = 1 << 18  # terms that are looked up at a time
 DECAY, VECTOR_DECAY = 1e-4, 1e-3
 MIN_CHI2 = 15.0  # terms less associated with the labels than this learn carefully
 SURE, CAREFUL = 1e-8, 0.1  # the squared gradient that a term starts with; the larger, the more texts it takes to learn
@@ -60,24 +62,25 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def fit(term_lists: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Machine:
+def fit(values: np.ndarray, edges: np.ndarray, labels: np.ndarray, seed: int = 0) -> Machine:
     """Fit the model to the distinct terms of each text by gradient steps over some texts at a time.
 
-    Every term counts.  Those that do not tell the labels apart by themselves learn in proportion to the
+    Text ``i`` has the terms from place ``edges[i, 0]`` to ``edges[i, 1]`` of ``values``.  Every term counts.
+    Those that do not tell the labels apart by themselves learn in proportion to the
     texts that show it, so that rare ones are not learnt by heart.  Without texts, or with one label only,
     every text gets the share of toxic ones.
     """
     n, toxic = len(labels), int(labels.sum())
-    lists = term_lists if 0 < toxic < n else []
-    terms = np.unique(np.concatenate([*lists, np.zeros(0, np.uint64)]))
+    terms = np.unique(values) if 0 < toxic < n else np.zeros(0, np.uint64)
     share = np.clip(toxic / (n + 1), 1e-6, 1 - 1e-6)
     rng = np.random.default_rng(seed)
     model = Machine(terms, np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS)), np.log(share / (1 - share)))
     if not len(terms):
         return model
-    places = [np.searchsorted(terms, t).astype(np.int32) for t in lists]
-    every = np.concatenate(places)
-    count, both = np.bincount(every), np.bincount(every, np.repeat(labels, [len(t) for t in places]))
+    places = np.concatenate([np.searchsorted(terms, part).astype(np.int32) for part in np.array_split(values, len(values) // SOUGHT + 1)])
+    begin, size = edges[:, 0], edges[:, 1] - edges[:, 0]
+    marked = labels > 0
+    count, both = np.bincount(places), np.bincount(places[ragged(begin[marked], size[marked])], minlength=len(terms))
     spread = count * (n - count) * float(toxic * (n - toxic))
     telling = (spread > 0) & ((both * n - count * float(toxic)) ** 2 * n >= MIN_CHI2 * spread)
     weight_sum, constant_sum = np.where(telling, SURE, CAREFUL), SURE
@@ -87,8 +90,8 @@ def fit(term_lists: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Mach
         if not len(order):
             order = rng.permutation(n)
         some, order = order[:BATCH], order[BATCH:]
-        rows = np.repeat(np.arange(len(some)), [len(places[i]) for i in some])
-        used, at = np.unique(np.concatenate([places[i] for i in some]), return_inverse=True)
+        rows = np.repeat(np.arange(len(some)), size[some])
+        used, at = np.unique(places[ragged(begin[some], size[some])], return_inverse=True)
         weights, vectors = model.weights[used], model.vectors[used]
         sums = np.stack([np.bincount(rows, v[at], len(some)) for v in vectors.T], 1)
         squares = np.bincount(rows, (vectors**2).sum(1)[at], len(some))
@@ -124,13 +127,19 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Machine
             yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int64())), batch["toxic"]], ["terms", "toxic"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int"))
-    table = texts.mapInArrow(distinct_terms, "terms array<long>, toxic int").toArrow()
-    lists = [part.values.to_numpy()[a:b].view(np.uint64) for part in table["terms"].chunks
-             for a, b in zip(part.offsets.to_numpy()[:-1], part.offsets.to_numpy()[1:], strict=True)]
-    toxic = table["toxic"].to_numpy().astype(float)
+    table = texts.mapInArrow(distinct_terms, "terms array<long>, toxic int").toArrow().combine_chunks()
+    if not len(table):
+        return fit(np.zeros(0, np.uint64), np.zeros((0, 2), np.int64), np.zeros(0))
+    lists, toxic = table["terms"].chunk(0), table["toxic"].to_numpy().astype(float)
+    values, offsets = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy().astype(np.int64)
     # Rows arrive in any order; a fixed one makes reruns agree to the last digit.
-    order = np.lexsort((toxic, [t.sum() for t in lists])) if lists else []
-    return fit([lists[i] for i in order], toxic[order] if lists else np.zeros(0))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])[offsets]
+    order = np.lexsort((toxic, np.diff(sums)))
+    model = fit(values, np.stack([offsets[:-1], offsets[1:]], 1)[order], toxic[order])
+    # The Spark driver lives on; the texts' terms need not stay in its memory.
+    del table, lists, values
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score(docs: DataFrame, model: Machine, name: str = "toxicity") -> DataFrame:
