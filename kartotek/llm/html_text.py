@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 TRAIN_PAGES = 200  # pages whose words fill the training layouts
 LAYOUTS, STEPS, UNITS, PATH, NAMES = 600, 150, 12, 12, 2048
 
+# What is not closed must not be looked for again from every later tag, so a tag ends before the next "<".
+_MORE = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)(?=[\s/>]){_MORE}(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<more>{_MORE})>|<[!?][^<>]*+>|(?P<text>[^<]+|<)", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -39,6 +42,12 @@ _HIDDEN_BEFORE_BLOCK = frozenset("title svg select".split())
 _HIDDEN = _HIDDEN_BEFORE_BLOCK | frozenset("noscript template iframe object textarea".split())
 _BLOCK = frozenset("address article aside blockquote body center div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header main nav ol p pre section table ul".split())
 _CLOSED_BY_BLOCK = frozenset(("p", "b", "i", "em", "strong", "span", "font", "a"))
+# Elements whose end tag may be left out end where one of the same kind begins, up to the list or table around them.
+_CELLS, _ROWS, _TERMS = ("td", "th"), ("tr", "td", "th"), ("dt", "dd")
+_SECTIONS = ("thead", "tbody", "tfoot", *_ROWS)
+_ENDS = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _ROWS, "thead": _SECTIONS, "tbody": _SECTIONS, "tfoot": _SECTIONS}
+_AROUND_ITEMS = frozenset("ul ol dl table menu".split())
+NEAREST = 48  # open elements around a block that make up its path
 
 # Names of page parts as they appear in tags, classes and ids: the main text, and everything around it.
 MAIN = (["article"], ["main"], ["main", "article"], ["div.content"], ["div.post", "div.entry-content"], ["div.article-body"], ["section.story"],
@@ -47,68 +56,97 @@ AROUND = (["nav", "ul", "li"], ["div.menu", "ul", "li"], ["header", "div.logo"],
           ["div.footer"], ["div#footer", "div.copyright"], ["aside"], ["div.sidebar"], ["aside.sidebar", "div.widget"], ["div.ad"], ["div.ads"], ["div.advert"],
           ["div.advertisement"], ["div.sponsored"], ["div.promo"], ["div.banner"], ["div.cookie-notice"], ["div.cookie-banner"], ["div.notice"],
           ["div.consent"], ["div.alert"], ["div.popup"], ["form"], ["div.newsletter", "form"], ["form.search"], ["form.login", "div"], ["div.comments", "div.comment"],
-          ["section#comments", "article.comment"], ["ol.comment-list", "li.comment"], ["div.replies", "div.reply"], ["section.comments"], ["div.related", "ul", "li"],
-          ["div.share"], ["div.social"], ["div.breadcrumb"], ["div.tags"], ["div.subscribe"])
+          ["section#comments", "article.comment"], ["ol.comment-list", "li.comment"], ["div.replies", "div.reply"], ["section.comments"], ["div#disqus-thread", "div"],
+          ["div.fb-comments", "div"], ["div.discussion", "div.message"], ["section.responses", "article.response"], ["div.reader-comments", "p"], ["div.related", "ul", "li"],
+          ["div.share"], ["div.social"], ["div.breadcrumb"], ["div.tags"], ["div.subscribe"], ["p.copyright"], ["div.legal"])
+# Names of boxes around a whole page, or most of it, which say nothing about a block.
+WRAPPERS = ([], ["div"], ["div", "div"], ["div.wrapper"], ["div.container", "div.row"], ["div#page", "div.site"], ["div.has-sidebar"], ["div.no-banner", "div"],
+            ["div.with-menu"], ["div.layout", "div.has-header"], ["div.no-comments"], ["table", "tr", "td"])
 
 
 def blocks(page: str | None) -> list[tuple[list[str], str, float]]:
     """``(path, text, share of link text)`` of each text block; null and empty pages have none."""
     found: list[tuple[list[str], str, float]] = []
     open_tags: list[tuple[str, list[str]]] = []
+    count, inner = Counter(), Counter()  # open tags, and those in the element that is not shown
     parts: list[str] = []
     linked = hidden = 0  # hidden: how many tags are open up to and with the element that is not shown
 
+    def begin(tag: str, names: list[str]) -> None:
+        open_tags.append((tag, names))
+        count[tag] += 1
+        inner[tag] += hidden > 0
+
+    def end(left: int) -> None:
+        while len(open_tags) > left:
+            tag = open_tags.pop()[0]
+            count[tag] -= 1
+            inner[tag] -= hidden > 0
+
+    def last(tag: str) -> int:
+        at = len(open_tags) - 1
+        while open_tags[at][0] != tag:
+            at -= 1
+        return at
+
     def flush() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            found.append(([name for _, names in open_tags for name in names], text, min(1.0, linked / len(text))))
+            found.append(([name for _, names in open_tags[-NEAREST:] for name in names], text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
     for token in _TOKEN.finditer(page or ""):
         text, tag = token["text"], (token["tag"] or "").lower()
         if hidden and tag:
-            outer, shut = open_tags[:hidden - 1], token["end"]
-            inside = any(t == tag for t, _ in open_tags[hidden - 1:])
-            if shut and inside:
-                while open_tags.pop()[0] != tag:
-                    pass
+            shut = token["end"]
+            if shut and inner[tag]:
+                end(last(tag))
                 hidden = hidden if len(open_tags) >= hidden else 0
                 continue
             # An element without an end tag ends with the one around it, or where what follows cannot be inside.
-            if (tag not in _INLINE and any(t == tag for t, _ in outer)) if shut else tag == "body" or (
-                    tag in _BLOCK and open_tags[hidden - 1][0] in _HIDDEN_BEFORE_BLOCK and all(t != "foreignobject" for t, _ in open_tags[hidden:])):
-                del open_tags[hidden - 1:]
+            if (tag not in _INLINE and count[tag] > inner[tag]) if shut else tag == "body" or (
+                    tag in _BLOCK and open_tags[hidden - 1][0] in _HIDDEN_BEFORE_BLOCK and not inner["foreignobject"]):
+                end(hidden - 1)
                 hidden = 0
             else:
                 if not shut and tag not in _VOID and not token["more"].endswith("/"):
-                    open_tags.append((tag, []))
+                    begin(tag, [])
                 continue
         if text is not None:
             if hidden:
                 continue
             parts.append(text)
-            if any(t == "a" for t, _ in open_tags):
+            if count["a"]:
                 linked += len(text)
         elif tag == "br":
             parts.append(" ")
         elif tag in _HIDDEN:
             if not token["end"] and not token["more"].endswith("/"):
-                open_tags.append((tag, []))
+                begin(tag, [])
                 hidden = len(open_tags)
+                inner.clear()
+                inner[tag] = 1
         elif tag:
             if tag not in _INLINE:
                 flush()
                 while not token["end"] and open_tags and open_tags[-1][0] in _CLOSED_BY_BLOCK:
-                    open_tags.pop()
+                    end(len(open_tags) - 1)
             if token["end"]:
-                if any(t == tag for t, _ in open_tags):
-                    while open_tags.pop()[0] != tag:
-                        pass
+                if count[tag]:
+                    end(last(tag))
             elif tag not in _VOID:
-                named = " ".join("".join(x) for x in _NAMED.findall(token["more"])).lower()
-                open_tags.append((tag, [] if tag in _INLINE else [tag, *(f".{w}" for w in re.findall(r"[a-z]+", named))]))
+                before = _ENDS.get(tag, ())
+                if any(count[t] for t in before):
+                    at = left = len(open_tags)
+                    while at and open_tags[at - 1][0] not in _AROUND_ITEMS:
+                        at -= 1
+                        left = at if open_tags[at][0] in before else left
+                    end(left)
+                # The whole page is inside these two, so their names tell no block from another.
+                named = "" if tag in ("html", "body") else " ".join("".join(x) for x in _NAMED.findall(token["more"])).lower()
+                begin(tag, [] if tag in _INLINE else [tag, *(f".{w}" for w in re.findall(r"[a-z]+", named))])
     flush()
     return found
 
@@ -195,17 +233,21 @@ class Labeller:
 
 
 def _layout(rng: np.random.Generator, words: list[str]) -> tuple[list, np.ndarray]:
-    """A made-up page: parts around the main text in random order, with the label of each block."""
+    """A made-up page: parts around the main text in random order, with the label of each block.
+
+    Some pages have no classes or ids at all.
+    """
+    wrapper, plain = WRAPPERS[rng.integers(0, len(WRAPPERS))], rng.random() < 0.1
 
     def text(low: int, high: int) -> str:
         at = rng.integers(0, len(words), int(np.exp(rng.uniform(np.log(low), np.log(high)))))
         return " ".join(words[i] for i in at) + rng.choice(["", "."])
 
     def path(parts: list[str], last: str) -> list[str]:
-        names = ["html", "body", *(["div"] * int(rng.integers(0, 3)))]
-        for part in parts:
+        names = ["html", "body"]
+        for part in [*wrapper, *parts]:
             tag, *more = re.split(r"[.#-]", part)
-            names += [tag, *(f".{w}" for w in more)]
+            names += [tag, *(f".{w}" for w in more if not plain)]
         return names + ([last] if last else [])
 
     page, labels = [], []
@@ -231,8 +273,10 @@ def _layout(rng: np.random.Generator, words: list[str]) -> tuple[list, np.ndarra
 
 def train(pages: DataFrame, sample: int = TRAIN_PAGES, seed: int = 0) -> Labeller:
     """Train on layouts filled with words of at most ``sample`` pages, chosen by a hash of their ids."""
-    rows = pages.where(F.length("html") > 0).orderBy(F.xxhash64("page_id"), "html").limit(sample).select("html").collect()
-    words = [w for (page,) in rows for _, text, _ in blocks(page) for w in text.split()] or ["word"]
+    # The ids are chosen first, so that no other page leaves its task.
+    chosen = pages.where(F.length("html") > 0).select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
+    rows = pages.join(F.broadcast(chosen), "page_id").groupBy("page_id").agg(F.min("html")).collect()
+    words = [w for _, page in sorted(rows) for _, text, _ in blocks(page) for w in text.split()] or ["word"]
     rng, model = np.random.default_rng(seed), Labeller(seed)
     made = [_layout(rng, words) for _ in range(LAYOUTS)]
     inputs, labels = [_features(page) for page, _ in made], [one for _, one in made]
