@@ -1,15 +1,17 @@
 """Fingerprints of documents that show how much of two versions is the same.
 
 A paragraph is cut into pieces of a few words, and the pieces' digests go into
-an invertible Bloom lookup sketch: each digest is added to one cell in each
-of three parts, and a cell keeps the number and the exclusive-or of its
-digests.  Subtracting two sketches leaves the digests that differ; a cell that
-holds one of them alone gives it up, which frees others, until all are
-recovered.  If that gets stuck, the texts are sketched again in larger tables.
-
-A long text enters a fixed share of its digests, chosen by the digests
-themselves, so a sketch stays small and two versions choose alike.  Everything
-here is made of Spark's own column functions.
+invertible Bloom lookup sketches: each digest is added to one cell in each of
+three parts, and a cell keeps the number and the exclusive-or of its digests.
+Subtracting two sketches leaves the digests that differ; a cell that holds one
+of them alone gives it up, which frees others, until all are recovered.  If
+that gets stuck, the texts are sketched again in larger tables.
+
+A piece ends after a word with certain last letters, so a word that is put in
+or taken out changes the piece around it and no other.  Every piece counts: a
+long text has as many small sketches as it needs, and its digests are dealt to
+them by their leading bits, so two versions deal alike.  Everything here is
+made of Spark's own column functions.
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIECE = r"(?:[^\x20\x09-\x0D]+[\x20\x09]*){1,4}"
-SAMPLED = 24  # digests that a sketch holds at most, about
-PART_CELLS = 24  # cells in each of the three parts
+# Words end at white space.  A piece ends with the first word that has one of these last characters, at the end of
+# a line, or after 16 words.
+_WORD, _GAP, _LAST = r"[^\x20\x09-\x0D]", r"[\x20\x09]", r"[dgkoy.!?]"
+PIECE = rf"(?:{_WORD}++{_GAP}++){{0,15}}?{_WORD}*{_LAST}(?!{_WORD})|(?:{_WORD}++{_GAP}*+){{1,16}}"
+HELD = 12  # digests that a sketch holds at most, on average
+PART_CELLS = 10  # cells in each of the three parts
 ROUNDS = 12
 RETRIES = 2  # tables of twice, then four times the size
 BUCKET_ROWS = 2_000
@@ -41,23 +46,39 @@ def _checked(payload: Column) -> Column:
 
 
 def digests(text: Column) -> Column:
-    """The distinct digests of the pieces of a text, in no stated order."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: _checked(F.xxhash64(F.rtrim(p)))))
+    """The distinct digests of the pieces of a text, in ascending order."""
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    return F.sort_array(F.array_distinct(F.transform(pieces, lambda p: _checked(F.xxhash64(F.rtrim(p))))))
 
 
 def level(found: Column) -> Column:
-    """How often the digests are halved to leave about ``SAMPLED``."""
-    return F.greatest(F.lit(0), F.ceil(F.log2(F.size(found) / F.lit(float(SAMPLED))))).cast("int")
+    """How often the digests are halved to leave at most ``HELD`` for a sketch."""
+    return F.greatest(F.lit(0), F.ceil(F.log2(F.size(found) / F.lit(float(HELD))))).cast("int")
 
 
-def sampled(found: Column, depth: Column) -> Column:
-    return F.filter(found, lambda d: F.shiftrightunsigned(d, 44) % F.pow(F.lit(2), depth).cast("long") == 0)
+def dealt(found: Column, depth: Column) -> Column:
+    """The digests in ``2 ** depth`` lists by their leading bits.
+
+    They are in order, so a list lies between the places where two limits would stand; each place is
+    found by halving.
+    """
+    steps = F.transform(F.sequence(F.floor(F.log2(F.size(found) + F.lit(1.0))).cast("int"), F.lit(0), F.lit(-1)), lambda i: F.call_function("shiftleft", F.lit(1), i))
+
+    def place(i: Column, steps: Column) -> Column:
+        first = i.cast("bigint") - F.call_function("shiftleft", F.lit(1).cast("bigint"), depth - 1)
+        return _let(F.call_function("shiftleft", first, 64 - depth), lambda limit: F.aggregate(
+            steps, F.lit(0), lambda at, s: F.when(F.get(found, at + s - 1) < limit, at + s).otherwise(at)))
+
+    lists = F.call_function("shiftleft", F.lit(1), depth)
+    places = F.concat(F.array(F.lit(0)), _let(steps, lambda some: F.transform(F.sequence(F.lit(1), lists - 1), lambda i: place(i, some))), F.array(F.size(found)))
+    cut = _let(places, lambda at: F.transform(F.sequence(F.lit(0), lists - 1), lambda i: F.slice(found, F.get(at, i) + 1, F.get(at, i + 1) - F.get(at, i))))
+    return F.when(depth == 0, F.array(found)).otherwise(cut)
 
 
 def _placed(key: Column, part: int) -> Column:
     """A digest with the three cells it belongs to, one in each part."""
     return F.struct(key.alias("key"), *[
-        ((F.shiftrightunsigned(key, shift) % part).cast("int") + i * part).alias(f"at{i}") for i, shift in enumerate((16, 29, 40))
+        ((F.shiftrightunsigned(key, shift) % part).cast("int") + i * part).alias(f"at{i}") for i, shift in enumerate((16, 24, 32))
     ])
 
 
@@ -82,73 +103,81 @@ def sketch(found: Column, part: int = PART_CELLS) -> Column:
 
 
 def differing(one: Column, other: Column, part: int) -> Column:
-    """``(only_one, only_other)``: how many digests only one of the sketches holds; null if some stay hidden."""
+    """How many digests only one of the two sketches holds; null if some stay hidden."""
 
     def pure(c: Column, i: Column) -> Column:
         return (F.abs(c["n"]) == 1) & (_checked(c["key"]) == c["key"]) & _is_in(_placed(c["key"], part), i)
 
     def peel(state: Column, _: Column) -> Column:
         found = F.transform(F.array_distinct(F.filter(state["cells"], pure)), lambda c: F.struct(c["n"].alias("n"), _placed(c["key"], part).alias("d")))
-        return _let(found, lambda alone: F.struct(
-            F.when(F.size(alone) == 0, state["cells"]).otherwise(F.transform(state["cells"], lambda c, i: F.aggregate(
+        return _let(found, lambda alone: F.when(F.size(alone) == 0, state).otherwise(F.struct(
+            F.transform(state["cells"], lambda c, i: F.aggregate(
                 alone, c, lambda left, one: F.when(_is_in(one["d"], i), _cell(
-                    left["n"] - one["n"], left["key"].bitwiseXOR(one["d"]["key"]))).otherwise(left)))).alias("cells"),
-            (state["a"] + F.size(F.filter(alone, lambda one: one["n"] == 1))).alias("a"),
-            (state["b"] + F.size(F.filter(alone, lambda one: one["n"] == -1))).alias("b"),
-        ))
+                    left["n"] - one["n"], left["key"].bitwiseXOR(one["d"]["key"]))).otherwise(left))).alias("cells"),
+            (state["found"] + F.size(alone)).alias("found"),
+        )))
 
     difference = F.zip_with(one, other, lambda x, y: _cell(x["n"] - y["n"], x["key"].bitwiseXOR(y["key"])))
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("a"), F.lit(0).alias("b"))
     return F.aggregate(
-        F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel,
-        lambda end: F.when(~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), F.struct(end["a"], end["b"])),
+        F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(difference.alias("cells"), F.lit(0).alias("found")), peel,
+        lambda end: F.when(~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), end["found"]),
     )
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """The share of digests that two fingerprints have in common, from 0 to 1; 1 for two empty ones.
+def sketches(found: Column, depth: Column) -> Column:
+    """Each list of digests with its sketch."""
+    return F.transform(dealt(found, depth), lambda some: F.struct(some.alias("kept"), sketch(some).alias("cells")))
 
-    A fingerprint is a struct of ``depth``, ``kept`` (its digests) and ``cells``.
-    """
 
-    def share(found: Column, size: Column) -> Column:
-        return _let(found, lambda f: F.when(size == 0, 1.0).otherwise(1 - (f["a"] + f["b"]) / size))
+def likeness(one: Column, other: Column) -> Column:
+    """The share of digests that two fingerprints have in common, from 0 to 1; 1 for two empty ones."""
 
-    def again(pair: Column) -> Column:
-        a, b = pair["a"], pair["b"]
-        size = F.size(a) + F.size(b)
-        parts = [PART_CELLS * 2**i for i in range(RETRIES + 1)]
-        attempts = [share(differing(sketch(a, part), sketch(b, part), part), size) for part in parts]
-        # Whatever no table could resolve is compared digest by digest.
-        return F.coalesce(*attempts, F.when(size == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / size))
+    def unlike(a: Column, b: Column) -> Column:
+        larger = [PART_CELLS * 2**i for i in range(1, RETRIES + 1)]
+        return F.coalesce(
+            differing(a["cells"], b["cells"], PART_CELLS),
+            *[differing(sketch(a["kept"], part), sketch(b["kept"], part), part) for part in larger],
+            # Whatever no table could resolve is compared digest by digest.
+            F.size(F.array_except(a["kept"], b["kept"])) + F.size(F.array_except(b["kept"], a["kept"])),
+        )
 
-    size = F.size(one["kept"]) + F.size(other["kept"])
-    first = F.when(one["depth"] == other["depth"], share(differing(one["cells"], other["cells"], PART_CELLS), size))
-    # Sketches of different depths are made again at the greater one, as are those that got stuck.
     depth = F.greatest(one["depth"], other["depth"])
-    return F.coalesce(first, _let(F.struct(sampled(one["kept"], depth).alias("a"), sampled(other["kept"], depth).alias("b")), again))
+
+    def at(print_: Column) -> Column:
+        # A text with fewer sketches than the other is sketched again in as many.
+        return F.when(print_["depth"] == depth, print_["sketches"]).otherwise(sketches(print_["digests"], depth))
+
+    pairs = F.zip_with(at(one), at(other), unlike)
+    size = F.size(one["digests"]) + F.size(other["digests"])
+    return F.when(size == 0, 1.0).otherwise(1 - F.aggregate(pairs, F.lit(0), lambda total, n: total + n) / size)
 
 
 def fingerprinted(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds the fingerprint of the column ``text`` as the struct column ``name``."""
-    found = df.withColumn(name, digests(F.col(text)))
-    found = found.withColumn(name, F.struct(level(F.col(name)).alias("depth"), F.col(name).alias("all")))
-    found = found.withColumn(name, F.struct(F.col(name)["depth"].alias("depth"), sampled(F.col(name)["all"], F.col(name)["depth"]).alias("kept")))
-    return found.withColumn(name, F.struct(F.col(name)["depth"].alias("depth"), F.col(name)["kept"].alias("kept"), sketch(F.col(name)["kept"]).alias("cells")))
+    """Adds the fingerprint of the column ``text`` as the struct column ``name``; a null text is an empty one.
+
+    It holds the ``digests``, the ``depth`` to which they are dealt, and their ``sketches``.
+    """
+    # As one expression, in which each part is computed once.
+    return df.withColumn(name, _let(digests(F.coalesce(F.col(text), F.lit(""))), lambda found: _let(level(found), lambda depth: F.struct(
+        found.alias("digests"), depth.alias("depth"), sketches(found, depth).alias("sketches")))))
 
 
 def printed(fingerprint: Column) -> Column:
-    """A fingerprint as text: its depth, then the number and key of each cell; an empty cell is empty."""
-    cells = F.transform(fingerprint["cells"], lambda c: F.when(c["n"] == 0, "").otherwise(F.concat(c["n"].cast("string"), F.lit(":"), F.hex(c["key"]))))
-    return F.concat(fingerprint["depth"].cast("string"), F.lit("|"), F.array_join(cells, ","))
+    """A fingerprint as text: the number and key of each cell, sketch by sketch; an empty cell is empty."""
+
+    def cell(c: Column) -> Column:
+        return F.when(c["n"] == 0, "").otherwise(F.concat(c["n"].cast("string"), F.lit(":"), F.hex(c["key"])))
 
+    return F.array_join(F.transform(fingerprint["sketches"], lambda s: F.array_join(F.transform(s["cells"], cell), ",")), "|")
 
-def with_next(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+
+def with_next(df: DataFrame, columns: list[str], name: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Adds the struct ``name`` of the next row's ``columns`` in descending ``doc_id`` order.
 
     After the last row comes the first again; rows with equal ids follow each other by ``text``, and null
     ids stand last.  The rows are dealt by ranges of the id, and each range also gets the row that follows
-    its last, so they move once.  At most ``MAX_BUCKETS`` limits reach the Spark driver.
+    its last, so they move once; ``prepare`` adds what need not move.  At most ``MAX_BUCKETS`` limits reach
+    the Spark driver.
     """
     ids = df.select("doc_id")
     buckets = min(MAX_BUCKETS, ids.count() // BUCKET_ROWS + 1)
@@ -171,30 +200,8 @@ def with_next(df: DataFrame, columns: list[str], name: str) -> DataFrame:
         F.array(F.struct(F.col("_own").alias("bucket"), F.lit(False).alias("guest")),
                 F.struct(F.get(befores, F.col("_own")).alias("bucket"), F.lit(True).alias("guest"))),
     ).otherwise(F.array(F.struct(F.col("_own").alias("bucket"), F.lit(False).alias("guest"))))))
-    order = Window.partitionBy("_place.bucket").orderBy("_place.guest", F.col("doc_id").desc_nulls_last(), "text")
-    found = placed.withColumn(name, F.lead(F.struct(*columns)).over(order)).where(~F.col("_place.guest"))
-    return found.withColumn(name, F.coalesce(name, F.struct(*columns))).drop("_own", "_place")
-
-
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprints of the texts of ``docs(doc_id, text)`` and of an edited version of each.
-
-    The edit replaces the last third of the text by as much of the next document's beginning.  A null
-    text is an empty one; the result has one row for each row of ``docs``.
-    """
-    own = fingerprinted(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "own")
-    both = with_next(own, ["text", "own"], "next")
-    size = F.length("text")
-    cut = F.floor(size / 3).cast("int")
-    edited = both.withColumn("edited_text", F.concat(
-        F.substring("text", F.lit(1), size - cut), F.substring(F.col("next.text"), F.lit(1), cut)))
-    edited = fingerprinted(edited, "edited_text", "edited")
-    return edited.select(
-        "doc_id",
-        size.cast("long").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        printed(F.col("own")).alias("fingerprint"),
-        printed(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next.own")).alias("near_next"),
-    )
+    placed = placed.select("*", F.col("_place.bucket").alias("_bucket"), F.col("_place.guest").alias("_guest")).drop("_own", "_place")
+    order = ["_guest", F.col("doc_id").desc_nulls_last(), "text"]
+    together = prepare(placed.repartition("_bucket").sortWithinPartitions("_bucket", *order))
+    found = together.withColumn(name, F.lead(F.struct(*columns)).over(Window.partitionBy("_bucket").orderBy(*order))).where(~F.col("_guest"))
+    return found.withColumn(name, F.coalesce(name, F.struct(*columns))).drop("_bucket", "_guest")

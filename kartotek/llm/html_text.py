@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PLAIN = 0.1  # of the layouts have neither classes nor ids
 TRAIN_PAGES = 200  # pages whose words fill the training layouts
 LAYOUTS, STEPS, UNITS, PATH, NAMES = 600, 150, 12, 12, 2048
 
@@ -58,7 +59,7 @@ AROUND = (["nav", "ul", "li"], ["div.menu", "ul", "li"], ["header", "div.logo"],
           ["div.consent"], ["div.alert"], ["div.popup"], ["form"], ["div.newsletter", "form"], ["form.search"], ["form.login", "div"], ["div.comments", "div.comment"],
           ["section#comments", "article.comment"], ["ol.comment-list", "li.comment"], ["div.replies", "div.reply"], ["section.comments"], ["div#disqus-thread", "div"],
           ["div.fb-comments", "div"], ["div.discussion", "div.message"], ["section.responses", "article.response"], ["div.reader-comments", "p"], ["div.related", "ul", "li"],
-          ["div.share"], ["div.social"], ["div.breadcrumb"], ["div.tags"], ["div.subscribe"], ["p.copyright"], ["div.legal"])
+          ["div.share"], ["div.social"], ["div.breadcrumb"], ["div.tags"], ["div.subscribe"], ["p.copyright"], ["div.legal"], ["header"], ["header"], ["header", "div"])
 # Names of boxes around a whole page, or most of it, which say nothing about a block.
 WRAPPERS = ([], ["div"], ["div", "div"], ["div.wrapper"], ["div.container", "div.row"], ["div#page", "div.site"], ["div.has-sidebar"], ["div.no-banner", "div"],
             ["div.with-menu"], ["div.layout", "div.has-header"], ["div.no-comments"], ["table", "tr", "td"])
@@ -237,7 +238,7 @@ def _layout(rng: np.random.Generator, words: list[str]) -> tuple[list, np.ndarra
 
     Some pages have no classes or ids at all.
     """
-    wrapper, plain = WRAPPERS[rng.integers(0, len(WRAPPERS))], rng.random() < 0.1
+    wrapper, plain = WRAPPERS[rng.integers(0, len(WRAPPERS))], rng.random() < PLAIN
 
     def text(low: int, high: int) -> str:
         at = rng.integers(0, len(words), int(np.exp(rng.uniform(np.log(low), np.log(high)))))

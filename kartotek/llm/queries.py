@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from kartotek.llm import (
     exact_dedup,
-    fingerprints,
     html_text,
     line_dedup,
     lm_scoring,
@@ -71,11 +70,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike each document is to an edited version of itself and to the next document."""
-    return fingerprints.edited_fingerprints(documents(spark, data_dir))
-
-
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that an earlier place has, word for word or one word apart."""
     docs = documents(spark, data_dir).select("doc_id", "text")
