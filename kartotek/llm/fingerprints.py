@@ -202,6 +202,7 @@ def with_next(df: DataFrame, columns: list[str], name: str, prepare: Callable[[D
     ).otherwise(F.array(F.struct(F.col("_own").alias("bucket"), F.lit(False).alias("guest"))))))
     placed = placed.select("*", F.col("_place.bucket").alias("_bucket"), F.col("_place.guest").alias("_guest")).drop("_own", "_place")
     order = ["_guest", F.col("doc_id").desc_nulls_last(), "text"]
-    together = prepare(placed.repartition("_bucket").sortWithinPartitions("_bucket", *order))
+    # As many tasks as ranges: by their size alone, Spark would put far too much work into one.
+    together = prepare(placed.repartition(buckets, "_bucket").sortWithinPartitions("_bucket", *order))
     found = together.withColumn(name, F.lead(F.struct(*columns)).over(Window.partitionBy("_bucket").orderBy(*order))).where(~F.col("_guest"))
     return found.withColumn(name, F.coalesce(name, F.struct(*columns))).drop("_bucket", "_guest")
