@@ -8,10 +8,12 @@ of them alone gives it up, which frees others, until all are recovered.  If
 that gets stuck, the texts are sketched again in larger tables.
 
 A piece ends after a word with certain last letters, so a word that is put in
-or taken out changes the piece around it and no other.  Every piece counts: a
-long text has as many small sketches as it needs, and its digests are dealt to
-them by their leading bits, so two versions deal alike.  Everything here is
-made of Spark's own column functions.
+or taken out changes the piece around it and few others.  The first pieces of
+a text are short, so that short texts have several; later ones are longer.  A
+digest holds the number of its words, so what peeling recovers also tells how
+many words differ.  Every piece counts: a long text has as many small sketches
+as it needs, and its digests are dealt to them by their leading bits, so two
+versions deal alike.  Everything here is made of Spark's own column functions.
 """
 
 from __future__ import annotations
@@ -21,14 +23,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Words end at white space.  A piece ends with the first word that has one of these last characters, at the end of
-# a line, or after 16 words.
-_WORD, _GAP, _LAST = r"[^\x20\x09-\x0D]", r"[\x20\x09]", r"[dgkoy.!?]"
-PIECE = rf"(?:{_WORD}++{_GAP}++){{0,15}}?{_WORD}*{_LAST}(?!{_WORD})|(?:{_WORD}++{_GAP}*+){{1,16}}"
+# Words end at white space.
+_WORD, _GAP = r"[^\x20\x09-\x0D]", r"[\x20\x09]"
+
+
+def _piece(last: str, most: int) -> str:
+    """Matches words up to the first that ends with one of these characters, the end of a line, or ``most`` words."""
+    return rf"(?:(?:{_WORD}++{_GAP}++){{0,{most - 1}}}?{_WORD}*{last}(?!{_WORD})|(?:{_WORD}++{_GAP}*+){{1,{most}}})"
+
+
+SHORT, LONG = _piece(r"[dgkoy.!?]", 16), _piece(r"[gk.!?]", 48)
+HEAD = rf"\A(?:\s*+{SHORT}){{0,8}}+"  # the part of a text that is cut into short pieces
 HELD = 12  # digests that a sketch holds at most, on average
-PART_CELLS = 10  # cells in each of the three parts
+PARTS = (10, 15, 20)  # cells in each of the three parts; the larger tables are for what the first can't resolve
 ROUNDS = 12
-RETRIES = 2  # tables of twice, then four times the size
 BUCKET_ROWS = 2_000
 MAX_BUCKETS = 10_000
 
@@ -41,14 +49,26 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _checked(payload: Column) -> Column:
-    """A digest: 48 bits of the hash and 16 bits computed from them, so a mixture of several shows."""
+    """A digest: 42 bits of the hash, 6 for the number of words, and 16 computed from these, so a mixture of several shows."""
     return payload.bitwiseAND(F.lit(~0xFFFF)).bitwiseOR(F.xxhash64(payload.bitwiseAND(F.lit(~0xFFFF))).bitwiseAND(F.lit(0xFFFF)))
 
 
+def _words(digest: Column) -> Column:
+    """The number of words in the piece of a digest."""
+    return F.shiftrightunsigned(digest, 16).bitwiseAND(F.lit(63))
+
+
+def _digest(piece: Column) -> Column:
+    words = F.size(F.split(piece, rf"{_GAP}+")).cast("long")
+    return _checked(F.xxhash64(piece).bitwiseAND(F.lit(~0x3FFFFF)).bitwiseOR(F.call_function("shiftleft", words, F.lit(16))))
+
+
 def digests(text: Column) -> Column:
     """The distinct digests of the pieces of a text, in ascending order."""
-    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
-    return F.sort_array(F.array_distinct(F.transform(pieces, lambda p: _checked(F.xxhash64(F.rtrim(p))))))
+    pieces = _let(F.regexp_extract(text, HEAD, 0), lambda head: F.concat(
+        F.regexp_extract_all(head, F.lit(SHORT), F.lit(0)),
+        F.regexp_extract_all(F.substring(text, F.length(head) + 1, F.length(text)), F.lit(LONG), F.lit(0))))
+    return F.sort_array(F.array_distinct(F.transform(pieces, lambda p: _let(F.trim(p, F.lit(" \t")), _digest))))
 
 
 def level(found: Column) -> Column:
@@ -75,70 +95,79 @@ def dealt(found: Column, depth: Column) -> Column:
     return F.when(depth == 0, F.array(found)).otherwise(cut)
 
 
-def _placed(key: Column, part: int) -> Column:
-    """A digest with the three cells it belongs to, one in each part."""
-    return F.struct(key.alias("key"), *[
-        ((F.shiftrightunsigned(key, shift) % part).cast("int") + i * part).alias(f"at{i}") for i, shift in enumerate((16, 24, 32))
-    ])
-
-
-def _is_in(placed: Column, cell: Column) -> Column:
-    return (placed["at0"] == cell) | (placed["at1"] == cell) | (placed["at2"] == cell)
+def _cells_of(key: Column, part: int) -> Column:
+    """The three cells of a digest, one in each part, as bits of a number."""
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), (F.shiftrightunsigned(key, shift) % part).cast("int") + i * part) for i, shift in enumerate((22, 32, 42))]
+    return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
 
 
 def _cell(n: Column, key: Column) -> Column:
     return F.struct(n.alias("n"), key.alias("key")).cast(_CELL)
 
 
-def sketch(found: Column, part: int = PART_CELLS) -> Column:
+def _bits(part: int) -> Column:
+    return F.array(*[F.lit(1 << i).cast("long") for i in range(3 * part)])
+
+
+def sketch(found: Column, part: int = PARTS[0]) -> Column:
     """The cells of the table that holds these digests."""
-    return _let(F.transform(found, lambda d: _placed(d, part)), lambda placed: F.transform(
-        F.sequence(F.lit(0), F.lit(3 * part - 1)),
-        lambda cell: F.aggregate(
-            placed,
-            _cell(F.lit(0), F.lit(0).cast("long")),
-            lambda c, d: F.when(_is_in(d, cell), _cell(c["n"] + 1, c["key"].bitwiseXOR(d["key"]))).otherwise(c),
-        ),
-    ))
+    placed = F.transform(found, lambda d: F.struct(d.alias("key"), _cells_of(d, part).alias("cells")))
+    return _let(placed, lambda all_: F.transform(_bits(part), lambda bit: F.aggregate(
+        F.filter(all_, lambda d: d["cells"].bitwiseAND(bit) != 0),
+        _cell(F.lit(0), F.lit(0).cast("long")),
+        lambda c, d: _cell(c["n"] + 1, c["key"].bitwiseXOR(d["key"])),
+    )))
 
 
 def differing(one: Column, other: Column, part: int) -> Column:
-    """How many digests only one of the two sketches holds; null if some stay hidden."""
+    """How many words the digests have that only one of the two sketches holds; null if some stay hidden."""
+
+    def pure(c: Column) -> Column:
+        return (F.abs(c["n"]) == 1) & (_checked(c["key"]) == c["key"])
 
-    def pure(c: Column, i: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (_checked(c["key"]) == c["key"]) & _is_in(_placed(c["key"], part), i)
+    def without(cells: Column, alone: Column) -> Column:
+        return F.zip_with(cells, _bits(part), lambda c, bit: F.aggregate(
+            F.filter(alone, lambda d: d["cells"].bitwiseAND(bit) != 0), c,
+            lambda left, d: _cell(left["n"] - d["n"], left["key"].bitwiseXOR(d["key"]))))
 
     def peel(state: Column, _: Column) -> Column:
-        found = F.transform(F.array_distinct(F.filter(state["cells"], pure)), lambda c: F.struct(c["n"].alias("n"), _placed(c["key"], part).alias("d")))
-        return _let(found, lambda alone: F.when(F.size(alone) == 0, state).otherwise(F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                alone, c, lambda left, one: F.when(_is_in(one["d"], i), _cell(
-                    left["n"] - one["n"], left["key"].bitwiseXOR(one["d"]["key"]))).otherwise(left))).alias("cells"),
-            (state["found"] + F.size(alone)).alias("found"),
+        found = F.transform(F.array_distinct(F.filter(state["cells"], pure)), lambda c: F.struct(
+            c["n"].alias("n"), c["key"].alias("key"), _cells_of(c["key"], part).alias("cells")))
+        return F.when(state["stuck"], state).otherwise(_let(found, lambda alone: F.struct(
+            F.when(F.size(alone) == 0, state["cells"]).otherwise(without(state["cells"], alone)).alias("cells"),
+            F.aggregate(alone, state["words"], lambda total, d: total + _words(d["key"])).alias("words"),
+            (F.size(alone) == 0).alias("stuck"),
         )))
 
     difference = F.zip_with(one, other, lambda x, y: _cell(x["n"] - y["n"], x["key"].bitwiseXOR(y["key"])))
+    start = F.struct(difference.alias("cells"), F.lit(0).cast("long").alias("words"), F.lit(False).alias("stuck"))
     return F.aggregate(
-        F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(difference.alias("cells"), F.lit(0).alias("found")), peel,
-        lambda end: F.when(~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), end["found"]),
+        F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel,
+        lambda end: F.when(~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), end["words"]),
     )
 
 
+def _total(found: Column) -> Column:
+    return F.aggregate(found, F.lit(0).cast("long"), lambda total, d: total + _words(d))
+
+
 def sketches(found: Column, depth: Column) -> Column:
     """Each list of digests with its sketch."""
     return F.transform(dealt(found, depth), lambda some: F.struct(some.alias("kept"), sketch(some).alias("cells")))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of digests that two fingerprints have in common, from 0 to 1; 1 for two empty ones."""
+    """The share of words in pieces that two fingerprints have in common, from 0 to 1; 1 for two empty ones.
+
+    A piece that a text repeats counts once.
+    """
 
     def unlike(a: Column, b: Column) -> Column:
-        larger = [PART_CELLS * 2**i for i in range(1, RETRIES + 1)]
         return F.coalesce(
-            differing(a["cells"], b["cells"], PART_CELLS),
-            *[differing(sketch(a["kept"], part), sketch(b["kept"], part), part) for part in larger],
+            differing(a["cells"], b["cells"], PARTS[0]),
+            *[differing(sketch(a["kept"], part), sketch(b["kept"], part), part) for part in PARTS[1:]],
             # Whatever no table could resolve is compared digest by digest.
-            F.size(F.array_except(a["kept"], b["kept"])) + F.size(F.array_except(b["kept"], a["kept"])),
+            _total(F.array_except(a["kept"], b["kept"])) + _total(F.array_except(b["kept"], a["kept"])),
         )
 
     depth = F.greatest(one["depth"], other["depth"])
@@ -148,8 +177,8 @@ def likeness(one: Column, other: Column) -> Column:
         return F.when(print_["depth"] == depth, print_["sketches"]).otherwise(sketches(print_["digests"], depth))
 
     pairs = F.zip_with(at(one), at(other), unlike)
-    size = F.size(one["digests"]) + F.size(other["digests"])
-    return F.when(size == 0, 1.0).otherwise(1 - F.aggregate(pairs, F.lit(0), lambda total, n: total + n) / size)
+    words = _total(one["digests"]) + _total(other["digests"])
+    return F.when(words == 0, 1.0).otherwise(1 - F.aggregate(pairs, F.lit(0).cast("long"), lambda total, n: total + n) / words)
 
 
 def fingerprinted(df: DataFrame, text: str, name: str) -> DataFrame:
