@@ -122,9 +122,9 @@ def fuzzy_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of registry addresses that denote the same place.
 
     One row per clean registry address: its normalised street key and house
-    number, the cluster's smallest organisation number and the cluster size.
+    numbers, the cluster's smallest organisation number and the cluster size.
     """
     clean = clean_addresses_plan(spark, data_dir)
     return address_clusters(clean).select(
-        C.IDENTIFIER, "adresse", "postnummer", "poststed", "street_key", "house_number", "cluster_id", "cluster_size"
+        C.IDENTIFIER, "adresse", "postnummer", "poststed", "street_key", "house_numbers", "cluster_id", "cluster_size"
     )

@@ -10,6 +10,7 @@ twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +48,19 @@ def publish_changes(changes: DataFrame, store: str, version: int) -> str:
     return write_snapshot(changes, f"{store}/changes/version={version}")
 
 
-def read_current(spark: SparkSession, store: str, versions: int) -> DataFrame:
-    """The directory with change sets 1..``versions`` applied in order."""
+def read_current(spark: SparkSession, store: str, versions: int | None = None) -> DataFrame:
+    """The directory with change sets 1..``versions`` applied in order; all that the store has if not given."""
     base = read_snapshot(spark, f"{store}/base", DIRECTORY_SCHEMA)
     if versions == 0:
         return base
-    changes = spark.read.schema(CHANGE_SCHEMA + ", version INT").parquet(f"{store}/changes").where(
-        F.col("version") <= versions
-    )
+    try:
+        changes = spark.read.schema(CHANGE_SCHEMA + ", version INT").parquet(f"{store}/changes")
+    except AnalysisException as err:
+        if versions is not None or "PATH_NOT_FOUND" not in str(err):
+            raise
+        return base  # nothing has been published since
+    if versions is not None:
+        changes = changes.where(F.col("version") <= versions)
     latest = changes.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(C.IDENTIFIER).orderBy(F.col("version").desc()))
     ).where(F.col("_rn") == 1)

@@ -77,7 +77,10 @@ def maintain_directory(
     spark: SparkSession, feed_source: str, changes_source: str, extract: DataFrame, out_dir: str,
     max_files: int | None = None,
 ) -> tuple[str, list[int]]:
-    """Run the upkeep stream until caught up; returns the store and published versions."""
+    """Run the upkeep stream until caught up; returns the store and the versions published by this run.
+
+    A run that finds nothing new publishes none, and the store stays as it is.
+    """
     people_sink, events_sink, store = f"{out_dir}/participants", f"{out_dir}/events", f"{out_dir}/directory"
     directory_store.publish_base(spark.createDataFrame([], directory_store.DIRECTORY_SCHEMA), store)
     versions: list[int] = []
@@ -125,11 +128,11 @@ def maintain_directory(
 def stream_directory_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory kept current from the feed and change streams."""
     out = snapshots.new_run_dir(spark, "stream_directory_maintenance")
-    store, versions = maintain_directory(
+    store, _ = maintain_directory(
         spark,
         table_path(data_dir, C.PARTICIPANT_FEED),
         table_path(data_dir, C.REGISTRY_CHANGES),
         registry_units(spark, data_dir),
         out,
     )
-    return directory_store.read_current(spark, store, max(versions, default=0))
+    return directory_store.read_current(spark, store)

@@ -3,9 +3,10 @@
 A streaming aggregation over one-hour tumbling windows (aligned to whole UTC
 hours, as windows are aligned to the epoch) keeps one state row per hour and
 format.  Each batch records the windows it changed, and emits once every
-window that a request of a later hour has closed; the newest record of a
-window is its count.  No watermark is set, so a request arriving out of order still counts;
-the state is a few rows per hour.
+window that a request of a later hour has closed.  No watermark is set, so a
+request that arrives after its hour was emitted still counts: the new count is
+written as a correction.  The newest record of a window is its count; the
+state is a few rows per hour.
 """
 
 from __future__ import annotations
@@ -36,11 +37,11 @@ def hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, max_fil
     """Run the hourly count until caught up; returns the sink of window updates.
 
     Next to it, ``complete`` receives each window exactly once, in the batch
-    where a request of a later hour has been seen (requests arrive in time
-    order, so such a window can no longer change).
+    where a request of a later hour has been seen, and ``corrections`` the new
+    counts of windows that changed after that.
     """
     sink = f"{out_dir}/windows"
-    complete = f"{out_dir}/complete"
+    complete, corrections = f"{out_dir}/complete", f"{out_dir}/corrections"
     requests = stream_source(spark, source, SEARCH_REQUESTS_SCHEMA, max_files)
     empty = None
     for c in C.SEARCH_CRITERIA:
@@ -59,6 +60,7 @@ def hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, max_fil
         emitted = read_batches(spark, complete, COUNTS_SCHEMA, before=batch_id).select("window_start").distinct()
         closed = latest.where(F.col("window_start") < F.lit(newest)) if newest is not None else latest.limit(0)
         write_batch(closed.join(emitted, "window_start", "left_anti"), complete, batch_id)
+        write_batch(batch.join(emitted, "window_start", "left_semi"), corrections, batch_id)
 
     with state_partitions(spark):
         query = (
@@ -73,15 +75,7 @@ def hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, max_fil
 
 
 def stream_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests and unfiltered listings per UTC hour and output format.
-
-    The complete windows as emitted, plus the newest counts of the windows
-    still open when the stream caught up.
-    """
+    """Requests and unfiltered listings per UTC hour and output format: the newest count of every window."""
     out = snapshots.new_run_dir(spark, "stream_search_counts")
     sink = hourly_counts_stream(spark, table_path(data_dir, C.SEARCH_REQUESTS), out)
-    done = read_batches(spark, f"{out}/complete", COUNTS_SCHEMA).drop("batch_id")
-    open_windows = latest_per_key(spark, sink, COUNTS_SCHEMA, ["window_start", "format"]).join(
-        done.select("window_start").distinct(), "window_start", "left_anti"
-    )
-    return done.unionByName(open_windows)
+    return latest_per_key(spark, sink, COUNTS_SCHEMA, ["window_start", "format"])

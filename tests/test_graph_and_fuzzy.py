@@ -7,7 +7,7 @@ import math
 import random
 
 import pytest
-from kartotek.operators.fuzzy import MIN_FUZZY_LENGTH, address_clusters
+from kartotek.operators.fuzzy import address_clusters
 from kartotek.operators.graph import connected_components
 from kartotek.operators.matching import match_names
 
@@ -63,11 +63,9 @@ def test_long_chain_converges(spark):
 def one_deletion_match(a, b):
     if a == b:
         return True
-    if len(a) < MIN_FUZZY_LENGTH or len(b) < MIN_FUZZY_LENGTH:
-        return False
     va = {a} | {a[:i] + a[i + 1:] for i in range(len(a))}
     vb = {b} | {b[:i] + b[i + 1:] for i in range(len(b))}
-    return bool(va & vb)
+    return bool(va & vb - {""})
 
 
 # Addresses below are made up for the tests.
@@ -79,6 +77,9 @@ ADDRESSES = [
     (13, "Postboks 12", 1300), (14, "Postboks 12", 1300), (15, "Bo 1", 1300), (16, "Bø 1", 1300),
     (17, "Sol allé 3, Nordby 3, Sørby 3", 200), (18, "Sol alle 3", 200),
     (20, "Pb. 12", 1300), (21, "Boks 12", 1300),
+    (30, "Bygg A, Storgata 10", 150), (31, "Bygg A, Storgt. 10", 150), (32, "Bygg A, Lillegata 10", 150),
+    (33, "c/o KARI NES STORGATA 5B", 160), (34, "c/o OLA VIK LILLEGATA 5B", 160), (35, "A 7", 160), (36, "B 7", 160),
+    (37, "Sol alle 3, Nordby 3, Sørby 3", 200),
 ]
 
 
@@ -86,22 +87,24 @@ def test_address_normalisation(spark):
     df = spark.createDataFrame([(i, a, p, "X") for i, a, p in ADDRESSES], "identifier BIGINT, adresse STRING, postnummer INT, poststed STRING")
     got = {r.identifier: r for r in address_clusters(df).collect()}
     assert got[1].street_key == got[3].street_key == got[4].street_key == got[7].street_key == "storgate"
-    assert got[2].street_key == "storgate" and got[2].house_number == 10
+    assert got[2].street_key == "storgate" and got[2].house_numbers == "10"
     assert got[9].street_key == got[10].street_key == got[11].street_key == "heimvei"
-    assert got[17].street_key == got[18].street_key == "solalle"
+    assert got[18].street_key == "solalle" and got[17].street_key == got[37].street_key == "solallenordbysørby"
     assert got[13].street_key == got[20].street_key == got[21].street_key == "postboks"
     # brute force: same postal code and house number, street keys within one deletion each
     rows = list(got.values())
     groups = {}
     for a, b in itertools.combinations(rows, 2):
-        if a.postnummer == b.postnummer and a.house_number == b.house_number and a.house_number is not None \
+        if a.postnummer == b.postnummer and a.house_numbers == b.house_numbers \
                 and one_deletion_match(a.street_key, b.street_key):
             groups[(a.identifier, b.identifier)] = [a.identifier, b.identifier]
     want = union_find([r.identifier for r in rows], groups)
     assert {r.identifier: r.cluster_id for r in rows} == want
     # "storgatta" is two edits from "storgate" but one from "storgatte", which links both.
     assert got[8].cluster_id == 1 and got[12].cluster_id == 9 and got[5].cluster_id == 5 and got[6].cluster_id == 6
-    assert got[15].cluster_id != got[16].cluster_id
+    # The same rule holds for short names, and every part of an address counts.
+    assert got[15].cluster_id == got[16].cluster_id == 15
+    assert [got[i].cluster_id for i in (30, 31, 32, 33, 34, 35, 36)] == [30, 30, 32, 33, 34, 35, 36]
 
 
 def jaccard(a, b):
@@ -139,6 +142,15 @@ def test_matching_keeps_all_equal_matches_and_reads_whole_towns(spark):
     assert rows == {"900000000": 1, "900000001": 2, "900000002": 2, "900000003": 2, "900000004": 2}
 
 
+def test_place_words_do_not_lower_the_similarity(spark):
+    p = spark.createDataFrame([(1, "FJELL BYGG MO RANA"), (2, "MALING MO RANA")], "identifier BIGINT, name STRING")
+    orgs = [("900000001", "FJELL BYGG", "MO RANA"), ("900000002", "FJELL", "MO RANA"), ("900000003", "FJELL BYGG", "OSLO"), ("900000004", "MO RANA", "MO RANA")]
+    r = spark.createDataFrame(orgs, "organisasjonsnummer STRING, navn STRING, poststed STRING")
+    rows = {(x.identifier, x.organisasjonsnummer[-1]): x.similarity for x in match_names(p, r).collect()}
+    # A place alone is no match: only names that hold it on both sides are alike by it.
+    assert rows == {(1, "1"): 1.0, (1, "2"): 0.5, (1, "3"): 0.5, (1, "4"): 0.5, (2, "4"): pytest.approx(2 / 3)}
+
+
 def test_common_word_does_not_pair_every_name(spark):
     from pyspark.sql import functions as F
 

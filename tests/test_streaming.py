@@ -153,3 +153,26 @@ def test_directory_upkeep_equals_batch_refresh(spark, small_dir, landed, tmp_pat
     current = CH.apply_changes(registry_units(spark, small_dir), CH.distinct_events(registry_changes(spark, small_dir)))
     want = D.plan_directory(participant_feed(spark, small_dir), current).directory
     assert sorted_rows(got) == sorted_rows(want)
+    # A run without new files publishes nothing and keeps what is there.
+    again, versions = SD.maintain_directory(
+        spark, str(feed_src), str(change_src), registry_units(spark, small_dir), str(tmp_path / "out"), max_files=1
+    )
+    assert versions == [] and sorted_rows(directory_store.read_current(spark, again)) == sorted_rows(want)
+
+
+def test_late_requests_count_and_correct_their_hour(spark, small_dir, tmp_path):
+    # Requests made up for the test: the last one arrives after its hour was emitted.
+    src = tmp_path / "requests"
+    like = search_requests(spark, small_dir).limit(1)
+    for i, hour in enumerate(["08:10", "09:10", "10:10", "08:50"]):
+        like.withColumn("requested_at", F.lit(f"2024-05-01 {hour}:00").cast("timestamp")).withColumn("encoding", F.lit("csv")).coalesce(1).write.parquet(str(tmp_path / f"part-{i}"))
+    src.mkdir()
+    for i, upto in enumerate([3, 4]):
+        copy_files([str(tmp_path / f"part-{k}") for k in range(upto)], str(src), upto)
+        sink = SS.hourly_counts_stream(spark, str(src), str(tmp_path / "out"), max_files=1)
+        newest = SF.latest_per_key(spark, sink, SS.COUNTS_SCHEMA, ["window_start", "format"]).orderBy("window_start")
+        assert [r.requests for r in newest.collect()] == [[1, 1, 1], [2, 1, 1]][i]
+    complete = read_batches(spark, str(tmp_path / "out" / "complete"), SS.COUNTS_SCHEMA)
+    corrections = read_batches(spark, str(tmp_path / "out" / "corrections"), SS.COUNTS_SCHEMA)
+    assert [r.requests for r in complete.collect()] == [1, 1]
+    assert [r.requests for r in corrections.collect()] == [2]
