@@ -85,17 +85,17 @@ def parse_replies(docs: DataFrame) -> DataFrame:
         .when(F.col("_n") > 1, SEVERAL_RECORDS)
         .when(F.col("_header").isNull() | (F.size("_header") != F.size("_record")), MALFORMED)
     )
-    staged = staged.withColumn("reason", reason)
 
     def field(header_name: str) -> Column:
         pos = F.array_position(F.col("_header"), header_name).cast("int")
         value = F.replace(F.get(F.col("_record"), pos - 1), F.lit('""'), F.lit('"'))
-        return F.when(F.col("reason").isNull(), F.nullif(value, F.lit("")))
+        return F.nullif(value, F.lit(""))
 
-    out = staged.withColumn(REGISTRY_KEY, field(REGISTRY_KEY)).withColumn("navn", field("navn"))
-    for f in ADDRESS_FIELDS:
-        out = out.withColumn(f, field(DOC_BUSINESS_PREFIX + f))
-    return out.drop("_lines", "_n", "_header", "_record")
+    headers = {REGISTRY_KEY: REGISTRY_KEY, "navn": "navn", **{f: DOC_BUSINESS_PREFIX + f for f in ADDRESS_FIELDS}}
+    staged = staged.withColumn("_reason", reason)
+    record = F.struct(F.col("_reason").alias("reason"), *[F.when(F.col("_reason").isNull(), field(h)).alias(f) for f, h in headers.items()])
+    # A generated row is parsed once: later conditions on its fields can't be rewritten into parses of their own.
+    return staged.select(*docs.columns, F.inline(F.array(record)))
 
 
 def parsed_records(docs: DataFrame) -> DataFrame:

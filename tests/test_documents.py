@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from kartotek.sources.documents import parse_replies
+from kartotek.sources.documents import parse_replies, parsed_records
 from kartotek.sources.tables import REGISTRY_DOCS_SCHEMA
 
 WANTED = {
@@ -109,3 +109,13 @@ def test_expected_reasons(parsed):
     assert parsed[4].land == "Sverige" and parsed[4].adresse is None
     assert parsed[11].reason is None and parsed[11].adresse is None
     assert parsed[13].navn is None and parsed[13].postnummer is None
+
+
+def test_conditions_on_parsed_fields_do_not_parse_again(spark):
+    # A reply made up for the test.
+    body = '"organisasjonsnummer";"navn";"forretningsadresse.adresse"\n"900000001";"A";"Vei 1"\n'
+    docs = spark.createDataFrame([(1, 200, body)], "doc_id LONG, status INT, body STRING")
+    docs = docs.selectExpr("*", "'900000001' AS requested", "timestamp'2024-01-01' AS fetched_at")
+    found = parsed_records(docs).where("adresse != '' AND navn != '' AND organisasjonsnummer RLIKE '^[0-9]{9}'")
+    assert [r.adresse for r in found.collect()] == ["Vei 1"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 2
