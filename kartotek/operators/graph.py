@@ -1,54 +1,77 @@
 """Connected components of nodes linked through shared values.
 
 Nodes that share a value (an address, a normalised name) form a group.  A
-group of ``n`` nodes is not expanded into its ``n²`` pairs: the graph is kept
-bipartite, node -- group, and labels flow through the groups.  Each round:
-
-1. every group takes the smallest label of its members (a grouped ``min``,
-   combined map-side, so a group holding a third of all nodes costs one row
-   per task in the shuffle);
-2. every node takes the smallest label of its groups;
-3. pointer jumping: a node adopts the label of the node its label names.
-
-Labels only decrease and start as node ids, so at convergence each node's
-label is the smallest node id of its component.  The label table is
-checkpointed every round to keep the lineage short; the loop stops when a
-round changes no label (one scalar per round reaches the Spark driver).
+group of ``n`` nodes is not expanded into its ``n²`` pairs: each member is
+linked to the group's smallest node, which connects the same nodes.  Groups of
+one node link nothing and are dropped before any round.
+
+The links are then contracted.  In each round every node takes the name of its
+neighbour that comes first in an order drawn anew for the round, if that one
+comes before the node itself; links between nodes of one name vanish and equal
+links become one.  The expected number of nodes falls by a constant factor, whatever
+the shape of the graph, so all rounds together move little more than the
+first.  The names are followed from the last round back to the first.
+
+Each round's tables are stored, so that their sizes are known when the next
+one is planned; one bit per round reaches the Spark driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kartotek.sources.snapshots import checkpointed
+from kartotek.sources.snapshots import stored
+
+JOB = "connected_components"
+
+
+def _star_links(memberships: DataFrame) -> DataFrame:
+    """``(a, b)``: the smallest node ``a`` of each group with each other node ``b``."""
+    links = memberships.where(F.col("g").isNotNull())
+    least = links.groupBy("g").agg(F.min("v").alias("a"), F.max("v").alias("_last")).where(F.col("a") < F.col("_last"))
+    return links.join(least.select("g", "a"), "g").where(F.col("a") < F.col("v")).select("a", F.col("v").alias("b"))
+
+
+def _new_names(links: DataFrame, turn: int) -> DataFrame:
+    """``(v, name)`` for every linked node in one round."""
+
+    def place(node: str) -> Column:
+        return F.xxhash64(node, F.lit(turn))
+
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("v"), F.col("b").alias("w")), F.struct(F.col("b").alias("v"), F.col("a").alias("w")))).alias("e"))
+    first = ends.select("e.v", "e.w").groupBy("v").agg(F.min_by("w", place("w")).alias("w"))
+    return first.select("v", F.when(place("w") < place("v"), F.col("w")).otherwise(F.col("v")).alias("name"))
+
+
+def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct links between the new names."""
+    a, b = (names.select(F.col("v").alias(end), F.col("name").alias(f"_{end}")) for end in ("a", "b"))
+    return (
+        links.join(a, "a").join(b, "b").where(F.col("_a") != F.col("_b"))
+        .select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct()
+    )
 
 
 def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
-    """``(node, component)`` for every node of ``memberships(node, group)``.
+    """``(node, component)`` for every node of ``memberships(node, group)``; a component is named by its smallest node.
 
-    A node with no group (a null ``group``) is its own component.
+    A node with no group (a null ``group``) is its own component.  Groups are told apart by 128-bit digests of
+    their values.
     """
-    # Materialise the memberships once; every round reads the links twice.
-    m = checkpointed(memberships.select(F.col(node).alias("v"), F.col(group).alias("g")).distinct())
-    links = m.where(F.col("g").isNotNull())
+    m = stored(memberships.select(F.col(node).alias("v"), F.unhex(F.md5(F.col(group).cast("string"))).alias("g")), JOB)
+    links, rounds = stored(_star_links(m), JOB), []
+    while not links.isEmpty():
+        rounds.append(stored(_new_names(links, len(rounds)), JOB))
+        links = stored(_renamed(links, rounds[-1]), JOB)
     nodes = m.select("v").distinct()
-    labels = checkpointed(nodes.select("v", F.col("v").alias("label")))
-    while True:
-        group_min = links.join(labels, "v").groupBy("g").agg(F.min("label").alias("gl"))
-        via_groups = links.join(group_min, "g").groupBy("v").agg(F.min("gl").alias("gl"))
-        stepped = labels.join(via_groups, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("gl"), F.col("label"))).alias("label")
-        )
-        parent = stepped.select(F.col("v").alias("label"), F.col("label").alias("pl"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
-        )
-        jumped = checkpointed(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
+    if not rounds:
+        return nodes.select(F.col("v").alias(node), F.col("v").alias("component"))
+    last = rounds.pop()
+    while rounds:
+        later = last.select(F.col("v").alias("name"), F.col("name").alias("_later"))
+        last = rounds.pop().join(later, "name", "left").select("v", F.coalesce("_later", "name").alias("name"))
+    named = stored(last, JOB)
+    smallest = named.groupBy("name").agg(F.min("v").alias("component"))
+    found = named.join(smallest, "name").select("v", "component")
+    return stored(nodes.join(found, "v", "left").select(F.col("v").alias(node), F.coalesce("component", "v").alias("component")), JOB)

@@ -60,6 +60,12 @@ def test_long_chain_converges(spark):
     assert set(got.values()) == {0} and len(got) == 201
 
 
+def test_size_estimates_stay_small_over_many_rounds(spark):
+    rows = [(i, f"c{i}") for i in range(200)] + [(i + 1, f"c{i}") for i in range(200)]
+    found = connected_components(spark.createDataFrame(rows, "node BIGINT, group STRING"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 500
+
+
 def one_deletion_match(a, b):
     if a == b:
         return True
