@@ -16,15 +16,18 @@ distinct search to the rows of its most selective index key:
 * ``g2``/``g1`` a bigram or character when the literal runs are shorter,
 * ``ln``/``lge`` the exact or minimum length of a pattern of wildcards only.
 
-Each candidate key's directory frequency is counted, every search keeps its
-rarest key, and only the rows under that key are verified against all
-criteria.  Searches with no active criterion use the ``all`` key that every
-row has.  The index rows are distinct per directory row, so no row is
-counted twice.
+Each candidate key's directory frequency is counted, and every search keeps
+its rarest key.  Where that key decides the match, its frequency is the answer.
+The other searches meet the rows under their key and verify all criteria there:
+a search on one text column meets the column's distinct values with their
+counts, any other the directory rows.  Matches are counted where they are
+found, so no pair of a search and a row is ever moved.  Searches with no active
+criterion use the ``all`` key that every row has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 from kartotek import config as C
 from kartotek.functions import patterns as PT
 from kartotek.functions.text import ascii_lower
+from kartotek.operators.registry import BROADCAST_KEYS
 from kartotek.sources.snapshots import checkpointed, spread
 
 
@@ -165,6 +169,10 @@ def _tagged(tag: str, c: str):
     return lambda g: F.concat(F.lit(f"{tag}:{c}:"), g.cast("string"))
 
 
+def _family(key: str) -> Column:
+    return F.regexp_extract(key, r"^(all|id|pn|[a-z0-9]+:[a-z]+)", 1).alias("family")
+
+
 def _directory_keys(d: DataFrame, families: set[str]) -> Column:
     """All index keys of one directory row, for the ``family:column`` pairs in use."""
     parts = []
@@ -190,26 +198,52 @@ def _directory_keys(d: DataFrame, families: set[str]) -> Column:
     return F.filter(F.flatten(F.array(*[F.coalesce(p, F.array().cast("array<string>")) for p in parts])), lambda k: k.isNotNull())
 
 
-def _verify(joined: DataFrame) -> Column:
-    """Every active criterion of the search holds for the joined directory row."""
+def _matcher(c: str) -> Column:
+    """``(how, text)``: how a search's pattern on one column is compared.
+
+    Wildcards at the ends alone need no pattern matching, which is far slower for a pattern that differs by row.
+    """
+    p = F.col(f"s_{c}")
+    text = F.regexp_replace(p, r"^%+|%+\z", "")
+    first, last = p.startswith("%"), p.endswith("%")
+    how = F.when(text.contains("%") | text.contains("_"), "like").when(first & last, "holds").when(first, "ends").when(last, "starts").otherwise("is")
+    pattern = F.replace(p, F.lit("\\"), F.lit("\\\\"))
+    return F.when(p.isNotNull(), F.struct(how.alias("how"), F.when(how == "like", pattern).otherwise(text).alias("text")))
+
+
+def _verify(patterns: Sequence[str], numbers: bool) -> Column:
+    """Every active criterion of the search on these text columns, and on the two numbers, holds for the joined row."""
     conds = [
         F.col("s_pn").isNull() | (F.col("postnummer") == F.col("s_pn")),
         F.col("s_id").isNull() | (F.col(C.IDENTIFIER) == F.col("s_id")),
-    ]
-    for c in C.PATTERN_CRITERIA:
-        pattern = F.replace(F.col(f"s_{c}"), F.lit("\\"), F.lit("\\\\"))
-        conds.append(F.col(f"s_{c}").isNull() | F.coalesce(F.like(F.col(f"f_{c}"), pattern), F.lit(False)))
+    ] if numbers else []
+    for c in patterns:
+        value, how, text = F.col(f"f_{c}"), F.col(f"m_{c}.how"), F.col(f"m_{c}.text")
+        met = (
+            F.when(how == "is", value == text).when(how == "starts", value.startswith(text)).when(how == "ends", value.endswith(text))
+            .when(how == "holds", value.contains(text)).otherwise(F.like(value, text))
+        )
+        conds.append(how.isNull() | F.coalesce(met, F.lit(False)))
     return reduce(lambda a, b: a & b, conds)
 
 
+def _matches_under_keys(searches: DataFrame, rows: DataFrame, families: set[str], holds: Column) -> DataFrame:
+    """``(search, hits)``: the summed ``n`` of the rows that a search meets under its ``key`` and that match it."""
+    keys = searches.select("key").distinct()
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    under = rows.select("*", F.explode(_directory_keys(rows, families)).alias("key")).join(keys, "key", "left_semi")
+    return under.join(searches, "key").where(holds).groupBy("search").agg(F.sum("n").alias("hits"))
+
+
 def search_hits(searches: DataFrame, directory: DataFrame) -> DataFrame:
     """``(search, hits)`` for distinct normalised searches over ``directory``.
 
     A search with one active criterion whose key decides the match by itself
     (see :func:`_pattern_exact`) takes the key's frequency as its count; the
-    others verify every criterion on the rows under their rarest key.  The
-    distinct searches, their keys and the index rows under wanted keys are
-    each read several times, so they are checkpointed once.
+    others verify every criterion on what lies under their rarest key.  The
+    distinct searches with their keys are read several times, so they are
+    checkpointed.
     """
     d = spread(directory).select(
         C.IDENTIFIER, "postnummer", *[ascii_lower(c).alias(f"f_{c}") for c in C.PATTERN_CRITERIA]
@@ -239,34 +273,37 @@ def search_hits(searches: DataFrame, directory: DataFrame) -> DataFrame:
             )
         ).alias("keys"),
         exact.alias("exact"),
+        F.when(n_active == 1, F.coalesce(*[F.when(F.col(f"s_{c}").isNotNull(), c) for c in C.PATTERN_CRITERIA])).alias("only"),
     )
     cand = checkpointed(cand)
     # Which key families occur, per column, decides which index keys the
     # directory must emit; at most a few dozen tags reach the Spark driver.
-    families = {
-        r["family"]
-        for r in cand.select(F.explode("keys").alias("key"))
-        .select(F.regexp_extract("key", r"^(all|id|pn|[a-z0-9]+:[a-z]+)", 1).alias("family"))
-        .distinct()
-        .collect()
-    }
-    index = d.select(C.IDENTIFIER, F.explode(_directory_keys(d, families)).alias("key"))
-    wanted = cand.select(F.explode("keys").alias("key")).distinct()
-    # The index rows under wanted keys feed both the frequencies and the candidates.
-    used = checkpointed(index.join(wanted, "key", "left_semi"))
-    freq = used.groupBy("key").agg(F.count(F.lit(1)).alias("freq"))
+    families = {r["family"] for r in cand.select(F.explode("keys").alias("key")).select(_family("key")).distinct().collect()}
+    # Keys are counted before they are compared with the wanted ones: every task sends a key once.
+    freq = d.select(F.explode(_directory_keys(d, families)).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("freq"))
     ranked = (
-        cand.select("search", "exact", F.explode("keys").alias("key"))
+        cand.select("search", "exact", "only", F.explode("keys").alias("key"))
         .join(freq, "key", "left")
-        .select("search", "exact", "key", F.coalesce("freq", F.lit(0)).alias("freq"))
+        .select("search", "exact", "only", "key", F.coalesce("freq", F.lit(0)).alias("freq"))
+    )
+    chosen = checkpointed(
+        ranked.groupBy("search", "exact", "only").agg(F.min_by(F.struct("key", "freq"), F.struct("freq", "key")).alias("c"))
+        .select("search", "exact", "only", "c.key", "c.freq")
     )
-    chosen = ranked.groupBy("search", "exact").agg(F.min_by(F.struct("key", "freq"), F.struct("freq", "key")).alias("c"))
-    direct = chosen.where(F.col("exact")).select("search", F.col("c.freq").cast("bigint").alias("hits"))
-    to_check = chosen.where(~F.col("exact")).select("search", F.col("c.key").alias("key"))
-    candidates = to_check.join(used, "key").select("search", C.IDENTIFIER)
-    full = searches.join(candidates, "search").join(d, C.IDENTIFIER)
-    verified = full.where(_verify(full)).groupBy("search").agg(F.count(F.lit(1)).alias("hits"))
-    return direct.unionByName(verified)
+    hits = chosen.where(F.col("exact")).select("search", F.col("freq").cast("bigint").alias("hits"))
+    open_ones = chosen.where(~F.col("exact") & (F.col("freq") > 0))
+    to_check = searches.join(open_ones.select("search", "only", "key"), "search").select(
+        "search", "only", "key", "s_pn", "s_id", *[_matcher(c).alias(f"m_{c}") for c in C.PATTERN_CRITERIA])
+    used = [(r["only"], r["family"]) for r in open_ones.select("only", _family("key")).distinct().collect()]
+    for c in sorted({only for only, _ in used if only}):
+        values = d.groupBy(f"f_{c}").agg(F.count(F.lit(1)).alias("n"))
+        asked = to_check.where(F.col("only") == c).select("search", "key", f"m_{c}")
+        hits = hits.unionByName(_matches_under_keys(asked, values, {f for o, f in used if o == c}, _verify([c], numbers=False)))
+    if several := {f for o, f in used if o is None}:
+        asked = to_check.where(F.col("only").isNull()).drop("only")
+        rows = d.withColumn("n", F.lit(1))
+        hits = hits.unionByName(_matches_under_keys(asked, rows, several, _verify(C.PATTERN_CRITERIA, numbers=True)))
+    return hits
 
 
 def replay(requests: DataFrame, directory: DataFrame) -> DataFrame:

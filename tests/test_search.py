@@ -139,3 +139,15 @@ def test_request_classification(spark):
     got = {r.request_id: r for r in S.classify_requests(req).collect()}
     assert (got[1].active, got[1].ignored, got[1].error, got[1].format) == ("name", "postnummer,identifier", False, "html")
     assert (got[2].active, got[2].ignored, got[2].error, got[2].format) == ("postnummer", "", True, "json")
+
+
+def _requests(spark, patterns):
+    """One made-up search for each ``(name, poststed)``."""
+    rows = [(i, name, town) for i, (name, town) in enumerate(patterns)]
+    return spark.createDataFrame(rows, "request_id LONG, name STRING, poststed STRING").selectExpr(
+        "*", "'' AS postnummer", "'' AS adresse", "'' AS land", "'' AS landkode", "'' AS identifier", "'' AS encoding")
+
+
+def test_replay_never_joins_pairs_back_to_the_directory(spark, directory):
+    plan = S.replay(_requests(spark, [("alfa%", ""), ("%a_s%", "oslo")]), directory)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join Inner, \(identifier#\d+L? = identifier#\d+L?\)", plan)
