@@ -151,3 +151,10 @@ def _requests(spark, patterns):
 def test_replay_never_joins_pairs_back_to_the_directory(spark, directory):
     plan = S.replay(_requests(spark, [("alfa%", ""), ("%a_s%", "oslo")]), directory)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Join Inner, \(identifier#\d+L? = identifier#\d+L?\)", plan)
+
+
+def test_replay_counts_every_row_of_a_repeated_value(spark, directory):
+    patterns = ["alfa%", "%transport as", "%a b%g%", "_ame%", "alfa b%", "%transp%", "%\\%"]
+    rows = directory.unionByName(directory.selectExpr("identifier + 100 AS identifier", *directory.columns[1:]))
+    got = {r.request_id: r.hits for r in S.replay(_requests(spark, [(p, t) for p in patterns for t in ("", "oslo")]), rows).collect()}
+    assert [got[i] for i in range(14)] == [4, 4, 2, 2, 2, 2, 2, 0, 2, 2, 2, 2, 0, 0]
