@@ -8,7 +8,7 @@ import random
 
 import pytest
 from kartotek.operators.fuzzy import address_clusters
-from kartotek.operators.graph import connected_components
+from kartotek.operators.graph import _star_links, connected_components
 from kartotek.operators.matching import match_names
 
 
@@ -66,6 +66,12 @@ def test_size_estimates_stay_small_over_many_rounds(spark):
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 500
 
 
+def test_links_grow_with_members_and_not_with_single_groups(spark):
+    rows = [(i, f"own{i}") for i in range(50)] + [(i, "shared") for i in range(20)] + [(3, None)]
+    links = _star_links(spark.createDataFrame(rows, "v BIGINT, g STRING")).collect()
+    assert sorted((r.a, r.b) for r in links) == [(0, i) for i in range(1, 20)]
+
+
 def one_deletion_match(a, b):
     if a == b:
         return True
