@@ -178,3 +178,17 @@ def test_common_word_does_not_pair_every_name(spark):
     pairs = _prefix_keys(p, ranks, 0.5, "p").join(_prefix_keys(r, ranks, 0.5, "r"), ["token", "n_p", "n_r"])
     assert pairs.count() == 0
     assert match_names(people, orgs).count() == 0
+
+
+def test_equal_names_are_matched_once_and_list_their_members(spark):
+    from kartotek.operators.matching import match_name_groups
+
+    # Names made up for the test: 40 participants and 50 organisations share two names.
+    people = spark.createDataFrame([(i, "FJELL BYGG" if i % 2 else "Bygg Fjell") for i in range(40)], "identifier BIGINT, name STRING")
+    orgs = spark.createDataFrame([(f"9{i:08d}", "FJELL BYGG" if i % 5 else "FJELL", "OSLO") for i in range(50)],
+                                 "organisasjonsnummer STRING, navn STRING, poststed STRING")
+    found = match_name_groups(people, orgs)
+    rows = {(x.participant_group, x.organisation_group, x.place, x.similarity, x.rank) for x in found.groups.collect()}
+    assert rows == {("bygg fjell", "bygg fjell", None, 1.0, 1), ("bygg fjell", "fjell", None, 0.5, 41)}
+    assert found.groups.count() == 2 and found.participants.count() == 40 and found.organisations.count() == 50
+    assert match_names(people, orgs).count() == 40 * 50
