@@ -6,11 +6,13 @@ linked to the group's smallest node, which connects the same nodes.  Groups of
 one node link nothing and are dropped before any round.
 
 The links are then contracted.  In each round every node takes the name of its
-neighbour that comes first in an order drawn anew for the round, if that one
-comes before the node itself; links between nodes of one name vanish and equal
-links become one.  The expected number of nodes falls by a constant factor, whatever
-the shape of the graph, so all rounds together move little more than the
-first.  The names are followed from the last round back to the first.
+neighbour that comes first in the round's order, if that one comes before the
+node itself; links between nodes of one name vanish and equal links become one.
+Every other round, beginning with the first, takes the nodes' own order: a
+group's smallest node comes before all others, so whole groups become one node.
+The rounds between draw their order anew.  In these the expected number of nodes
+falls by a constant factor, whatever the shape of the graph.  The names are
+followed from the last round back to the first.
 
 Each round's tables are stored, so that their sizes are known when the next
 one is planned; one bit per round reaches the Spark driver.
@@ -37,7 +39,7 @@ def _new_names(links: DataFrame, turn: int) -> DataFrame:
     """``(v, name)`` for every linked node in one round."""
 
     def place(node: str) -> Column:
-        return F.xxhash64(node, F.lit(turn))
+        return F.xxhash64(node, F.lit(turn)) if turn % 2 else F.col(node)
 
     ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("v"), F.col("b").alias("w")), F.struct(F.col("b").alias("v"), F.col("a").alias("w")))).alias("e"))
     first = ends.select("e.v", "e.w").groupBy("v").agg(F.min_by("w", place("w")).alias("w"))

@@ -192,3 +192,10 @@ def test_equal_names_are_matched_once_and_list_their_members(spark):
     assert rows == {("bygg fjell", "bygg fjell", None, 1.0, 1), ("bygg fjell", "fjell", None, 0.5, 41)}
     assert found.groups.count() == 2 and found.participants.count() == 40 and found.organisations.count() == 50
     assert match_names(people, orgs).count() == 40 * 50
+
+
+def test_a_whole_group_becomes_one_node_in_the_first_round(spark):
+    from kartotek.operators.graph import _new_names
+
+    links = spark.createDataFrame([(1, b) for b in range(2, 300)], "a BIGINT, b BIGINT")
+    assert {x.name for x in _new_names(links, 0).collect()} == {1}
