@@ -89,7 +89,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document's words are, each given the words around it."""
-    docs = documents(spark, data_dir)
+    docs = lm_scoring.in_parts(documents(spark, data_dir))
     words = lm_scoring.count_words(docs)
     return lm_scoring.score(docs, words, lm_scoring.train(docs, words))
 

@@ -342,6 +342,20 @@ def test_likely_order_scores_higher(spark):
     assert got[3].log_likelihood == got[4].log_likelihood == 0 and got[3].per_word is None
 
 
+def test_every_word_is_predicted_from_its_neighbours(spark):
+    # Made up for the test: rare words that are alike but for the words around them.
+    docs = spark.createDataFrame(
+        [(i, f"the cat {'in' if i % 2 else 'on'} w{i % 400} {'here' if i % 2 else 'there'} a dog") for i in range(4000)]
+        + [(5000 + i, " ".join(f"f{j}" for j in range(100))) for i in range(20)], "doc_id long, text string")
+    words = lm_scoring.count_words(docs)
+    model = lm_scoring.train(docs, words)
+    asked = spark.createDataFrame(
+        [(i, f"the cat {'in' if (i + i // 400) % 2 else 'on'} w{i % 400} {'here' if (i + i // 400) % 2 else 'there'} a dog") for i in range(800)],
+        "doc_id long, text string")
+    got = {r.doc_id: r.log_likelihood for r in lm_scoring.score(asked, words, model).collect()}
+    assert sum(got[i] > got[i + 400] for i in range(400)) > 390
+
+
 @pytest.mark.parametrize("text", ["hello", "again"])
 def test_every_word_is_learnt_from(spark, text):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
