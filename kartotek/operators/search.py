@@ -39,6 +39,8 @@ from kartotek.functions.text import ascii_lower
 from kartotek.operators.registry import BROADCAST_KEYS
 from kartotek.sources.snapshots import checkpointed, spread
 
+BROADCAST_SEARCHES = 250_000  # of a few hundred bytes each
+
 
 def search(
     directory: DataFrame,
@@ -228,11 +230,17 @@ def _verify(patterns: Sequence[str], numbers: bool) -> Column:
 
 
 def _matches_under_keys(searches: DataFrame, rows: DataFrame, families: set[str], holds: Column) -> DataFrame:
-    """``(search, hits)``: the summed ``n`` of the rows that a search meets under its ``key`` and that match it."""
-    keys = searches.select("key").distinct()
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    under = rows.select("*", F.explode(_directory_keys(rows, families)).alias("key")).join(keys, "key", "left_semi")
+    """``(search, hits)``: the summed ``n`` of the rows that a search meets under its ``key`` and that match it.
+
+    A row lies under more keys the more searches there are, so up to ``BROADCAST_SEARCHES`` searches go to the rows
+    and no row is moved.  More searches than that meet the rows through a shuffle.
+    """
+    under = rows.select("*", F.explode(_directory_keys(rows, families)).alias("key"))
+    if searches.count() <= BROADCAST_SEARCHES:
+        searches = F.broadcast(searches)
+    else:
+        keys = searches.select("key").distinct()
+        under = under.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "key", "left_semi")
     return under.join(searches, "key").where(holds).groupBy("search").agg(F.sum("n").alias("hits"))
 
 
@@ -292,8 +300,8 @@ def search_hits(searches: DataFrame, directory: DataFrame) -> DataFrame:
     )
     hits = chosen.where(F.col("exact")).select("search", F.col("freq").cast("bigint").alias("hits"))
     open_ones = chosen.where(~F.col("exact") & (F.col("freq") > 0))
-    to_check = searches.join(open_ones.select("search", "only", "key"), "search").select(
-        "search", "only", "key", "s_pn", "s_id", *[_matcher(c).alias(f"m_{c}") for c in C.PATTERN_CRITERIA])
+    to_check = checkpointed(searches.join(open_ones.select("search", "only", "key"), "search").select(
+        "search", "only", "key", "s_pn", "s_id", *[_matcher(c).alias(f"m_{c}") for c in C.PATTERN_CRITERIA]))
     used = [(r["only"], r["family"]) for r in open_ones.select("only", _family("key")).distinct().collect()]
     for c in sorted({only for only, _ in used if only}):
         values = d.groupBy(f"f_{c}").agg(F.count(F.lit(1)).alias("n"))

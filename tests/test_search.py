@@ -158,3 +158,11 @@ def test_replay_counts_every_row_of_a_repeated_value(spark, directory):
     rows = directory.unionByName(directory.selectExpr("identifier + 100 AS identifier", *directory.columns[1:]))
     got = {r.request_id: r.hits for r in S.replay(_requests(spark, [(p, t) for p in patterns for t in ("", "oslo")]), rows).collect()}
     assert [got[i] for i in range(14)] == [4, 4, 2, 2, 2, 2, 2, 0, 2, 2, 2, 2, 0, 0]
+
+
+def test_searches_go_to_the_rows(spark, directory, monkeypatch):
+    requests = _requests(spark, [("alfa%", ""), ("%a_s%", "oslo"), ("%a%", "%o%")])
+    found = S.replay(requests, directory)
+    assert "hashpartitioning(key#" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(S, "BROADCAST_SEARCHES", 0)
+    assert sorted(S.replay(requests, directory).collect()) == sorted(found.collect())
