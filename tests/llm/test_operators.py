@@ -68,6 +68,19 @@ def test_ids_equal_those_of_whole_texts():
     assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [x.ids for x in plain]
 
 
+def test_a_word_is_learnt_once_whatever_punctuation_follows():
+    encoder, plain = Encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    texts = [" straße" + mark for mark in ["", ".", ",", "?", "!!"]] + [" end" + mark for mark in ["", ".", ",", "?", "!!"]]
+    assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+    assert len(encoder._hashes) == 2 + 4  # the words and the marks
+
+    # Made-up mixtures of everything that splits a text or seems to.
+    parts = ["a", "Z", "é", "×", "ß", "ɏ", "ʰ", "\u0301", " ", "  ", "\n", "\xa0", "\u2003", ".", ",", "'", "'s", "-", "|", "<|endoftext|>", "1", "½", "漢", "—", "the"]
+    rng = random.Random(11)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(3000)]
+    assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.content_hash, lambda text: F.length(text)])
 def test_equal_texts_share_one_kept_row_even_if_hashes_collide(docs, rows, digest):
     groups: dict[str, list] = {}
