@@ -119,24 +119,26 @@ def near_repeats(lines: DataFrame, classes: DataFrame) -> DataFrame:
     shared = stored(halves.groupBy("half").count().where("count > 1").select("half"), "line-dedup")
     suspects = having_keys(halves, shared, ["half"]).select("a", "b", "n", F.col("first").alias("place")).distinct()
     suspects = stored(suspects, "line-dedup")
-    rows = stored(suspects.select(F.col("place.row").alias("row")).distinct(), "line-dedup")
+    rows = stored(suspects.select(F.struct("place.doc_id", "place.text").alias("row")).distinct(), "line-dedup")
     texts = having_keys(lines, rows, ["row"]).join(suspects, "place")
     texts = stored(texts.select("place", "a", "b", "n", "line").dropDuplicates(["a", "b"]), "line-dedup")
+    # A line has many variants, so each carries one number that rises with the place instead of the place itself.
+    texts = stored(texts.orderBy("place").select(F.monotonically_increasing_id().alias("rank"), "a", "b", "n", "line"), "line-dedup")
 
-    variants = stored(_of_lines(texts, ["place", "a", "b", "n"], "variant long, role int", _neighbourhood), "line-dedup")
+    variants = stored(_of_lines(texts, ["rank", "n"], "variant long, role int", _neighbourhood), "line-dedup")
     earliest = variants.groupBy("variant").agg(
-        *[F.min(F.when(F.col("role") == i, F.col("place"))).alias(f"first{i}") for i in range(3)], F.count(F.lit(1)).alias("rows")
+        *[F.min(F.when(F.col("role") == i, F.col("rank"))).alias(f"first{i}") for i in range(3)], F.count(F.lit(1)).alias("rows")
     ).where("rows > 1").drop("rows")
     # A shorter line answers to the longer ones and they to it; replaced words answer to each other.
     other = F.when(F.col("role") == 0, F.col("first1")).when(F.col("role") == 1, F.col("first0")).otherwise(F.col("first2"))
-    found = variants.join(earliest, "variant").withColumn("earlier", other).where(F.col("earlier") < F.col("place"))
+    found = variants.join(earliest, "variant").withColumn("earlier", other).where(F.col("earlier") < F.col("rank"))
     # Where a line's own hash is another's variant, the other is longer by a word.
     found = found.where(F.col("n") + (F.col("role") == 0).cast("int") >= NEAR_WORDS)
-    pairs = found.groupBy("a", "b").agg(F.min("earlier").alias("earlier"))
+    pairs = found.groupBy("rank").agg(F.min("earlier").alias("earlier"))
     words = F.split(F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]+", " ")), " ")
-    known = texts.select("place", "a", "b", words.alias("words"))
-    before = known.select(F.col("place").alias("earlier"), F.col("words").alias("before"))
-    return known.drop("place").join(pairs, ["a", "b"]).join(before, "earlier").where(
+    known = texts.select("rank", "a", "b", words.alias("words"))
+    before = known.select(F.col("rank").alias("earlier"), F.col("words").alias("before"))
+    return known.join(pairs, "rank").join(before, "earlier").where(
         _one_apart(F.col("words"), F.col("before"))).select("a", "b").distinct()
 
 
@@ -152,7 +154,7 @@ def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] = ("n_lines"
     """
     own = F.struct("doc_id", F.xxhash64("text").alias("text"))
     lines = docs.select(own.alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
-        F.struct(F.col("row.doc_id").alias("doc_id"), "line_no", "row").alias("place"), "row", "line")
+        F.struct("row.doc_id", "line_no", "row.text").alias("place"), "row", "line")
     measured = stored(_of_lines(lines, ["place"], "a long, b long, n int, halves array<long>", _measured), "line-dedup")
     classes = stored(measured.groupBy("a", "b").agg(
         F.min("place").alias("first"), F.any_value("n").alias("n"), F.any_value("halves").alias("halves")), "line-dedup")
@@ -160,16 +162,17 @@ def without_repeated_lines(docs: DataFrame, counts: tuple[str, str] = ("n_lines"
     firsts = classes.select("a", "b", "first").join(near.withColumn("near", F.lit(True)), ["a", "b"], "left")
     repeated = measured.select("place", "a", "b").join(stored(firsts, "line-dedup"), ["a", "b"]).where(
         F.col("near") | (F.col("place") != F.col("first")))
-    removed = repeated.groupBy(F.col("place.row").alias("line_row")).agg(F.collect_set("place.line_no").alias("line_nos"))
+    removed = repeated.groupBy(F.struct("place.doc_id", "place.text").alias("line_row")).agg(F.collect_set("place.line_no").alias("line_nos"))
 
     text = F.col("doc.text")
     whole = docs.select(F.struct(*docs.columns).alias("doc"), own.alias("own"))
     joined = whole.join(stored(removed, "line-dedup"), F.col("own").eqNullSafe(F.col("line_row")), "left")
-    gone = F.coalesce("line_nos", F.array().cast("array<int>"))
-    split = F.split(text, "\n")
+    # Both are columns of their own: within the function below they would be computed anew for every line.
+    joined = joined.withColumns({"gone": F.coalesce("line_nos", F.array().cast("array<int>")), "split": F.split(text, "\n")})
+    gone, split = F.col("gone"), F.col("split")
     # Lines are marked in order, so that a long text is walked once.
     kept = F.when(F.size(gone) == 0, text).otherwise(F.array_join(F.transform(
-        F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), gone)), lambda i: F.get(split, i)), "\n"))
+        F.sort_array(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), gone)), lambda i: F.get(split, i)), "\n"))
     out = joined.withColumn("kept", kept)
 
     def column(name: str) -> Column:

@@ -192,6 +192,14 @@ def test_short_lines_are_repeats_too(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {0: texts[0], 1: "Chapter 2\n\nend"}
 
 
+def test_long_texts_are_split_once_not_once_a_line(spark):
+    lines = [f"line {i} of many" for i in range(3000)]
+    table = spark.createDataFrame([(1, lines[7]), (2, "\n".join(lines))], "doc_id long, text string")
+    got = line_dedup.without_repeated_lines(table.where("doc_id > 0"))
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 1}
+
+
 def test_a_short_line_before_does_not_hide_a_repeat(spark):
     lines = ["alpha beta gamma other", "alpha beta gamma delta extra", "alpha beta gamma delta"]
     table = spark.createDataFrame([(0, "\n".join(lines), 5)], "doc_id long, text string, n_lines long")
